@@ -13,8 +13,12 @@ from resinflow.operators.versions import newest_per_key, raise_if
 from resinflow.sources import articles as A
 from resinflow.sources.tables import read_table
 
-NEWEST_FIRST = [F.col("published").desc(), F.col("article_seq").desc()]
 PRICE_UNIT = "元/吨"
+
+
+def newest_first() -> list:
+    """Order that puts the newest article first: publication time, then collection order."""
+    return [F.col("published").desc(), F.col("article_seq").desc()]
 SHARES_CUTOFF = "2020-08-20"  # share reports before this day use an older layout
 
 
@@ -29,7 +33,7 @@ def stretch_film_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
                     to_number(F.try_element_at(F.from_json(value, "map<string,string>"),
                                                F.lit("25μ"))).alias("prod_price"))
     obs = obs.where(F.col("dt").isNotNull())
-    obs = newest_per_key(obs, ["dt"], NEWEST_FIRST + [F.col("row_pos")]).select("dt", "prod_price")
+    obs = newest_per_key(obs, ["dt"], newest_first() + [F.col("row_pos")]).select("dt", "prod_price")
     cal = read_table(spark, tables_dir, "work_calendar")
     filled = fill_workdays(obs, cal, [], ["prod_price"])
     return filled.select("dt", F.lit("PE缠绕膜").alias("prod_name"), F.lit("25μ").alias("prod_standard"),
@@ -48,7 +52,7 @@ def farm_film_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = quotes.where(F.col("dt").isNotNull()).select(
         "published", "article_seq", "row_pos", "dt", "prod_name",
         low.alias("prod_low_price"), high.alias("prod_high_price"))
-    obs = newest_per_key(obs, ["prod_name", "dt"], NEWEST_FIRST + [F.col("row_pos")]) \
+    obs = newest_per_key(obs, ["prod_name", "dt"], newest_first() + [F.col("row_pos")]) \
         .select("dt", "prod_name", "prod_low_price", "prod_high_price")
     cal = read_table(spark, tables_dir, "work_calendar")
     filled = fill_workdays(obs, cal, ["prod_name"], ["prod_low_price", "prod_high_price"])
@@ -95,7 +99,7 @@ def pe_production_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("header").alias("prod_standard"),
                        strip_ws(F.col("value")).alias("prod_percent"))
     obs = newest_per_key(obs, ["dt", "prod_standard"],
-                         NEWEST_FIRST + [F.col("row_pos"), F.col("col_pos")])
+                         newest_first() + [F.col("row_pos"), F.col("col_pos")])
     obs = _with_parent(obs, PE_SHARE_PARENTS, "PE production shares")
     return obs.select("dt", "prod_standard", "parent_category", "prod_percent",
                       F.lit("爬虫").alias("remark"))
@@ -116,7 +120,7 @@ def pp_production_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = flat.select("published", "article_seq", "row_pos", "col_pos", "sub_pos", "dt",
                       F.col("kv.key").alias("prod_standard"), F.col("kv.value").alias("prod_percent"))
     obs = newest_per_key(obs, ["dt", "prod_standard"],
-                         NEWEST_FIRST + [F.col("row_pos"), F.col("col_pos"), F.col("sub_pos")])
+                         newest_first() + [F.col("row_pos"), F.col("col_pos"), F.col("sub_pos")])
     obs = _with_parent(obs, PP_SHARE_PARENTS, "PP production shares")
     return obs.select("dt", "prod_standard", "parent_category", "prod_percent")
 
@@ -164,7 +168,7 @@ def film_closing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
                      A.cell("规格").alias("prod_thicknesses"),
                      to_number(A.cell("价格")).alias("prod_price")).where(F.col("dt").isNotNull())
     rows = newest_per_key(rows, ["dt", "prod_name", "prod_thicknesses"],
-                          NEWEST_FIRST + [F.col("row_pos").desc()])
+                          newest_first() + [F.col("row_pos").desc()])
     return rows.select("dt", "prod_name", "prod_thicknesses", F.lit(PRICE_UNIT).alias("prod_unit"),
                        "prod_price")
 
@@ -192,5 +196,5 @@ def producer_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = el.select("published", "article_seq", "row_pos", parse_slash_or_iso_date(key).alias("dt"),
                      to_number(value).alias("oil_repertory"), F.col("link").alias("url_link"), "title") \
         .where(F.col("dt").isNotNull())
-    rows = newest_per_key(rows, ["dt"], NEWEST_FIRST + [F.col("row_pos")])
+    rows = newest_per_key(rows, ["dt"], newest_first() + [F.col("row_pos")])
     return rows.select("dt", "oil_repertory", "url_link", "title")
