@@ -13,15 +13,19 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _WS, "")
 
 
-def to_number(c: Column) -> Column:
-    """Text to a finite double; blank, non-numeric, NaN and infinite give NULL."""
-    v = strip_ws(c).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+MAX_DOUBLE = 1.7976931348623157e308
 
 
 def finite(c: Column) -> Column:
-    """A double, with NaN and infinities turned into NULL."""
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+    """A double, with NaN and infinities turned into NULL (NaN sorts above
+    every number, so the range test rejects it)."""
+    return F.when(c.between(-MAX_DOUBLE, MAX_DOUBLE), c)
+
+
+def to_number(c: Column) -> Column:
+    """Text to a finite double; blank, non-numeric, NaN and infinite give NULL.
+    The cast itself ignores surrounding white space."""
+    return finite(c.try_cast("double"))
 
 
 def range_low_text(c: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from resinflow.functions.dates import is_date_header, resolve_header_date
-from resinflow.functions.grades import pe_grade, pp_grade
+from resinflow.functions.grades import add_grade
 from resinflow.functions.hashkey import with_hashkey
 from resinflow.functions.numbers import strip_ws, to_number
 from resinflow.operators.fill import fill_daily
@@ -23,7 +23,6 @@ from resinflow.sources.tables import read_table
 DEFAULT_AS_OF = "2026-12-31"  # last day of the supported calendar
 NAME_HEADER = {"PE": "厂家名称", "PP": "石化名称"}
 STATUS_TYPE = {"PE": A.PE_STATUS, "PP": A.PP_STATUS}
-GRADE_RULE = {"PE": pe_grade, "PP": pp_grade}
 PE_NOTE_HEADER = "装置动态"  # note-only PE layout
 USE_HEADER = "用途"
 CAPACITY_HEADER = "产能"
@@ -75,8 +74,8 @@ def note_cells(el: DataFrame, polymer: str) -> DataFrame:
 def grade_extraction(spark: SparkSession, tables_dir: str, polymer: str) -> DataFrame:
     el = status_elements(spark, tables_dir, polymer)
     notes = note_cells(el, polymer)
-    return notes.select("doc_id", "row_pos", "header", F.col("value").alias("note"),
-                        GRADE_RULE[polymer](F.col("value")).alias("grade"))
+    rows = notes.select("doc_id", "row_pos", "header", F.col("value").alias("note"))
+    return add_grade(rows, polymer, "note", "grade")
 
 
 def pe_grade_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,8 +108,7 @@ def own_day_notes(el: DataFrame, polymer: str) -> DataFrame:
                       | (resolve_header_date(F.col("header"), F.col("report_day")) == F.col("report_day")))
     own = newest_per_key(own.select("doc_id", "row_pos", "col_pos", "value"), ["doc_id", "row_pos"],
                          [F.col("col_pos")])
-    own = own.select("doc_id", "row_pos", F.col("value").alias("note"),
-                     GRADE_RULE[polymer](F.col("value")).alias("grade"))
+    own = add_grade(own.select("doc_id", "row_pos", F.col("value").alias("note")), polymer, "note", "grade")
     return el.join(own, ["doc_id", "row_pos"], "left").withColumns({
         "note": F.coalesce("note", F.lit("")), "grade": F.coalesce("grade", F.lit(""))})
 
@@ -261,8 +259,8 @@ def grade_product_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     own = notes.where((F.col("header") == PE_NOTE_HEADER)
                       | (resolve_header_date(F.col("header"), F.col("report_day")) == F.col("report_day")))
     own = newest_per_key(own, ["doc_id", "row_pos"], [F.col("col_pos")])
-    rows = own.select("doc_id", "row_pos", pe_grade(F.col("value")).alias("grade"),
-                      A.cell(USE_HEADER, "").alias("use"))
+    rows = add_grade(own.select("doc_id", "row_pos", "value", A.cell(USE_HEADER, "").alias("use")),
+                     "PE", "value", "grade").select("doc_id", "row_pos", "grade", "use")
     by_grade, by_use = product_lookup(spark, tables_dir, "PE")
     return with_product(rows, by_grade, by_use, "grade", "use") \
         .select("doc_id", "row_pos", "grade", "use", "prod_name")
@@ -338,5 +336,5 @@ def grade_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(resolve_header_date(F.col("header"), F.col("report_day"))).alias("dt"),
         F.when(empty, change_note).otherwise(F.col("value")).alias("note"),
         F.year("report_day").alias("report_year"))
-    rows = rows.where(strip_ws(F.col("note")) != "").withColumn("prod_brand", pe_grade(F.col("note")))
+    rows = add_grade(rows.where(strip_ws(F.col("note")) != ""), "PE", "note", "prod_brand")
     return rows.distinct()

@@ -21,13 +21,16 @@ def clean_quotes(quotes: DataFrame) -> DataFrame:
 
     The price text is trimmed and a leading 约 removed; ``a-b`` splits at the
     first dash and a single number is both ends. A quote is valid when both
-    ends are numbers and low <= high; otherwise both are NULL.
+    ends are numbers and low <= high; otherwise both are NULL. Each step is
+    its own projection so every text function runs once per row.
     """
-    text = strip_ws(F.regexp_replace(strip_ws(F.col("prod_price")), "^" + ABOUT, ""))
-    low, high = to_number(range_low_text(text)), to_number(range_high_text(text))
-    ok = low.isNotNull() & high.isNotNull() & (low <= high)
-    return quotes.withColumns({
-        "low_price": F.when(ok, low), "high_price": F.when(ok, high), "valid": ok.cast("int")})
+    q = quotes.withColumn("_pt", strip_ws(F.regexp_replace(strip_ws(F.col("prod_price")), "^" + ABOUT, "")))
+    q = q.withColumns({"_lo": to_number(range_low_text(F.col("_pt"))),
+                       "_hi": to_number(range_high_text(F.col("_pt")))})
+    q = q.withColumn("_ok", F.coalesce((F.col("_lo") <= F.col("_hi")), F.lit(False)))
+    return q.withColumns({
+        "low_price": F.when(F.col("_ok"), F.col("_lo")), "high_price": F.when(F.col("_ok"), F.col("_hi")),
+        "valid": F.col("_ok").cast("int")}).drop("_pt", "_lo", "_hi", "_ok")
 
 
 def scraped_price_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,11 +50,19 @@ def land_scraped_prices(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def scraped_price_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and product: lowest and highest valid price, quoting factories
-    and quotes. Aggregated partially before the shuffle on (dt, prod_name)."""
-    valid = scraped_price_landing(spark, tables_dir).where("valid = 1")
-    return valid.groupBy("dt", "prod_name").agg(
+    and quotes. Aggregated partially before the shuffle on (dt, prod_name).
+
+    Invalid quotes carry NULL prices, which the aggregates skip; counting
+    only valid rows (instead of filtering first) keeps the price cleaning
+    from being inlined into a pushed-down filter.
+    """
+    quotes = scraped_price_landing(spark, tables_dir)
+    valid = F.col("valid") == 1
+    summary = quotes.groupBy("dt", "prod_name").agg(
         F.min("low_price").alias("min_low"), F.max("high_price").alias("max_high"),
-        F.countDistinct("prod_factory").alias("n_factories"), F.count(F.lit(1)).alias("n_quotes"))
+        F.countDistinct(F.when(valid, F.col("prod_factory"))).alias("n_factories"),
+        F.count(F.when(valid, F.lit(1))).alias("n_quotes"))
+    return summary.where(F.col("n_quotes") > 0)
 
 
 def scraped_margin_inputs(spark: SparkSession, tables_dir: str, start: str | None = None) -> DataFrame:
