@@ -65,3 +65,31 @@ def empty_like(spark, df: DataFrame, extra: dict[str, str] | None = None) -> Dat
     for name, dtype in (extra or {}).items():
         schema = schema.add(name, dtype)
     return spark.createDataFrame([], schema)
+
+
+def current_table(spark, table_dir: str):
+    """Newest committed version of a versioned keyed table, or None."""
+    from pyspark.errors import AnalysisException
+    try:
+        versions = spark.read.parquet(table_dir)
+    except AnalysisException:
+        return None
+    newest = versions.agg(F.max("version")).first()[0]
+    return None if newest is None else versions.where(F.col("version") == newest).drop("version")
+
+
+def upsert_table(spark, rows: DataFrame, key: list[str], table_dir: str, update: list[str] | None = None,
+                 run_ts: Column | None = None, insert_only: list[str] | None = None) -> DataFrame:
+    """Upsert ``rows`` into the keyed table kept in ``table_dir`` as numbered
+    versions (``version=N`` folders). The merge is written as the next
+    version, so the version being read is never overwritten; readers take the
+    newest version. Returns the new version."""
+    stored = current_table(spark, table_dir)
+    if stored is None:
+        stored = rows.withColumn("update_time", F.lit(None).cast("timestamp_ntz")).limit(0)
+        version = 0
+    else:
+        version = spark.read.parquet(table_dir).agg(F.max("version")).first()[0] + 1
+    merged = upsert(stored, rows, key, update, run_ts, insert_only=insert_only)
+    merged.write.mode("overwrite").parquet(f"{table_dir}/version={version}")
+    return current_table(spark, table_dir)

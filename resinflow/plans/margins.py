@@ -15,11 +15,10 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from resinflow.functions.hashkey import with_hashkey
 from resinflow.operators.pivot import pivot_series, unpivot_values
-from resinflow.operators.upsert import upsert
+from resinflow.operators.upsert import upsert_table
 from resinflow.plans.market import PANEL_CODES, market_panel
 from resinflow.plans.scraped import scraped_margin_inputs
 from resinflow.plans.spot import spot_margin_inputs
@@ -147,17 +146,8 @@ def supply_chain_margins(spark: SparkSession, tables_dir: str, start: str | None
 
 
 def _store(spark: SparkSession, rows: DataFrame, target_path: str | None, run_ts: Column | None) -> DataFrame:
-    """Upsert ``rows`` into the margin table at ``target_path`` (empty when
-    absent) and write the merged table to a new folder; return it."""
-    target_path = target_path or scratch_path(spark, "margins")
-    try:
-        stored = spark.read.parquet(f"{target_path}/current")
-    except AnalysisException:
-        stored = rows.withColumn("update_time", F.lit(None).cast("timestamp_ntz")).limit(0)
-    merged = upsert(stored, rows, MARGIN_KEY, run_ts=run_ts)
-    version = f"{target_path}/next"
-    merged.write.mode("overwrite").parquet(version)
-    return spark.read.parquet(version)
+    """Upsert ``rows`` into the keyed margin table at ``target_path``."""
+    return upsert_table(spark, rows, MARGIN_KEY, target_path or scratch_path(spark, "margins"), run_ts=run_ts)
 
 
 def margin_backfill(spark: SparkSession, tables_dir: str, target_path: str | None = None,
