@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from resinflow.functions.dates import make_date_or_null, parse_plan_date
 from resinflow.functions.hashkey import with_hashkey
-from resinflow.functions.numbers import to_number
+from resinflow.functions.numbers import strip_ws, to_number
 from resinflow.operators.intervals import LOSS_RATE, expand_days, expand_months, month_loss
 from resinflow.sources import articles as A
 
@@ -99,8 +99,12 @@ def pp_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = A.elements(arts).withColumnRenamed("row_pos", "table_pos")
     rows = tables.select("*", F.posexplode(F.from_json(A.cell("tb_data"), "array<map<string,string>>"))
                          .alias("row_pos", "tb_row"))
-    return rows.withColumn("row_pos", (F.col("row_pos") + 1).cast("int")) \
+    rows = rows.withColumn("row_pos", (F.col("row_pos") + 1).cast("int")) \
         .withColumn("tb_title", A.cell("tb_title"))
+    # the sub-table's own name: the title text after its 表N marker and one more character
+    marker = F.instr(F.col("tb_title"), PP_PLAN_TABLE)
+    return rows.withColumn("table_title", F.when(
+        marker > 0, strip_ws(F.substring(F.col("tb_title"), marker + len(PP_PLAN_TABLE) + 1, F.lit(1 << 30)))))
 
 
 def _tb(name: str, default: str | None = None):
@@ -165,6 +169,7 @@ def pp_maintenance_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
         month_loss(F.col("annual_prod_capacity"), F.col("days")).alias("month_loss_capacity"),
         F.when(F.col("report_day") == F.col("_latest"), 1).otherwise(0).alias("dt_future_type"),
         F.lit(CAPACITY_UNIT).alias("prod_unit"), F.col("link").alias("url_link"), "title",
-        "maintenance_days", _tb("停车原因").alias("maintenance_remark"), "doc_id", "table_pos", "row_pos")
+        "maintenance_days", _tb("停车原因").alias("maintenance_remark"), "table_title",
+        "doc_id", "table_pos", "row_pos")
     return with_hashkey(out, ["dt", "loss_month", "prod_factory", "po_type", "prod_line_name",
                               "maintenance_start_dt", "annual_prod_capacity"])

@@ -8,6 +8,8 @@ keep the newest report per plant and day, and fill each line to the run date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +34,10 @@ CAPACITY_UNIT = "万吨/年"
 DAYS_PER_YEAR = 330  # production days per year behind the daily capacity
 
 
-def status_elements(spark: SparkSession, tables_dir: str, polymer: str) -> DataFrame:
+def status_elements(spark: SparkSession, tables_dir: str, polymer: str,
+                    blocked_links: Sequence[str] = ()) -> DataFrame:
     """Elements of one collection's status reports with ``raw_name``."""
-    arts = A.read_reports(spark, tables_dir, polymer, STATUS_TYPE[polymer])
+    arts = A.read_reports(spark, tables_dir, polymer, STATUS_TYPE[polymer], blocked_links)
     return A.elements(arts).withColumn("raw_name", A.cell(NAME_HEADER[polymer]))
 
 
@@ -266,10 +269,12 @@ def grade_product_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("doc_id", "row_pos", "grade", "use", "prod_name")
 
 
-def _observations(spark: SparkSession, tables_dir: str, polymer: str) -> DataFrame:
+def _observations(spark: SparkSession, tables_dir: str, polymer: str,
+                  blocked_links: Sequence[str] = ()) -> DataFrame:
     """Status rows of the newest article per plant and day, with line ids,
     own-day grade and normalised use."""
-    el = named_rows(status_elements(spark, tables_dir, polymer)).where(F.col("published").isNotNull())
+    el = named_rows(status_elements(spark, tables_dir, polymer, blocked_links)) \
+        .where(F.col("published").isNotNull())
     if polymer == "PP":
         el = el.where(F.col("report_day") > F.lit(PP_LAYOUT_CUTOFF).cast("date"))
     el = canonicalise(el, aliases(spark, tables_dir, polymer))
@@ -281,9 +286,10 @@ def _observations(spark: SparkSession, tables_dir: str, polymer: str) -> DataFra
                            "url_link": F.col("link")})
 
 
-def pe_plant_status(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def pe_plant_status(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                    blocked_links: Sequence[str] = ()) -> DataFrame:
     """Daily grade in production of every registered PE plant line, filled to ``as_of``."""
-    obs = _observations(spark, tables_dir, "PE")
+    obs = _observations(spark, tables_dir, "PE", blocked_links)
     by_grade, by_use = product_lookup(spark, tables_dir, "PE")
     obs = with_product(obs, by_grade, by_use, "prod_brand", "prod_standard")
     obs = obs.select("prod_factory", "prod_line_id", "dt", "prod_brand", "prod_standard", "prod_name",
@@ -300,10 +306,11 @@ def pe_plant_status(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_A
     return with_hashkey(out, ["dt", "prod_line_id", "prod_factory", "po_type", "prod_remark"])
 
 
-def pp_plant_status(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def pp_plant_status(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                    blocked_links: Sequence[str] = ()) -> DataFrame:
     """Daily grade in production of every reported PP plant line, filled to ``as_of``.
     Lines missing from the registry are kept with NULL capacity."""
-    obs = _observations(spark, tables_dir, "PP")
+    obs = _observations(spark, tables_dir, "PP", blocked_links)
     obs = obs.select("prod_factory", "prod_line_id", "dt", "prod_brand", "prod_standard", "url_link",
                      A.cell("所属公司").alias("sinopec_prod_factory"))
     reg = registry(spark, tables_dir, "PP").select("prod_factory", "prod_line_id", "annual_prod_capacity",

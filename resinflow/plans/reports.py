@@ -3,6 +3,8 @@ shares, auction lots, feedstock prices and producer inventory."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,10 +42,10 @@ def stretch_film_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.lit(PRICE_UNIT).alias("prod_unit"), "prod_price")
 
 
-def farm_film_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def farm_film_prices(spark: SparkSession, tables_dir: str, blocked_links: Sequence[str] = ()) -> DataFrame:
     """Daily low and high price per agricultural film product on every workday
     of the reported span, each product carried from its last quote."""
-    arts = A.read_reports(spark, tables_dir, "PE", A.PE_FARM_FILM)
+    arts = A.read_reports(spark, tables_dir, "PE", A.PE_FARM_FILM, blocked_links)
     el = A.elements(arts)
     key, value = A.first_entry()
     quotes = el.select("published", "article_seq", "row_pos", parse_iso_date(key).alias("dt"),
@@ -156,9 +158,9 @@ def auction_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 FILM_RECODE = {"BOPP厚光膜": "BOPP光膜"}
 
 
-def film_closing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def film_closing_prices(spark: SparkSession, tables_dir: str, blocked_links: Sequence[str] = ()) -> DataFrame:
     """PP film closing prices per day, product and thickness."""
-    arts = A.read_reports(spark, tables_dir, "PP", A.PP_FILM_CLOSE)
+    arts = A.read_reports(spark, tables_dir, "PP", A.PP_FILM_CLOSE, blocked_links)
     el = A.elements(arts)
     recode = F.create_map(*[F.lit(x) for kv in FILM_RECODE.items() for x in kv])
     name = A.cell("产品")

@@ -7,6 +7,8 @@ An article holds the rows of one web table in ``data_list``, an array of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,13 +47,17 @@ TOTAL_ROW = "总计"  # summary rows of status and maintenance tables
 
 
 def read_reports(spark: SparkSession, tables_dir: str, polymer: str,
-                 report_type: str | None = None) -> DataFrame:
+                 report_type: str | None = None, blocked_links: Sequence[str] = ()) -> DataFrame:
     """One collection's articles, optionally of one report type, with
-    ``published`` (local timestamp) and ``report_day`` added."""
+    ``published`` (local timestamp) and ``report_day`` added. Articles whose
+    link is in ``blocked_links`` (known bad pages) are removed first, before
+    any newest-version choice or fill."""
     df = read_table(spark, tables_dir, COLLECTIONS[polymer])
     df = df.select(*[F.col(f.name).cast(f.dataType) for f in ARTICLE_SCHEMA.fields])
     if report_type is not None:
         df = df.where(F.col("report_type") == report_type)
+    if blocked_links:
+        df = df.where(~F.col("link").isin(list(blocked_links)))
     return with_published(df).withColumn("polymer", F.lit(polymer))
 
 
