@@ -28,19 +28,20 @@ def fill_workdays(obs: DataFrame, calendar: DataFrame, keys: list[str],
     """Fill series over every workday between the first and last observed day.
 
     ``obs`` holds at most one row per key and day. Observations on non-workdays
-    are dropped first. The day bounds are shared by all keys; each key gets
-    every workday in the bounds, values carried from its last observation.
-    The calendar is a fixed dimension (one row per day) and is broadcast.
+    are dropped first. The day bounds are shared by all keys (scalar
+    subqueries); each key gets every workday in the bounds, generated per key
+    with ``sequence`` and kept by a semi join with the broadcast calendar (a
+    fixed table of one row per day), values carried from its last observation.
     """
-    days = workdays(calendar)
-    obs = obs.join(F.broadcast(days), "dt", "left_semi")
-    bounds = obs.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"))
-    span = F.broadcast(days).join(F.broadcast(bounds), F.col("dt").between(F.col("lo"), F.col("hi"))) \
-        .select("dt")
+    days = F.broadcast(workdays(calendar))
+    obs = obs.join(days, "dt", "left_semi")
     if keys:
-        spine = obs.select(*keys).distinct().join(F.broadcast(span), how="cross")
+        lo, hi = obs.agg(F.min("dt")).scalar(), obs.agg(F.max("dt")).scalar()
+        spine = obs.select(*keys).distinct().select(*keys, F.explode(F.sequence(lo, hi)).alias("dt"))
     else:
-        spine = span
+        bounds = obs.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"))
+        spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("dt"))
+    spine = spine.join(days, "dt", "left_semi")
     full = spine.join(obs, keys + ["dt"], "left")
     return forward_fill(full, keys, ["dt"], columns)
 

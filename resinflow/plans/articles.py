@@ -69,8 +69,8 @@ def report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_articles"), F.countDistinct("report_day").alias("n_days"),
         F.count(F.when(F.coalesce(F.size("data_list"), F.lit(0)) == 0, 1)).alias("n_empty"))
     days = F.broadcast(read_table(spark, tables_dir, "work_calendar").where("is_workday = 1").select("dt"))
-    span = stats.select(*keys, "first_day", "last_day").join(
-        days, F.col("dt").between(F.col("first_day"), F.col("last_day"))).select(*keys, "dt")
+    span = stats.select(*keys, F.explode(F.sequence("first_day", "last_day")).alias("dt")) \
+        .join(days, "dt", "left_semi")
     reported = arts.select(*keys, F.col("report_day").alias("dt")).distinct()
     missing = span.join(reported, keys + ["dt"], "left_anti").groupBy(*keys) \
         .agg(F.count(F.lit(1)).alias("missing_workdays"))

@@ -59,32 +59,30 @@ def maintenance_daily_offline(spark: SparkSession, tables_dir: str) -> DataFrame
                        (F.col("annual_prod_capacity") * F.lit(float(LOSS_RATE))).alias("daily_loss"))
 
 
-def _latest_flag(spark: SparkSession, tables_dir: str, polymer: str, rtype: str) -> DataFrame:
-    """One row holding the latest report day of a maintenance report type."""
-    arts = A.read_reports(spark, tables_dir, polymer, rtype)
-    return arts.agg(F.max("report_day").alias("_latest"))
+def _latest_day(spark: SparkSession, tables_dir: str, polymer: str, rtype: str):
+    """The latest report day of a maintenance report type, as a scalar subquery."""
+    return A.read_reports(spark, tables_dir, polymer, rtype).agg(F.max("report_day")).scalar()
 
 
 def maintenance_latest_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PE maintenance plans flagged 1 when they come from the latest report date."""
     rows = pe_plan_rows(spark, tables_dir)
-    latest = _latest_flag(spark, tables_dir, "PE", A.PE_MAINTENANCE)
-    return rows.crossJoin(F.broadcast(latest)).select(
-        "doc_id", "row_pos", "dt", "prod_factory",
-        F.when(F.col("dt") == F.col("_latest"), 1).otherwise(0).alias("dt_future_type"))
+    latest = _latest_day(spark, tables_dir, "PE", A.PE_MAINTENANCE)
+    return rows.select("doc_id", "row_pos", "dt", "prod_factory",
+                       F.when(F.col("dt") == latest, 1).otherwise(0).alias("dt_future_type"))
 
 
 def pe_maintenance_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly output loss of every planned PE maintenance, with plans from the
     latest report date flagged in ``dt_future_type``."""
     plans = _usable(pe_plan_rows(spark, tables_dir))
-    latest = _latest_flag(spark, tables_dir, "PE", A.PE_MAINTENANCE)
+    latest = _latest_day(spark, tables_dir, "PE", A.PE_MAINTENANCE)
     months = expand_months(plans, "maintenance_start_dt", "maintenance_end_dt")
-    out = months.crossJoin(F.broadcast(latest)).select(
+    out = months.select(
         "dt", "loss_month", "prod_factory", F.lit("PE").alias("po_type"), "prod_line_name",
         "maintenance_start_dt", "maintenance_end_dt", "annual_prod_capacity",
         month_loss(F.col("annual_prod_capacity"), F.col("days")).alias("month_loss_capacity"),
-        F.when(F.col("dt") == F.col("_latest"), 1).otherwise(0).alias("dt_future_type"),
+        F.when(F.col("dt") == latest, 1).otherwise(0).alias("dt_future_type"),
         F.lit(CAPACITY_UNIT).alias("prod_unit"), "url_link", "title",
         (F.datediff("maintenance_end_dt", "maintenance_start_dt") + 1).alias("maintenance_days"),
         "yield_loss_capacity", "maintenance_remark", "doc_id", "row_pos")
@@ -161,13 +159,13 @@ def pp_maintenance_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     the latest report date flagged in ``dt_future_type``."""
     plans = _capacity_split(pp_plan_rows(spark, tables_dir))
     plans = _usable(plans)
-    latest = _latest_flag(spark, tables_dir, "PP", A.PP_MAINTENANCE)
+    latest = _latest_day(spark, tables_dir, "PP", A.PP_MAINTENANCE)
     months = expand_months(plans, "maintenance_start_dt", "maintenance_end_dt")
-    out = months.crossJoin(F.broadcast(latest)).select(
+    out = months.select(
         F.col("report_day").alias("dt"), "loss_month", "prod_factory", F.lit("PP").alias("po_type"),
         "prod_line_name", "maintenance_start_dt", "maintenance_end_dt", "annual_prod_capacity",
         month_loss(F.col("annual_prod_capacity"), F.col("days")).alias("month_loss_capacity"),
-        F.when(F.col("report_day") == F.col("_latest"), 1).otherwise(0).alias("dt_future_type"),
+        F.when(F.col("report_day") == latest, 1).otherwise(0).alias("dt_future_type"),
         F.lit(CAPACITY_UNIT).alias("prod_unit"), F.col("link").alias("url_link"), "title",
         "maintenance_days", _tb("停车原因").alias("maintenance_remark"), "table_title",
         "doc_id", "table_pos", "row_pos")

@@ -41,12 +41,13 @@ def vat_rate(dt: Column) -> Column:
     return expr.otherwise(F.lit(VAT_LATEST))
 
 
-def fx_seed(spark: SparkSession, tables_dir: str, before: str) -> DataFrame:
-    """The last non-null exchange rate quoted before ``before`` (one row, or none)."""
+def fx_seed(spark: SparkSession, tables_dir: str, before: str) -> Column:
+    """The last non-null exchange rate quoted before ``before``, as a scalar
+    subquery (NULL when there is none)."""
     fx = read_table(spark, tables_dir, "market_series") \
         .where((F.col("wind_code") == FX_CODE) & F.col("securities_price").isNotNull()
                & (F.col("dt") < F.lit(before).cast("date")))
-    return fx.orderBy(F.col("dt").desc()).limit(1).select(F.col("securities_price").alias("_fx_seed"))
+    return fx.agg(F.max_by("securities_price", "dt")).scalar()
 
 
 def market_panel(spark: SparkSession, tables_dir: str, start: str | None = None,
@@ -62,9 +63,7 @@ def market_panel(spark: SparkSession, tables_dir: str, start: str | None = None,
                         PANEL_CODES, "market series")
     wide = forward_fill(wide, [], ["dt"], [FX_CODE])
     if seed_fx and start is not None:
-        seed = fx_seed(spark, tables_dir, start)
-        wide = wide.join(F.broadcast(seed), how="left") \
-            .withColumn(FX_CODE, F.coalesce(F.col(FX_CODE), F.col("_fx_seed"))).drop("_fx_seed")
+        wide = wide.withColumn(FX_CODE, F.coalesce(F.col(FX_CODE), fx_seed(spark, tables_dir, start)))
     return wide.withColumn("vat_rates", vat_rate(F.col("dt"))).select("dt", *PANEL_CODES, "vat_rates")
 
 
