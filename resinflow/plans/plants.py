@@ -103,17 +103,26 @@ def header_date_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heads.withColumn("dt", resolve_header_date(F.col("header"), F.col("published")))
 
 
+def own_day_note(polymer: str) -> Column:
+    """The note of an element under the header naming the report's own day
+    (or, for PE, the note-only header), NULL when it has none. Picked with a
+    higher-order filter over the element's cells, so no explode or join runs."""
+    report_day = F.col("report_day")
+
+    def own(e: Column) -> Column:
+        h = e.getField("key")
+        dated = is_date_header(h) & (resolve_header_date(h, report_day) == report_day)
+        return dated | (h == F.lit(PE_NOTE_HEADER)) if polymer == "PE" else dated
+
+    first = F.try_element_at(F.filter(F.map_entries(F.col("cells")), own), F.lit(1))
+    return first.getField("value")
+
+
 def own_day_notes(el: DataFrame, polymer: str) -> DataFrame:
-    """Per element, the note under the header naming the report's own day (or
-    the PE note-only header): ``note`` and ``grade``; elements lacking one get ''."""
-    notes = note_cells(el, polymer)
-    own = notes.where((F.col("header") == PE_NOTE_HEADER)
-                      | (resolve_header_date(F.col("header"), F.col("report_day")) == F.col("report_day")))
-    own = newest_per_key(own.select("doc_id", "row_pos", "col_pos", "value"), ["doc_id", "row_pos"],
-                         [F.col("col_pos")])
-    own = add_grade(own.select("doc_id", "row_pos", F.col("value").alias("note")), polymer, "note", "grade")
-    return el.join(own, ["doc_id", "row_pos"], "left").withColumns({
-        "note": F.coalesce("note", F.lit("")), "grade": F.coalesce("grade", F.lit(""))})
+    """Add the own-day ``note`` and its ``grade`` to each element; elements
+    lacking one get ''."""
+    el = add_grade(el.withColumn("note", own_day_note(polymer)), polymer, "note", "grade")
+    return el.withColumns({"note": F.coalesce("note", F.lit("")), "grade": F.coalesce("grade", F.lit(""))})
 
 
 # PE uses that mean the line is not producing; they become a blank use.
@@ -257,12 +266,9 @@ def with_product(df: DataFrame, by_grade: DataFrame, by_use: DataFrame, grade: s
 
 def grade_product_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product name of each PE status row from its grade, falling back to its use."""
-    el = status_elements(spark, tables_dir, "PE")
-    notes = note_cells(el, "PE")
-    own = notes.where((F.col("header") == PE_NOTE_HEADER)
-                      | (resolve_header_date(F.col("header"), F.col("report_day")) == F.col("report_day")))
-    own = newest_per_key(own, ["doc_id", "row_pos"], [F.col("col_pos")])
-    rows = add_grade(own.select("doc_id", "row_pos", "value", A.cell(USE_HEADER, "").alias("use")),
+    el = status_elements(spark, tables_dir, "PE").withColumn("value", own_day_note("PE"))
+    rows = add_grade(el.where(F.col("value").isNotNull())
+                     .select("doc_id", "row_pos", "value", A.cell(USE_HEADER, "").alias("use")),
                      "PE", "value", "grade").select("doc_id", "row_pos", "grade", "use")
     by_grade, by_use = product_lookup(spark, tables_dir, "PE")
     return with_product(rows, by_grade, by_use, "grade", "use") \
