@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from resinflow.operators.joins import small_side
+
 
 def forward_fill(df: DataFrame, keys: list[str], order: list[str | Column],
                  columns: list[str]) -> DataFrame:
@@ -30,10 +32,10 @@ def fill_workdays(obs: DataFrame, calendar: DataFrame, keys: list[str],
     ``obs`` holds at most one row per key and day. Observations on non-workdays
     are dropped first. The day bounds are shared by all keys (scalar
     subqueries); each key gets every workday in the bounds, generated per key
-    with ``sequence`` and kept by a semi join with the broadcast calendar (a
-    fixed table of one row per day), values carried from its last observation.
+    with ``sequence`` and kept by a semi join with the calendar (one row per
+    day, broadcast after a size check), values carried from its last observation.
     """
-    days = F.broadcast(workdays(calendar))
+    days = small_side(workdays(calendar))
     obs = obs.join(days, "dt", "left_semi")
     if keys:
         lo, hi = obs.agg(F.min("dt")).scalar(), obs.agg(F.max("dt")).scalar()

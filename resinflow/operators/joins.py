@@ -1,0 +1,22 @@
+"""Joins against dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast to every executor: about 10 MB at ~100 bytes a
+# row, Spark's own default broadcast threshold.
+DIMENSION_ROW_LIMIT = 100_000
+
+
+def small_side(dim: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """``dim`` hinted for a broadcast join when it holds at most ``max_rows``
+    rows; otherwise returned unhinted, so the join shuffles both sides on the
+    key (and adaptive execution may still broadcast it after measuring).
+
+    The check reads at most ``max_rows + 1`` rows of ``dim``.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim

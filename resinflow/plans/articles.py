@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from resinflow.functions.dates import strip_brackets
+from resinflow.operators.joins import small_side
 from resinflow.session import scratch_path
 from resinflow.sources import articles as A
 from resinflow.sources.tables import read_table
@@ -68,7 +69,7 @@ def report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("report_day").alias("first_day"), F.max("report_day").alias("last_day"),
         F.count(F.lit(1)).alias("n_articles"), F.countDistinct("report_day").alias("n_days"),
         F.count(F.when(F.coalesce(F.size("data_list"), F.lit(0)) == 0, 1)).alias("n_empty"))
-    days = F.broadcast(read_table(spark, tables_dir, "work_calendar").where("is_workday = 1").select("dt"))
+    days = small_side(read_table(spark, tables_dir, "work_calendar").where("is_workday = 1").select("dt"))
     span = stats.select(*keys, F.explode(F.sequence("first_day", "last_day")).alias("dt")) \
         .join(days, "dt", "left_semi")
     reported = arts.select(*keys, F.col("report_day").alias("dt")).distinct()

@@ -18,6 +18,7 @@ from resinflow.functions.grades import add_grade
 from resinflow.functions.hashkey import with_hashkey
 from resinflow.functions.numbers import strip_ws, to_number
 from resinflow.operators.fill import fill_daily
+from resinflow.operators.joins import small_side
 from resinflow.operators.versions import newest_group_rows, newest_per_key
 from resinflow.sources import articles as A
 from resinflow.sources.tables import read_table
@@ -49,9 +50,9 @@ def named_rows(el: DataFrame) -> DataFrame:
 
 def aliases(spark: SparkSession, tables_dir: str, polymer: str) -> DataFrame:
     """Alias table of one polymer, one row per alias name."""
-    return read_table(spark, tables_dir, "plant_aliases").where(F.col("po_type") == polymer) \
-        .select(F.col("alias_name").alias("raw_name"), F.col("prod_factory").alias("_canon")) \
-        .dropDuplicates(["raw_name"])
+    return small_side(read_table(spark, tables_dir, "plant_aliases").where(F.col("po_type") == polymer)
+                      .select(F.col("alias_name").alias("raw_name"), F.col("prod_factory").alias("_canon"))
+                      .dropDuplicates(["raw_name"]))
 
 
 def canonicalise(el: DataFrame, alias_df: DataFrame) -> DataFrame:
@@ -193,8 +194,8 @@ def numbered_lines(spark: SparkSession, tables_dir: str, polymer: str) -> DataFr
 
 
 def registry(spark: SparkSession, tables_dir: str, polymer: str) -> DataFrame:
-    return read_table(spark, tables_dir, "plant_lines").where(F.col("po_type") == polymer) \
-        .dropDuplicates(["po_type", "prod_factory", "prod_line_id"])
+    return small_side(read_table(spark, tables_dir, "plant_lines").where(F.col("po_type") == polymer)
+                      .dropDuplicates(["po_type", "prod_factory", "prod_line_id"]))
 
 
 def unregistered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,22 +245,22 @@ def pp_status_last_dates(spark: SparkSession, tables_dir: str, n: int = 30) -> D
 
 
 def product_lookup(spark: SparkSession, tables_dir: str, polymer: str = "PE") -> tuple[DataFrame, DataFrame]:
-    """Unambiguous grade-to-product and use-to-product maps (fixed dimension)."""
-    gp = F.broadcast(read_table(spark, tables_dir, "grade_products").where(F.col("po_type") == polymer))
+    """Unambiguous grade-to-product and use-to-product maps."""
+    gp = read_table(spark, tables_dir, "grade_products").where(F.col("po_type") == polymer)
     by_grade = gp.where(strip_ws(F.col("prod_brand")) != "").groupBy(F.col("prod_brand").alias("grade")) \
         .agg(F.countDistinct("prod_name").alias("_n"), F.min("prod_name").alias("grade_product")) \
         .where("_n = 1").drop("_n")
     by_use = gp.where(strip_ws(F.col("prod_brand")) == "").groupBy(F.col("prod_standard").alias("use")) \
         .agg(F.countDistinct("prod_name").alias("_n"), F.min("prod_name").alias("use_product")) \
         .where("_n = 1").drop("_n")
-    return by_grade, by_use
+    return small_side(by_grade), small_side(by_use)
 
 
 def with_product(df: DataFrame, by_grade: DataFrame, by_use: DataFrame, grade: str, use: str) -> DataFrame:
     """Product of each row from its grade, else its use, else ''. Blank grades never match."""
-    out = df.join(F.broadcast(by_grade.withColumnRenamed("grade", "_g")),
+    out = df.join(by_grade.withColumnRenamed("grade", "_g"),
                   (F.col(grade) == F.col("_g")) & (strip_ws(F.col(grade)) != ""), "left")
-    out = out.join(F.broadcast(by_use.withColumnRenamed("use", "_u")), F.col(use) == F.col("_u"), "left")
+    out = out.join(by_use.withColumnRenamed("use", "_u"), F.col(use) == F.col("_u"), "left")
     return out.withColumn("prod_name", F.coalesce("grade_product", "use_product", F.lit(""))) \
         .drop("_g", "_u", "grade_product", "use_product")
 

@@ -15,6 +15,7 @@ from resinflow.functions import labels as L
 from resinflow.functions.dates import workbook_date
 from resinflow.functions.hashkey import with_hashkey
 from resinflow.functions.numbers import to_number
+from resinflow.operators.joins import small_side
 from resinflow.operators.upsert import upsert
 from resinflow.operators.versions import newest_per_key
 from resinflow.sources.tables import read_table
@@ -60,9 +61,9 @@ def spot_quotes(books: DataFrame, last_n: int | None = None) -> DataFrame:
 
 
 def describe(quotes: DataFrame, names: DataFrame) -> DataFrame:
-    """Add names (fixed dimension, broadcast), unit, price, quote type and frequency."""
+    """Add names (a dimension, broadcast after a size check), unit, price, quote type and frequency."""
     lbl = F.col("icis_column_name")
-    names = F.broadcast(names.select("icis_column_name", "mapping_eng_column_name", "mapping_chn_column_name"))
+    names = small_side(names.select("icis_column_name", "mapping_eng_column_name", "mapping_chn_column_name"))
     return quotes.join(names, "icis_column_name", "left").select(
         "icis_column_name", "dt", "icis_price",
         F.coalesce("mapping_eng_column_name", F.lit("")).alias("mapping_eng_column_name"),

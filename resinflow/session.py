@@ -47,10 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="resinflow-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    # The setting is fixed once the context runs; the context's checkpoint
+    # folder is the runtime equivalent and is read back above next time.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="resinflow-"))
+    return str(spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resinflow.plans.scraped import SCRAPED_COLUMNS, clean_quotes
+from resinflow.operators.joins import small_side
 from resinflow.streaming.runner import file_stream, run_available
 
 
@@ -39,7 +40,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
             seen = _landed(spark, f"{out_dir}/{part}")
             if seen is not None:
                 months = new.select("month").distinct()
-                seen = seen.join(F.broadcast(months), "month", "left_semi").select("month", "row_key")
+                seen = seen.join(small_side(months), "month", "left_semi").select("month", "row_key")
                 new = new.join(seen, ["month", "row_key"], "left_anti")
             new.repartition("month").write.mode("append").partitionBy("month").parquet(f"{out_dir}/{part}")
     finally:

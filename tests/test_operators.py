@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from resinflow.operators.fill import fill_daily, fill_workdays, forward_fill
+from resinflow.operators.joins import small_side
 from resinflow.operators.intervals import expand_days, expand_months, month_loss
 from resinflow.operators.pivot import pivot_series
 from resinflow.operators.upsert import upsert
@@ -87,3 +88,23 @@ def test_upsert_updates_inserts_rejects_null_keys_and_is_idempotent(spark):
     assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
     later = upsert(once, source, ["k", "dt"], run_ts=F.lit("2026-03-01 00:00:00").cast("timestamp_ntz"))
     assert {r.k: r.update_time for r in later.collect()}["b"] == dt.datetime(2026, 2, 1)
+
+
+def _join_strategy(df, capsys):
+    df.explain()
+    text = capsys.readouterr().out
+    return "BroadcastHashJoin" if "BroadcastHashJoin" in text else "other"
+
+
+def test_small_side_broadcasts_only_under_the_row_limit(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        facts = spark.range(1000).withColumn("k", F.col("id") % 7)
+        dim = spark.range(7).withColumnRenamed("id", "k")
+        assert _join_strategy(facts.join(small_side(dim), "k"), capsys) == "BroadcastHashJoin"
+        assert _join_strategy(facts.join(small_side(dim, max_rows=6), "k"), capsys) == "other"
+        assert facts.join(small_side(dim, max_rows=6), "k").count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
