@@ -17,6 +17,11 @@ def small_side(dim: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame
 
     The check reads at most ``max_rows + 1`` rows of ``dim``.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    return F.broadcast(dim) if is_small(dim, max_rows) else dim
+
+
+def is_small(dim: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> bool:
+    """Whether ``dim`` holds at most ``max_rows`` rows (reads at most
+    ``max_rows + 1`` of them). Tables derived from a small one by filters
+    and aggregations are at most as large, so one check can cover them."""
+    return dim.limit(max_rows + 1).count() <= max_rows

@@ -18,7 +18,7 @@ from resinflow.functions.grades import add_grade
 from resinflow.functions.hashkey import with_hashkey
 from resinflow.functions.numbers import strip_ws, to_number
 from resinflow.operators.fill import fill_daily
-from resinflow.operators.joins import small_side
+from resinflow.operators.joins import is_small, small_side
 from resinflow.operators.versions import newest_group_rows, newest_per_key
 from resinflow.sources import articles as A
 from resinflow.sources.tables import read_table
@@ -253,7 +253,8 @@ def product_lookup(spark: SparkSession, tables_dir: str, polymer: str = "PE") ->
     by_use = gp.where(strip_ws(F.col("prod_brand")) == "").groupBy(F.col("prod_standard").alias("use")) \
         .agg(F.countDistinct("prod_name").alias("_n"), F.min("prod_name").alias("use_product")) \
         .where("_n = 1").drop("_n")
-    return small_side(by_grade), small_side(by_use)
+    # both maps are aggregations of the grade table, so its size bounds theirs
+    return (F.broadcast(by_grade), F.broadcast(by_use)) if is_small(gp) else (by_grade, by_use)
 
 
 def with_product(df: DataFrame, by_grade: DataFrame, by_use: DataFrame, grade: str, use: str) -> DataFrame:
