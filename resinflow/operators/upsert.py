@@ -1,15 +1,17 @@
 """Keyed upserts: matched keys are updated, new keys inserted, nothing deleted.
 
-The merged table is computed as a DataFrame and written to a new location;
-a path that the plan still reads is never overwritten.
+``upsert`` computes the merge as a DataFrame; ``upsert_table`` applies it to a
+month-partitioned Parquet table, rewriting only the months a batch touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resinflow.operators.versions import newest_per_key
+from resinflow.session import scratch_path
 
 
 def upsert(target: DataFrame, source: DataFrame, key: list[str], update: list[str] | None = None,
@@ -67,29 +69,54 @@ def empty_like(spark, df: DataFrame, extra: dict[str, str] | None = None) -> Dat
     return spark.createDataFrame([], schema)
 
 
-def current_table(spark, table_dir: str):
-    """Newest committed version of a versioned keyed table, or None."""
-    from pyspark.errors import AnalysisException
+MONTH_PARTITION = "dt_month"  # partition column of keyed tables: first day of the row's month
+
+
+def read_keyed(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """A keyed table's rows (without its partition column), or None when the
+    table does not exist yet."""
     try:
-        versions = spark.read.parquet(table_dir)
+        return spark.read.parquet(table_dir).drop(MONTH_PARTITION)
     except AnalysisException:
         return None
-    newest = versions.agg(F.max("version")).first()[0]
-    return None if newest is None else versions.where(F.col("version") == newest).drop("version")
-
-
-def upsert_table(spark, rows: DataFrame, key: list[str], table_dir: str, update: list[str] | None = None,
-                 run_ts: Column | None = None, insert_only: list[str] | None = None) -> DataFrame:
-    """Upsert ``rows`` into the keyed table kept in ``table_dir`` as numbered
-    versions (``version=N`` folders). The merge is written as the next
-    version, so the version being read is never overwritten; readers take the
-    newest version. Returns the new version."""
-    stored = current_table(spark, table_dir)
-    if stored is None:
-        stored = rows.withColumn("update_time", F.lit(None).cast("timestamp_ntz")).limit(0)
-        version = 0
-    else:
-        version = spark.read.parquet(table_dir).agg(F.max("version")).first()[0] + 1
-    merged = upsert(stored, rows, key, update, run_ts, insert_only=insert_only)
-    merged.write.mode("overwrite").parquet(f"{table_dir}/version={version}")
-    return current_table(spark, table_dir)
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module created (never a caller's path)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
+def upsert_table(spark: SparkSession, rows: DataFrame, key: list[str], table_dir: str,
+                 update: list[str] | None = None, run_ts: Column | None = None,
+                 insert_only: list[str] | None = None, date_column: str = "dt") -> DataFrame:
+    """Upsert ``rows`` into the keyed Parquet table at ``table_dir`` and
+    return the table.
+
+    The table is partitioned by the month of ``date_column`` (a key column).
+    Only the months the batch touches are read (partition pruning on the
+    batch's distinct months, at most one per calendar month), merged and
+    rewritten with dynamic partition overwrite; other months are not touched,
+    so a daily batch costs its own months, not the table's history. The merged
+    months are first written to a staging folder under the shared checkpoint
+    folder, so the table is never overwritten while the same job reads it;
+    a failure before the final write leaves the table as it was, and
+    re-running a batch with the same ``run_ts`` gives the same table. The
+    returned DataFrame lists the table's files as of this write; read the
+    table again after a later upsert.
+    """
+    month = F.trunc(F.col(date_column), "MM")
+    months = [r[0] for r in rows.select(month.alias("m")).where("m IS NOT NULL").distinct().collect()]
+    if months:
+        if read_keyed(spark, table_dir) is None:
+            stored = rows.withColumn("update_time", F.lit(None).cast("timestamp_ntz")).limit(0)
+        else:
+            stored = spark.read.parquet(table_dir).where(F.col(MONTH_PARTITION).isin(months)) \
+                .drop(MONTH_PARTITION)
+        merged = upsert(stored, rows, key, update, run_ts, insert_only=insert_only)
+        staging = scratch_path(spark, "upsert-staging")
+        merged.withColumn(MONTH_PARTITION, month).write.parquet(staging)
+        spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(MONTH_PARTITION).parquet(table_dir)
+        _remove_own_folder(spark, staging)
+    return read_keyed(spark, table_dir)

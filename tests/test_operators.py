@@ -108,3 +108,26 @@ def test_small_side_broadcasts_only_under_the_row_limit(spark, capsys):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_upsert_table_rewrites_only_the_months_a_batch_touches(spark, tmp_path):
+    import glob
+    from resinflow.operators.upsert import upsert_table
+    table = str(tmp_path / "keyed")
+    schema = "k string, dt date, p double"
+    first = spark.createDataFrame([("a", D(2026, 1, 5), 1.0), ("a", D(2026, 2, 5), 2.0)], schema)
+    run1 = F.lit("2026-03-01 00:00:00").cast("timestamp_ntz")
+    upsert_table(spark, first, ["k", "dt"], table, run_ts=run1)
+    january = sorted(glob.glob(f"{table}/dt_month=2026-01-01/*.parquet"))
+    february = sorted(glob.glob(f"{table}/dt_month=2026-02-01/*.parquet"))
+    assert january and february
+    batch = spark.createDataFrame([("a", D(2026, 2, 5), 3.0), ("b", D(2026, 2, 6), 4.0)], schema)
+    run2 = F.lit("2026-04-01 00:00:00").cast("timestamp_ntz")
+    out = upsert_table(spark, batch, ["k", "dt"], table, run_ts=run2)
+    rows = {(r.k, r.dt.month): (r.p, r.update_time.month) for r in out.collect()}
+    assert rows == {("a", 1): (1.0, 3), ("a", 2): (3.0, 4), ("b", 2): (4.0, 4)}
+    assert sorted(glob.glob(f"{table}/dt_month=2026-01-01/*.parquet")) == january
+    assert sorted(glob.glob(f"{table}/dt_month=2026-02-01/*.parquet")) != february
+    before = sorted(map(tuple, out.collect()), key=repr)
+    again = upsert_table(spark, batch, ["k", "dt"], table, run_ts=run2)
+    assert sorted(map(tuple, again.collect()), key=repr) == before
