@@ -87,6 +87,35 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
+def batch_months(rows: DataFrame, date_column: str = "dt") -> list:
+    """The distinct months of a batch's rows (at most one per calendar
+    month, so collecting them is bounded by the calendar, not the data)."""
+    month = F.trunc(F.col(date_column), "MM")
+    return [r[0] for r in rows.select(month.alias("m")).where("m IS NOT NULL").distinct().collect()]
+
+
+def read_months(spark: SparkSession, table_dir: str, months: list) -> DataFrame | None:
+    """The stored rows of the given months (only their partitions are
+    listed and read), or None when the table does not exist yet."""
+    if read_keyed(spark, table_dir) is None:
+        return None
+    return spark.read.parquet(table_dir).where(F.col(MONTH_PARTITION).isin(months)).drop(MONTH_PARTITION)
+
+
+def replace_months(spark: SparkSession, merged: DataFrame, table_dir: str, date_column: str = "dt") -> None:
+    """Write ``merged`` over the months it holds, leaving other months alone.
+
+    ``merged`` is staged under the shared checkpoint folder first, so the
+    write never overwrites files the same plan reads; a failure before the
+    final write leaves the table as it was.
+    """
+    staging = scratch_path(spark, "merge-staging")
+    merged.withColumn(MONTH_PARTITION, F.trunc(F.col(date_column), "MM")).write.parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(MONTH_PARTITION).parquet(table_dir)
+    _remove_own_folder(spark, staging)
+
+
 def upsert_table(spark: SparkSession, rows: DataFrame, key: list[str], table_dir: str,
                  update: list[str] | None = None, run_ts: Column | None = None,
                  insert_only: list[str] | None = None, date_column: str = "dt") -> DataFrame:
@@ -95,28 +124,17 @@ def upsert_table(spark: SparkSession, rows: DataFrame, key: list[str], table_dir
 
     The table is partitioned by the month of ``date_column`` (a key column).
     Only the months the batch touches are read (partition pruning on the
-    batch's distinct months, at most one per calendar month), merged and
-    rewritten with dynamic partition overwrite; other months are not touched,
-    so a daily batch costs its own months, not the table's history. The merged
-    months are first written to a staging folder under the shared checkpoint
-    folder, so the table is never overwritten while the same job reads it;
-    a failure before the final write leaves the table as it was, and
-    re-running a batch with the same ``run_ts`` gives the same table. The
-    returned DataFrame lists the table's files as of this write; read the
-    table again after a later upsert.
+    batch's months), merged and rewritten with dynamic partition overwrite;
+    other months are not touched, so a daily batch costs its own months, not
+    the table's history. Re-running a batch with the same ``run_ts`` gives the
+    same table. The returned DataFrame lists the table's files as of this
+    write; read the table again after a later upsert.
     """
-    month = F.trunc(F.col(date_column), "MM")
-    months = [r[0] for r in rows.select(month.alias("m")).where("m IS NOT NULL").distinct().collect()]
+    months = batch_months(rows, date_column)
     if months:
-        if read_keyed(spark, table_dir) is None:
+        stored = read_months(spark, table_dir, months)
+        if stored is None:
             stored = rows.withColumn("update_time", F.lit(None).cast("timestamp_ntz")).limit(0)
-        else:
-            stored = spark.read.parquet(table_dir).where(F.col(MONTH_PARTITION).isin(months)) \
-                .drop(MONTH_PARTITION)
         merged = upsert(stored, rows, key, update, run_ts, insert_only=insert_only)
-        staging = scratch_path(spark, "upsert-staging")
-        merged.withColumn(MONTH_PARTITION, month).write.parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(MONTH_PARTITION).parquet(table_dir)
-        _remove_own_folder(spark, staging)
+        replace_months(spark, merged, table_dir, date_column)
     return read_keyed(spark, table_dir)

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resinflow.functions.dates import is_date_header
+from resinflow.operators.upsert import batch_months, read_keyed, read_months, replace_months
 from resinflow.operators.versions import newest_group_rows
 from resinflow.plans.plants import USE_HEADER, canonicalise, named_rows, number_lines
 from resinflow.sources import articles as A
-from resinflow.streaming.runner import current_version, file_stream, run_available, write_version
+from resinflow.streaming.runner import file_stream, run_available
 
 STATUS_KEY = ["prod_factory", "dt"]
 VERSION = ["published", "article_seq"]
@@ -38,9 +39,13 @@ def status_rows(articles: DataFrame, alias_df: DataFrame) -> DataFrame:
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, alias_df: DataFrame,
                 table_dir: str) -> None:
     incoming = status_rows(batch, alias_df)
-    stored = current_version(spark, table_dir, before=batch_id)
-    rows = incoming if stored is None else stored.unionByName(incoming)
-    write_version(newest_group_rows(rows, STATUS_KEY, VERSION), table_dir, batch_id)
+    months = batch_months(incoming)
+    if not months:
+        return
+    stored = read_months(spark, table_dir, months)
+    # a replayed batch brings rows already stored; keep each once
+    rows = incoming if stored is None else stored.unionByName(incoming).distinct()
+    replace_months(spark, newest_group_rows(rows, STATUS_KEY, VERSION), table_dir)
 
 
 def load_status_stream(spark: SparkSession, source_dir: str, alias_df: DataFrame, table_dir: str,
@@ -50,4 +55,4 @@ def load_status_stream(spark: SparkSession, source_dir: str, alias_df: DataFrame
 
 
 def read_status(spark: SparkSession, table_dir: str) -> DataFrame:
-    return current_version(spark, table_dir).select(*STATUS_COLUMNS)
+    return read_keyed(spark, table_dir).select(*STATUS_COLUMNS)
