@@ -25,6 +25,19 @@ def test_newest_per_key_and_group_rows(spark):
     assert ties == 2
 
 
+def test_newest_group_rows_equals_rank_over_nulls_ties_and_repeats(spark):
+    from pyspark.sql import Window
+    rows = [("a", 1, 1, "x"), ("a", 2, 1, "y"), ("a", 2, 1, "z"), ("a", 2, 1, "z"), ("a", 2, None, "q"),
+            (None, 1, 1, "n1"), (None, 1, 1, "n2"), (None, 0, 3, "n3"), ("b", None, None, "b1"),
+            ("b", None, None, "b2"), ("c", None, 4, "c1"), ("c", 1, None, "c2")]
+    df = spark.createDataFrame(rows, "k string, p int, s int, v string")
+    got = sorted(map(tuple, newest_group_rows(df, ["k"], ["p", "s"]).collect()), key=repr)
+    w = Window.partitionBy("k").orderBy(F.col("p").desc(), F.col("s").desc())
+    brute = df.withColumn("r", F.rank().over(w)).where("r = 1").drop("r")
+    assert got == sorted(map(tuple, brute.collect()), key=repr)
+    assert ("a", 2, 1, "z") in got and got.count(("a", 2, 1, "z")) == 2
+
+
 def test_forward_fill_keeps_empty_strings_and_leading_nulls(spark):
     rows = [("a", D(2026, 1, 1), None), ("a", D(2026, 1, 2), "x"), ("a", D(2026, 1, 3), ""),
             ("a", D(2026, 1, 4), None)]
