@@ -54,10 +54,14 @@ def article_landing(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def latest_report_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per report type and day, the article(s) with the newest publication time."""
     arts = A.read_all_reports(spark, tables_dir).where(F.col("published").isNotNull())
-    w = Window.partitionBy("polymer", "report_type", "report_day")
-    return arts.withColumns({"_max": F.max("published").over(w), "n_versions": F.count(F.lit(1)).over(w)}) \
-        .where(F.col("published") == F.col("_max")) \
-        .select("polymer", "report_type", "report_day", "doc_id", "article_seq", "published", "n_versions")
+    keys = ["polymer", "report_type", "report_day"]
+    # one row per report day (combined before its shuffle); joined back on the
+    # key and the newest time, so a day with very many versions is a skewed
+    # join partition that adaptive execution splits
+    newest = arts.groupBy(*keys).agg(F.max("published").alias("published"),
+                                     F.count(F.lit(1)).alias("n_versions"))
+    return arts.join(newest, keys + ["published"], "inner") \
+        .select(*keys, "doc_id", "article_seq", "published", "n_versions")
 
 
 def report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,5 +110,8 @@ def newest_maintenance_articles(spark: SparkSession, tables_dir: str,
                       .withColumn("_limit", F.lit(counts[polymer])))
     arts = frames[0].unionByName(frames[1])
     w = Window.partitionBy("polymer").orderBy(F.col("published").desc(), F.col("article_seq").desc())
+    # the literal bound lets Spark keep only that many rows per collection in
+    # each task before the shuffle; the per-collection bound applies after
     return arts.withColumn("rank", F.row_number().over(w).cast("int")) \
-        .where(F.col("rank") <= F.col("_limit")).select("polymer", "doc_id", "published", "rank")
+        .where((F.col("rank") <= max(counts.values())) & (F.col("rank") <= F.col("_limit"))) \
+        .select("polymer", "doc_id", "published", "rank")
