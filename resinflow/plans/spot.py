@@ -105,8 +105,8 @@ def merge_spot_prices(target: DataFrame, source: DataFrame, run_ts: Column | Non
 def spot_price_merge(spark: SparkSession, tables_dir: str, cut: str = "2023-01-01 00:00",
                      out_dir: str | None = None) -> DataFrame:
     """Books saved before ``cut`` form the stored table; later books are a new
-    batch upserted into it. The merged table is written to a new location and
-    returned with ``from_source`` marking keys the batch supplied."""
+    batch, landed and upserted into it. The merged table is written to a new
+    location and returned with ``from_source`` marking keys the batch supplied."""
     from resinflow.session import scratch_path
     out_dir = out_dir or scratch_path(spark, "spot-merge")
     books = read_table(spark, tables_dir, "spot_workbooks")
@@ -117,9 +117,13 @@ def spot_price_merge(spark: SparkSession, tables_dir: str, cut: str = "2023-01-0
     target.withColumn("update_time", F.lit(None).cast("timestamp_ntz")) \
         .write.mode("overwrite").parquet(f"{out_dir}/stored")
     stored = spark.read.parquet(f"{out_dir}/stored")
-    merged = merge_spot_prices(stored, source)
+    # the batch is landed once, so the merge and the source-key marker read
+    # it instead of parsing the workbooks twice
+    source.write.mode("overwrite").parquet(f"{out_dir}/batch")
+    batch = spark.read.parquet(f"{out_dir}/batch")
+    merged = merge_spot_prices(stored, batch)
     merged.write.mode("overwrite").parquet(f"{out_dir}/merged")
     result = spark.read.parquet(f"{out_dir}/merged")
-    keys = source.select(*SPOT_KEY).withColumn("from_source", F.lit(1))
+    keys = batch.select(*SPOT_KEY).withColumn("from_source", F.lit(1))
     return result.join(keys, SPOT_KEY, "left").select(
         *SPOT_KEY, "icis_price", F.coalesce("from_source", F.lit(0)).alias("from_source"))
