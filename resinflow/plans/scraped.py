@@ -3,6 +3,7 @@ scraped price panel of the margin job."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,21 +34,51 @@ def clean_quotes(quotes: DataFrame) -> DataFrame:
         "valid": F.col("_ok").cast("int")}).drop("_pt", "_lo", "_hi", "_ok")
 
 
-def scraped_price_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_clean_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct scraped quote with numeric low and high prices."""
     quotes = read_table(spark, tables_dir, "scraped_prices").select(*SCRAPED_COLUMNS).distinct()
     return clean_quotes(quotes)
 
 
+LANDED_COLUMNS = SCRAPED_COLUMNS + ["low_price", "high_price", "valid"]
+
+
 def land_scraped_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
-    """Write valid quotes partitioned by month and invalid ones to a quarantine."""
+    """Write valid quotes partitioned by month to ``quotes/`` and invalid ones
+    to ``quarantine/``; returns the folder holding both.
+
+    Validity depends only on a row's own columns, so each filter is pushed
+    below the de-duplication and each write shuffles only its own rows.
+    """
     out_dir = out_dir or scratch_path(spark, "scraped")
-    landed = scraped_price_landing(spark, tables_dir).withColumn("month", F.trunc("dt", "MM"))
-    landed.where("valid = 1").write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/quotes")
-    landed.where("valid = 0").drop("month").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    landed = distinct_clean_quotes(spark, tables_dir)
+    landed.where("valid = 1").withColumn("month", F.trunc("dt", "MM")) \
+        .write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/quotes")
+    landed.where("valid = 0").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return out_dir
 
 
+def read_landed_quotes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Landed valid and quarantined quotes in the landing job's columns
+    (either folder may be absent before the first quote of its kind lands)."""
+    frames = []
+    for part in ("quotes", "quarantine"):
+        try:
+            frames.append(spark.read.parquet(f"{out_dir}/{part}").select(*LANDED_COLUMNS))
+        except AnalysisException:
+            continue
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def scraped_price_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land every distinct scraped quote (valid ones by month, the rest to a
+    quarantine) and return the landed rows."""
+    return read_landed_quotes(spark, land_scraped_prices(spark, tables_dir, out_dir))
+
+
 def scraped_price_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and product: lowest and highest valid price, quoting factories
     and quotes. Aggregated partially before the shuffle on (dt, prod_name).
@@ -56,7 +87,7 @@ def scraped_price_daily_summary(spark: SparkSession, tables_dir: str) -> DataFra
     only valid rows (instead of filtering first) keeps the price cleaning
     from being inlined into a pushed-down filter.
     """
-    quotes = scraped_price_landing(spark, tables_dir)
+    quotes = distinct_clean_quotes(spark, tables_dir)
     valid = F.col("valid") == 1
     summary = quotes.groupBy("dt", "prod_name").agg(
         F.min("low_price").alias("min_low"), F.max("high_price").alias("max_high"),

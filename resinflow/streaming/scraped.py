@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resinflow.plans.scraped import SCRAPED_COLUMNS, clean_quotes
+from resinflow.plans.scraped import SCRAPED_COLUMNS, clean_quotes, read_landed_quotes
 from resinflow.operators.joins import small_side
 from resinflow.streaming.runner import file_stream, run_available
 
@@ -42,7 +42,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
                 months = new.select("month").distinct()
                 seen = seen.join(small_side(months), "month", "left_semi").select("month", "row_key")
                 new = new.join(seen, ["month", "row_key"], "left_anti")
-            new.repartition("month").write.mode("append").partitionBy("month").parquet(f"{out_dir}/{part}")
+            new.write.mode("append").partitionBy("month").parquet(f"{out_dir}/{part}")
     finally:
         rows.unpersist()
 
@@ -54,12 +54,5 @@ def land_scraped_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
     run_available(stream, lambda df, batch_id: land_batch(spark, df, out_dir), checkpoint)
 
 
-def read_landed_quotes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Landed valid and quarantined quotes in the landing job's columns."""
-    cols = SCRAPED_COLUMNS + ["low_price", "high_price", "valid"]
-    frames = [spark.read.parquet(f"{out_dir}/{p}").select(*cols)
-              for p in ("quotes", "quarantine") if _landed(spark, f"{out_dir}/{p}") is not None]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+__all__ = ["land_batch", "land_scraped_stream", "read_landed_quotes", "row_key"]
+

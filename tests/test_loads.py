@@ -19,3 +19,20 @@ def test_repeat_load_is_idempotent(spark, sf001, name):
     key = spec.merge_key or spec.hash_columns
     assert second.groupBy(*key).count().where("count > 1").count() == 0
     assert second.where(F.col("hashkey").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_scraped_landing_writes_months_and_quarantine(spark, sf001, data_root, which):
+    import os
+    from resinflow.plans import scraped
+    tables = sf001 if which == "sf" else os.path.join(data_root, "odd")
+    out = scratch_path(spark, "scraped-landing")
+    landed = scraped.scraped_price_landing(spark, tables, out)
+    quotes = spark.read.parquet(f"{out}/quotes")
+    assert "month" in quotes.columns
+    assert quotes.where("valid <> 1 OR trunc(dt, 'MM') <> month").count() == 0
+    assert spark.read.parquet(f"{out}/quarantine").where("valid <> 0 OR low_price IS NOT NULL").count() == 0
+    # landed rows are exactly the distinct input rows, each once
+    raw = spark.read.parquet(os.path.join(tables, "scraped_prices.parquet")).select(*scraped.SCRAPED_COLUMNS)
+    assert landed.count() == raw.distinct().count()
+    assert landed.select(*scraped.SCRAPED_COLUMNS).exceptAll(raw.distinct()).count() == 0
