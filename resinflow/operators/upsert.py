@@ -111,8 +111,10 @@ def replace_months(spark: SparkSession, merged: DataFrame, table_dir: str, date_
     """
     staging = scratch_path(spark, "merge-staging")
     merged.withColumn(MONTH_PARTITION, F.trunc(F.col(date_column), "MM")).write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(MONTH_PARTITION).parquet(table_dir)
+    # one shuffle on the month sizes the files (about one per month, a large
+    # month split across tasks by adaptive execution)
+    spark.read.parquet(staging).hint("rebalance", MONTH_PARTITION).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_PARTITION).parquet(table_dir)
     _remove_own_folder(spark, staging)
 
 

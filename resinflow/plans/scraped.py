@@ -3,8 +3,7 @@ scraped price panel of the margin job."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resinflow.functions.numbers import range_high_text, range_low_text, strip_ws, to_number
@@ -41,36 +40,37 @@ def distinct_clean_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LANDED_COLUMNS = SCRAPED_COLUMNS + ["low_price", "high_price", "valid"]
+# Partition column of landed quotes: 'quotes' for valid rows, 'quarantine'
+# for rows whose price could not be read.
+LANDING = "landing"
 
 
-def land_scraped_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
-    """Write valid quotes partitioned by month to ``quotes/`` and invalid ones
-    to ``quarantine/``; returns the folder holding both.
+def landing_kind() -> Column:
+    return F.when(F.col("valid") == 1, F.lit("quotes")).otherwise(F.lit("quarantine"))
+
 
-    Validity depends only on a row's own columns, so each filter is pushed
-    below the de-duplication and each write shuffles only its own rows.
+def land_scraped_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
+    """Land every distinct quote in one write, partitioned by landing kind and
+    month: valid quotes under ``landing=quotes/``, unreadable prices under the
+    quarantine ``landing=quarantine/``. Returns the landing folder.
+
+    One write (instead of a filtered write per kind) cleans each row once:
+    a filter on the validity flag would be pushed below the de-duplication
+    with the whole cleaning expression inlined into it. Rebalancing on kind
+    and month gives each month about one file of the advisory size, while
+    adaptive execution splits a month too large for one task.
     """
     out_dir = out_dir or scratch_path(spark, "scraped")
-    landed = distinct_clean_quotes(spark, tables_dir)
-    landed.where("valid = 1").withColumn("month", F.trunc("dt", "MM")) \
-        .write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/quotes")
-    landed.where("valid = 0").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    landed = distinct_clean_quotes(spark, tables_dir) \
+        .withColumns({LANDING: landing_kind(), "month": F.trunc("dt", "MM")})
+    landed.hint("rebalance", LANDING, "month").write.mode("overwrite") \
+        .partitionBy(LANDING, "month").parquet(out_dir)
     return out_dir
 
 
 def read_landed_quotes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Landed valid and quarantined quotes in the landing job's columns
-    (either folder may be absent before the first quote of its kind lands)."""
-    frames = []
-    for part in ("quotes", "quarantine"):
-        try:
-            frames.append(spark.read.parquet(f"{out_dir}/{part}").select(*LANDED_COLUMNS))
-        except AnalysisException:
-            continue
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Landed valid and quarantined quotes in the landing job's columns."""
+    return spark.read.parquet(out_dir).select(*LANDED_COLUMNS)
 
 
 def scraped_price_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Every micro-batch is cleaned like the batch landing job, de-duplicated within
 itself and against quotes already landed (by a key over all columns, read only
-for the batch's months), then appended: valid quotes to a table partitioned by
-month, invalid ones to a quarantine. Replaying a batch appends nothing twice.
+for the batch's months), then appended in the batch landing's layout: valid
+quotes under ``landing=quotes/``, invalid ones under the quarantine
+``landing=quarantine/``, both by month. Replaying a batch appends nothing twice.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resinflow.plans.scraped import SCRAPED_COLUMNS, clean_quotes, read_landed_quotes
+from resinflow.plans.scraped import LANDING, SCRAPED_COLUMNS, clean_quotes, landing_kind, read_landed_quotes
 from resinflow.operators.joins import small_side
 from resinflow.streaming.runner import file_stream, run_available
 
@@ -32,19 +33,19 @@ def _landed(spark: SparkSession, path: str) -> DataFrame | None:
 
 def land_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
     rows = clean_quotes(batch.select(*SCRAPED_COLUMNS).distinct()) \
-        .withColumns({"row_key": row_key(), "month": F.trunc("dt", "MM")})
-    rows = rows.persist()
+        .withColumns({"row_key": row_key(), LANDING: landing_kind(), "month": F.trunc("dt", "MM")})
+    cached = rows.persist()
     try:
-        for part, cond in (("quotes", "valid = 1"), ("quarantine", "valid = 0")):
-            new = rows.where(cond)
-            seen = _landed(spark, f"{out_dir}/{part}")
-            if seen is not None:
-                months = new.select("month").distinct()
-                seen = seen.join(small_side(months), "month", "left_semi").select("month", "row_key")
-                new = new.join(seen, ["month", "row_key"], "left_anti")
-            new.write.mode("append").partitionBy("month").parquet(f"{out_dir}/{part}")
+        rows = cached
+        seen = _landed(spark, out_dir)
+        if seen is not None:
+            months = rows.select("month").distinct()
+            seen = seen.join(small_side(months), "month", "left_semi").select(LANDING, "month", "row_key")
+            rows = rows.join(seen, [LANDING, "month", "row_key"], "left_anti")
+        rows.hint("rebalance", LANDING, "month").write.mode("append") \
+            .partitionBy(LANDING, "month").parquet(out_dir)
     finally:
-        rows.unpersist()
+        cached.unpersist()
 
 
 def land_scraped_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,

@@ -28,10 +28,10 @@ def test_scraped_landing_writes_months_and_quarantine(spark, sf001, data_root, w
     tables = sf001 if which == "sf" else os.path.join(data_root, "odd")
     out = scratch_path(spark, "scraped-landing")
     landed = scraped.scraped_price_landing(spark, tables, out)
-    quotes = spark.read.parquet(f"{out}/quotes")
+    quotes = spark.read.parquet(f"{out}/landing=quotes")
     assert "month" in quotes.columns
     assert quotes.where("valid <> 1 OR trunc(dt, 'MM') <> month").count() == 0
-    assert spark.read.parquet(f"{out}/quarantine").where("valid <> 0 OR low_price IS NOT NULL").count() == 0
+    assert spark.read.parquet(f"{out}/landing=quarantine").where("valid <> 0 OR low_price IS NOT NULL").count() == 0
     # landed rows are exactly the distinct input rows, each once
     raw = spark.read.parquet(os.path.join(tables, "scraped_prices.parquet")).select(*scraped.SCRAPED_COLUMNS)
     assert landed.count() == raw.distinct().count()

@@ -72,7 +72,7 @@ def test_scraped_stream_lands_each_distinct_row_once(spark):
     want = clean_quotes(spark.createDataFrame(first + second, SCRAPED_SCHEMA).distinct())
     assert sorted(map(tuple, landed.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert landed.where("valid = 1").count() == 2
-    assert os.path.isdir(f"{root}/landed/quarantine")
+    assert os.path.isdir(f"{root}/landed/landing=quarantine")
 
 
 ARTICLE_SCHEMA = ("doc_id string, article_seq bigint, report_type string, link string, title string, "
