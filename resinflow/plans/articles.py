@@ -26,22 +26,30 @@ def typed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
+# Partition column of landed articles: 'articles' for documents with a
+# publication time, 'quarantine' for the rest.
+LANDING = "landing"
+
+
 def land_articles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
-    """Write valid articles partitioned by polymer and report type, and
-    articles without a parsable time to a quarantine folder. Returns the
-    folder holding ``articles/`` and ``quarantine/``."""
+    """Write every article once, partitioned by landing kind, polymer and
+    report type: documents with a publication time under
+    ``landing=articles/``, the rest under the quarantine
+    ``landing=quarantine/``. Returns the landing folder.
+
+    One write reads the collections (and their nested rows) once; a filtered
+    write per kind would scan and parse them twice.
+    """
     out_dir = out_dir or scratch_path(spark, "articles")
-    typed = typed_articles(spark, tables_dir)
-    typed.where("valid = 1").write.mode("overwrite") \
-        .partitionBy("polymer", "report_type").parquet(f"{out_dir}/articles")
-    typed.where("valid = 0").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    typed = typed_articles(spark, tables_dir).withColumn(
+        LANDING, F.when(F.col("valid") == 1, F.lit("articles")).otherwise(F.lit("quarantine")))
+    typed.write.mode("overwrite").partitionBy(LANDING, "polymer", "report_type").parquet(out_dir)
     return out_dir
 
 
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
-    landed = spark.read.parquet(f"{out_dir}/articles")
-    quarantine = spark.read.parquet(f"{out_dir}/quarantine")
-    return landed.unionByName(quarantine, allowMissingColumns=True)
+    """Landed valid and quarantined articles."""
+    return spark.read.parquet(out_dir)
 
 
 def article_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -36,3 +36,26 @@ def test_scraped_landing_writes_months_and_quarantine(spark, sf001, data_root, w
     raw = spark.read.parquet(os.path.join(tables, "scraped_prices.parquet")).select(*scraped.SCRAPED_COLUMNS)
     assert landed.count() == raw.distinct().count()
     assert landed.select(*scraped.SCRAPED_COLUMNS).exceptAll(raw.distinct()).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_article_landing_splits_valid_and_quarantine_in_one_layout(spark, sf001, data_root, which):
+    import os
+    from resinflow.plans import articles
+    tables = sf001 if which == "sf" else os.path.join(data_root, "odd")
+    out = scratch_path(spark, "article-landing")
+    landed = articles.article_landing(spark, tables, out)
+    good = spark.read.parquet(f"{out}/landing=articles")
+    assert {"polymer", "report_type"} <= set(good.columns)
+    assert good.where("valid <> 1 OR published IS NULL").count() == 0
+    if os.path.isdir(f"{out}/landing=quarantine"):
+        bad = spark.read.parquet(f"{out}/landing=quarantine")
+        assert bad.where("valid <> 0 OR published IS NOT NULL").count() == 0
+    n_in = sum(spark.read.parquet(os.path.join(tables, f"{t}.parquet")).count() for t in ("pe_reports", "pp_reports"))
+    assert landed.count() == n_in
+    # nested rows keep their map key order and position
+    src = spark.read.parquet(os.path.join(tables, "pe_reports.parquet")) \
+        .select("doc_id", F.transform("data_list", lambda m: F.map_keys(m)).alias("keys"))
+    kept = spark.read.parquet(out).where("polymer = 'PE'") \
+        .select("doc_id", F.transform("data_list", lambda m: F.map_keys(m)).alias("keys"))
+    assert src.exceptAll(kept).count() == 0
