@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 HASH_RANGE = 1 << 30
 
 
-def fold(doc_id: Column | str, folds: int) -> Column:
+def fold(doc_id: str, folds: int) -> Column:
     """Which of ``folds`` parts a document belongs to: crc32 of its id's text, modulo ``folds``."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds if isinstance(doc_id, str) \
-        else F.crc32(doc_id.cast("string").cast("binary")) % folds
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def drawn(rows: DataFrame, bound: int) -> DataFrame:
+    """About ``bound`` rows at most, drawn evenly by a hash of ``doc_id``, and never more than twice as many."""
+    share = min(1.0, bound / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)) < int(share * HASH_RANGE)).limit(2 * bound)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, bound: int) -> DataFrame:
     """``text`` and ``label`` (0 or 1) of about ``bound`` labelled documents at most.
 
-    Ids whose labels are null or contradict each other are left out. Above the
-    bound, ids are drawn evenly by a hash. Only the drawn ids are broadcast
-    (never more than twice ``bound``), so document texts are not shuffled.
+    Ids whose labels are null or contradict each other are left out. Only the
+    drawn ids are broadcast, so document texts are not shuffled.
     """
     clean = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("_most"))
              .where("label = _most").select("doc_id", "label"))
-    share = min(1.0, bound / max(1, clean.count()))
-    drawn = clean.where(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)) < int(share * HASH_RANGE)).limit(2 * bound)
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(drawn(clean, bound)), "doc_id").select("text", "label")

@@ -44,16 +44,17 @@ def gram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def rarity(docs: DataFrame, words: int) -> np.ndarray:
-    """How many documents' n-grams fall into each of ``SLOTS`` hash slots: near enough for an order by rarity.
+    """How many n-grams of the documents fall into each of ``SLOTS`` hash slots: near enough for an order by rarity.
 
     Any order gives the same result; this one keeps common n-grams out of prefixes.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
-            some = list(gram_sets(batch.column(0), words))
-            if some:
-                seen += np.bincount((np.concatenate(some) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+            for _, _, data, bounds in text_blocks(batch.column(0)):
+                starts, ends, _ = word_spans(data, bounds)
+                grams = gram_codes(span_codes(data, starts, ends), words)
+                seen += np.bincount((grams % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
         slots = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(seen[slots])], names=["slot", "n"])
 
@@ -74,7 +75,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for grams in gram_sets(batch.column("text"), words):
                 size = len(grams)
                 length = size - -(-percent * size // 100) + 1 if size else 0
-                order = np.lexsort((grams, common.value[(grams % np.uint64(SLOTS)).astype(np.int64)]))[:length]
+                order = np.argsort(common.value[(grams % np.uint64(SLOTS)).astype(np.int64)], kind="stable")[:length]
                 sizes.append(size)
                 classes.append(_class_of(grams))
                 prefixes.append(grams[order].view(np.int64))

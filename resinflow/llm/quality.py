@@ -128,6 +128,17 @@ def with_quality(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataF
                     lambda column: [pa.array(score_texts(column, shared.value))])
 
 
+def filtered(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The documents, all columns, that score at least ``THRESHOLD``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(score_texts(batch.column("text"), shared.value) >= THRESHOLD))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels outside one fold of five."""
     docs = read_table(spark, tables_dir, "documents")
