@@ -125,8 +125,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             head = table["head"].to_numpy()
             first_head = head[0] if first_head is None else first_head
             open_ends = (head == first_head) | (final & (head == head[-1]))
+            # A head at the task's edge may go on in others: its first document here stands for it there.
             found, first, start, end = _matches(head, table["doc_id"].to_numpy(), table["at"].to_numpy(), table["around"].to_pylist())
-            yield from pa.table({"head": table["head"], "doc_id": table["doc_id"], "edge": open_ends, "found": found,
+            yield from pa.table({"head": table["head"], "doc_id": table["doc_id"], "edge": open_ends & (first | ~found), "found": found,
                                  "copy": ~first, "start": start, "end": end}).filter(pa.array(found | open_ends)).combine_chunks().to_batches()
 
         for batch in batches:
@@ -144,9 +145,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     kept = suffixes(docs).repartitionByRange("head", "doc_id", "at").sortWithinPartitions("head", "doc_id", "at")
     found = stored(kept.mapInArrow(compare, "head long, doc_id long, edge boolean, found boolean, copy boolean, start int, end int"), "matches")
 
-    # A head cut by a task's edge: its least and greatest document tell what the task could not see.
-    edges = found.where("edge").groupBy("head").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
-    late = found.where("edge").join(edges, "head").select(
+    # Only a suffix that had no other document's beside it in its task is reported unextended.
+    edges = found.where("edge").groupBy("head").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    late = found.where("edge").join(edges, "head").where("found or low <> high").select(
         "doc_id", (F.col("doc_id") != F.col("low")).alias("copy"), "start", "end")
     spans = found.where("found and not edge").select("doc_id", "copy", "start", "end").unionByName(late)
     joined = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"),
