@@ -7,8 +7,8 @@ then a bound from how their sets spread over hash ranges, and each surviving
 pair is compared once on the full sets.
 
 Large groups of near copies would make every pair of their members a
-candidate. So classes are first compared with the smallest and largest class
-of each shared prefix n-gram alone; afterwards only pairs that are not yet
+candidate. So classes are first compared with three classes alone for each
+shared prefix n-gram: its smallest, its largest and the one that shares most; afterwards only pairs that are not yet
 connected are candidates. That loses no component, as a link inside one adds nothing.
 """
 
@@ -158,7 +158,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     shared = places.groupBy("gram").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     shared = stored(places.join(shared, "gram"), "shared")
 
-    ends = shared.select("class", F.explode(F.array("low", "high")).alias("b")).where("class <> b")
+    # An original shares more of its n-grams than its altered copies do, so it is the likeliest to link with them all.
+    wide = shared.join(shared.groupBy("class").agg(F.count("*").alias("wide")), "class")
+    centre = wide.groupBy("gram").agg(F.max(F.struct("wide", "class")).alias("most")).select("gram", F.col("most.class").alias("b"))
+    ends = shared.select("class", F.explode(F.array("low", "high")).alias("b")).unionByName(
+        shared.join(centre, "gram").select("class", "b")).where("class <> b")
     near = stored(_similar(ends.select(F.greatest("class", "b").alias("a"), F.least("class", "b").alias("b")).distinct(),
                            classes, docs, words, percent), "near")
     grouped = components(near)
