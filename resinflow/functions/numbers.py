@@ -13,6 +13,7 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _WS, "")
 
 
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 MAX_DOUBLE = 1.7976931348623157e308
 
 
@@ -24,8 +25,9 @@ def finite(c: Column) -> Column:
 
 def to_number(c: Column) -> Column:
     """Text to a finite double; blank, non-numeric, NaN and infinite give NULL.
-    The cast itself ignores surrounding white space."""
-    return finite(c.try_cast("double"))
+    Only plain decimal text counts, with an exponent if any: type suffixes and
+    hexadecimal digits, which a cast accepts, do not. White space around is ignored."""
+    return finite(F.when(c.rlike(DECIMAL), c.try_cast("double")))
 
 
 def range_low_text(c: Column) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from resinflow.operators.joins import small_side
 
 
 def forward_fill(df: DataFrame, keys: list[str], order: list[str | Column],
@@ -61,10 +60,10 @@ def fill_workdays(obs: DataFrame, calendar: DataFrame, keys: list[str],
     subquery). Each observation is expanded, after the one window shuffle on
     the key, to the days until the key's next observation (a key's first one
     also to the days from the shared first day, with NULL values); the
-    calendar (one row per day, broadcast after a size check) keeps workdays.
+    calendar (one row per day) keeps workdays.
     No spine of keys times days is built, joined or shuffled.
     """
-    days = small_side(workdays(calendar))
+    days = workdays(calendar)
     obs = obs.join(days, "dt", "left_semi")
     if keys:
         bounds = obs.agg(F.struct(F.min("dt").alias("lo"), F.max("dt").alias("hi"))).scalar()

@@ -29,7 +29,8 @@ def expand_months(df: DataFrame, start: str, end: str, out: str = "loss_month")
 
 def month_loss(capacity: Column, days: Column) -> Column:
     """Output lost in a month: ``round(capacity * 0.003 * days, 4)`` computed in
-    decimal with half-up rounding, returned as a double."""
-    exact = capacity.cast("decimal(20,6)") * F.lit(LOSS_RATE).cast("decimal(6,4)") \
-        * days.cast("decimal(10,0)")
+    decimal with half-up rounding, returned as a double. A capacity of 1e18 or
+    more is no real one and gives NULL."""
+    exact = capacity.try_cast("decimal(24,6)") * F.lit(LOSS_RATE).cast("decimal(6,4)") \
+        * days.cast("decimal(4,0)")
     return F.round(exact, 4).cast("double")

@@ -16,10 +16,11 @@ from resinflow.session import scratch_path
 
 def upsert(target: DataFrame, source: DataFrame, key: list[str], update: list[str] | None = None,
            run_ts: Column | None = None, source_order: list[Column] | None = None,
-           insert_only: list[str] | None = None) -> DataFrame:
+           insert_only: list[str] | None = None, reject_null_keys: bool = False) -> DataFrame:
     """Merge ``source`` into ``target`` on ``key``.
 
-    * source rows with a NULL key are rejected;
+    * a NULL in a key column matches NULL, unless ``reject_null_keys`` drops
+      source rows that hold one;
     * one source row is kept per key (first by ``source_order``);
     * matched keys take every column in ``update`` from the source, even NULL
       (default: all non-key columns); other columns keep the target's value;
@@ -36,12 +37,12 @@ def upsert(target: DataFrame, source: DataFrame, key: list[str], update: list[st
     update = non_key if update is None else update
     insert_only = insert_only or []
     run_ts = run_ts if run_ts is not None else F.current_timestamp().cast("timestamp_ntz")
-    src = newest_per_key(source.select(*cols), key, source_order or [F.lit(1)], drop_null_keys=True)
-    t = target.alias("t")
+    src = newest_per_key(source.select(*cols), key, source_order or [F.lit(1)], drop_null_keys=reject_null_keys)
+    t = target.withColumn("_in_target", F.lit(True)).alias("t")
     s = src.withColumn("_in_src", F.lit(True)).alias("s")
-    cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in key]
+    cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in key]
     joined = t.join(s, cond, "full_outer")
-    matched = F.col("s._in_src").isNotNull() & F.col(f"t.{key[0]}").isNotNull()
+    matched = F.col("s._in_src").isNotNull() & F.col("t._in_target").isNotNull()
     out = []
     changed = F.lit(False)
     for c in cols:
@@ -61,14 +62,6 @@ def upsert(target: DataFrame, source: DataFrame, key: list[str], update: list[st
     return joined.select(*out, upd.alias("update_time"))
 
 
-def empty_like(spark, df: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
-    """An empty DataFrame with the columns of ``df`` plus ``extra`` (name -> type)."""
-    schema = df.schema
-    for name, dtype in (extra or {}).items():
-        schema = schema.add(name, dtype)
-    return spark.createDataFrame([], schema)
-
-
 MONTH_PARTITION = "dt_month"  # partition column of keyed tables: first day of the row's month
 
 
@@ -95,11 +88,11 @@ def batch_months(rows: DataFrame, date_column: str = "dt") -> list:
 
 
 def read_months(spark: SparkSession, table_dir: str, months: list) -> DataFrame | None:
-    """The stored rows of the given months (only their partitions are
-    listed and read), or None when the table does not exist yet."""
+    """The stored rows of the given months and those without a date (only
+    their partitions are read), or None when the table does not exist yet."""
     if read_keyed(spark, table_dir) is None:
         return None
-    return spark.read.parquet(table_dir).where(F.col(MONTH_PARTITION).isin(months)).drop(MONTH_PARTITION)
+    return spark.read.parquet(table_dir).where(F.col(MONTH_PARTITION).isin(months) | F.col(MONTH_PARTITION).isNull()).drop(MONTH_PARTITION)
 
 
 def replace_months(spark: SparkSession, merged: DataFrame, table_dir: str, date_column: str = "dt") -> None:
@@ -131,12 +124,17 @@ def upsert_table(spark: SparkSession, rows: DataFrame, key: list[str], table_dir
     the table's history. Re-running a batch with the same ``run_ts`` gives the
     same table. The returned DataFrame lists the table's files as of this
     write; read the table again after a later upsert.
+
+    The batch is computed once: it is staged under the shared checkpoint
+    folder, and its months and rows are read from there.
     """
-    months = batch_months(rows, date_column)
-    if months:
-        stored = read_months(spark, table_dir, months)
-        if stored is None:
-            stored = rows.withColumn("update_time", F.lit(None).cast("timestamp_ntz")).limit(0)
-        merged = upsert(stored, rows, key, update, run_ts, insert_only=insert_only)
-        replace_months(spark, merged, table_dir, date_column)
+    batch = scratch_path(spark, "batch")
+    rows.write.parquet(batch)
+    rows = spark.read.schema(rows.schema).parquet(batch)
+    stored = read_months(spark, table_dir, batch_months(rows, date_column))
+    if stored is None:
+        stored = rows.withColumn("update_time", F.lit(None).cast("timestamp_ntz")).limit(0)
+    merged = upsert(stored, rows, key, update, run_ts, insert_only=insert_only)
+    replace_months(spark, merged, table_dir, date_column)
+    _remove_own_folder(spark, batch)
     return read_keyed(spark, table_dir)

@@ -6,9 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from resinflow.functions.dates import strip_brackets
-from resinflow.operators.joins import small_side
 from resinflow.session import scratch_path
 from resinflow.sources import articles as A
 from resinflow.sources.tables import read_table
@@ -43,13 +43,17 @@ def land_articles(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     out_dir = out_dir or scratch_path(spark, "articles")
     typed = typed_articles(spark, tables_dir).withColumn(
         LANDING, F.when(F.col("valid") == 1, F.lit("articles")).otherwise(F.lit("quarantine")))
-    typed.write.mode("overwrite").partitionBy(LANDING, "polymer", "report_type").parquet(out_dir)
+    parts = [LANDING, "polymer", "report_type"]
+    typed.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(out_dir)
     return out_dir
 
 
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Landed valid and quarantined articles."""
-    return spark.read.parquet(out_dir)
+    """Landed valid and quarantined articles. Partition values stay text, even where all look like numbers."""
+    found = spark.read.parquet(out_dir).schema
+    text = {LANDING, "polymer", "report_type"}
+    return spark.read.schema(StructType([StructField(f.name, StringType()) if f.name in text else f for f in found])) \
+        .parquet(out_dir)
 
 
 def article_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,7 +85,7 @@ def report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("report_day").alias("first_day"), F.max("report_day").alias("last_day"),
         F.count(F.lit(1)).alias("n_articles"), F.countDistinct("report_day").alias("n_days"),
         F.count(F.when(F.coalesce(F.size("data_list"), F.lit(0)) == 0, 1)).alias("n_empty"))
-    days = small_side(read_table(spark, tables_dir, "work_calendar").where("is_workday = 1").select("dt"))
+    days = read_table(spark, tables_dir, "work_calendar").where("is_workday = 1").select("dt")
     span = stats.select(*keys, F.explode(F.sequence("first_day", "last_day")).alias("dt")) \
         .join(days, "dt", "left_semi")
     reported = arts.select(*keys, F.col("report_day").alias("dt")).distinct()

@@ -168,10 +168,11 @@ def default_run_date(spark: SparkSession, tables_dir: str) -> str:
 
 
 def margin_refresh_lookback(spark: SparkSession, tables_dir: str, as_of: str | None = None,
-                            days: int = LOOKBACK_DAYS) -> DataFrame:
+                            days: int = LOOKBACK_DAYS, target_path: str | None = None,
+                            run_ts: Column | None = None) -> DataFrame:
     """Recompute margins for the ``days`` days before the run date, with the
-    exchange rate seeded from the last earlier quote, keyed for upsert."""
+    exchange rate seeded from the last earlier quote, and upsert them."""
     as_of = as_of or default_run_date(spark, tables_dir)
     start = str(_dt.date.fromisoformat(as_of) - _dt.timedelta(days=days))
     rows = supply_chain_margins(spark, tables_dir, start=start, seed_fx=True)
-    return rows.where(F.col("dt") < F.lit(as_of).cast("date"))
+    return _store(spark, rows.where(F.col("dt") < F.lit(as_of).cast("date")), target_path, run_ts)

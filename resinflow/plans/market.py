@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from resinflow.operators.fill import forward_fill
 from resinflow.operators.pivot import pivot_series
+from resinflow.session import scratch_path
 from resinflow.sources.tables import read_table
 
 FX_CODE = "M0067855"  # USD/CNY exchange rate
@@ -121,6 +122,9 @@ def futures_spreads(spark: SparkSession, tables_dir: str, start: str = SPREAD_ST
                        (near - middle).alias("monthbiasrecentmiddle"), (middle - far).alias("monthbiasmiddlefar"))
 
 
-def replace_spread_table(spark: SparkSession, tables_dir: str, target_path: str) -> None:
-    """Recompute all spreads and replace the stored spread table."""
-    futures_spreads(spark, tables_dir).write.mode("overwrite").parquet(target_path)
+def replace_spread_table(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:
+    """Recompute all spreads, replace the stored spread table (a new one by default) and return it."""
+    target_path = target_path or scratch_path(spark, "spreads")
+    spreads = futures_spreads(spark, tables_dir)
+    spreads.write.mode("overwrite").parquet(target_path)
+    return spark.read.schema(spreads.schema).parquet(target_path)

@@ -18,7 +18,6 @@ from resinflow.functions.grades import add_grade
 from resinflow.functions.hashkey import with_hashkey
 from resinflow.functions.numbers import strip_ws, to_number
 from resinflow.operators.fill import fill_daily
-from resinflow.operators.joins import is_small, small_side
 from resinflow.operators.versions import newest_group_rows, newest_per_key
 from resinflow.sources import articles as A
 from resinflow.sources.tables import read_table
@@ -50,9 +49,9 @@ def named_rows(el: DataFrame) -> DataFrame:
 
 def aliases(spark: SparkSession, tables_dir: str, polymer: str) -> DataFrame:
     """Alias table of one polymer, one row per alias name."""
-    return small_side(read_table(spark, tables_dir, "plant_aliases").where(F.col("po_type") == polymer)
-                      .select(F.col("alias_name").alias("raw_name"), F.col("prod_factory").alias("_canon"))
-                      .dropDuplicates(["raw_name"]))
+    return read_table(spark, tables_dir, "plant_aliases").where(F.col("po_type") == polymer) \
+        .select(F.col("alias_name").alias("raw_name"), F.col("prod_factory").alias("_canon")) \
+        .dropDuplicates(["raw_name"])
 
 
 def canonicalise(el: DataFrame, alias_df: DataFrame) -> DataFrame:
@@ -194,8 +193,8 @@ def numbered_lines(spark: SparkSession, tables_dir: str, polymer: str) -> DataFr
 
 
 def registry(spark: SparkSession, tables_dir: str, polymer: str) -> DataFrame:
-    return small_side(read_table(spark, tables_dir, "plant_lines").where(F.col("po_type") == polymer)
-                      .dropDuplicates(["po_type", "prod_factory", "prod_line_id"]))
+    return read_table(spark, tables_dir, "plant_lines").where(F.col("po_type") == polymer) \
+        .dropDuplicates(["po_type", "prod_factory", "prod_line_id"])
 
 
 def unregistered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,8 +252,7 @@ def product_lookup(spark: SparkSession, tables_dir: str, polymer: str = "PE") ->
     by_use = gp.where(strip_ws(F.col("prod_brand")) == "").groupBy(F.col("prod_standard").alias("use")) \
         .agg(F.countDistinct("prod_name").alias("_n"), F.min("prod_name").alias("use_product")) \
         .where("_n = 1").drop("_n")
-    # both maps are aggregations of the grade table, so its size bounds theirs
-    return (F.broadcast(by_grade), F.broadcast(by_use)) if is_small(gp) else (by_grade, by_use)
+    return by_grade, by_use
 
 
 def with_product(df: DataFrame, by_grade: DataFrame, by_use: DataFrame, grade: str, use: str) -> DataFrame:
@@ -283,8 +281,6 @@ def _observations(spark: SparkSession, tables_dir: str, polymer: str,
     own-day grade and normalised use."""
     el = named_rows(status_elements(spark, tables_dir, polymer, blocked_links)) \
         .where(F.col("published").isNotNull())
-    if polymer == "PP":
-        el = el.where(F.col("report_day") > F.lit(PP_LAYOUT_CUTOFF).cast("date"))
     el = canonicalise(el, aliases(spark, tables_dir, polymer))
     el = newest_group_rows(el, ["report_day", "prod_factory"], ["published", "article_seq"])
     el = number_lines(el)
@@ -294,9 +290,13 @@ def _observations(spark: SparkSession, tables_dir: str, polymer: str,
                            "url_link": F.col("link")})
 
 
-def pe_plant_status(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+def _run_day(as_of: str | None) -> Column:
+    return F.lit(as_of).cast("date") if as_of else F.current_date()
+
+
+def pe_plant_status(spark: SparkSession, tables_dir: str, as_of: str | None = None,
                     blocked_links: Sequence[str] = ()) -> DataFrame:
-    """Daily grade in production of every registered PE plant line, filled to ``as_of``."""
+    """Daily grade in production of every registered PE plant line, filled to ``as_of`` (default: today)."""
     obs = _observations(spark, tables_dir, "PE", blocked_links)
     by_grade, by_use = product_lookup(spark, tables_dir, "PE")
     obs = with_product(obs, by_grade, by_use, "prod_brand", "prod_standard")
@@ -307,16 +307,16 @@ def pe_plant_status(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_A
     obs = obs.join(reg, ["prod_factory", "prod_line_id"], "inner")
     carried = ["prod_brand", "prod_standard", "prod_name", "url_link", "prod_area", "prod_line_name",
                "annual_prod_capacity", "daily_prod_capacity"]
-    filled = fill_daily(obs, ["prod_factory", "prod_line_id"], F.lit(as_of).cast("date"), carried,
+    filled = fill_daily(obs, ["prod_factory", "prod_line_id"], _run_day(as_of), carried,
                         "prod_remark", "", FILLED_REMARK)
     out = filled.select(F.lit("PE").alias("po_type"), "prod_factory", "prod_line_id", "dt", *carried,
                         "prod_remark", F.lit(CAPACITY_UNIT).alias("prod_unit"))
     return with_hashkey(out, ["dt", "prod_line_id", "prod_factory", "po_type", "prod_remark"])
 
 
-def pp_plant_status(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+def pp_plant_status(spark: SparkSession, tables_dir: str, as_of: str | None = None,
                     blocked_links: Sequence[str] = ()) -> DataFrame:
-    """Daily grade in production of every reported PP plant line, filled to ``as_of``.
+    """Daily grade in production of every reported PP plant line, filled to ``as_of`` (default: today).
     Lines missing from the registry are kept with NULL capacity."""
     obs = _observations(spark, tables_dir, "PP", blocked_links)
     obs = obs.select("prod_factory", "prod_line_id", "dt", "prod_brand", "prod_standard", "url_link",
@@ -326,7 +326,7 @@ def pp_plant_status(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_A
     obs = obs.join(reg, ["prod_factory", "prod_line_id"], "left")
     carried = ["prod_brand", "prod_standard", "url_link", "sinopec_prod_factory",
                "annual_prod_capacity", "daily_prod_capacity"]
-    filled = fill_daily(obs, ["prod_factory", "prod_line_id"], F.lit(as_of).cast("date"), carried,
+    filled = fill_daily(obs, ["prod_factory", "prod_line_id"], _run_day(as_of), carried,
                         "prod_remark", "", FILLED_REMARK)
     out = filled.select(F.lit("PP").alias("po_type"), "prod_factory", "prod_line_id", "dt", *carried,
                         "prod_remark", F.lit(CAPACITY_UNIT).alias("prod_unit"))

@@ -15,7 +15,6 @@ from resinflow.functions import labels as L
 from resinflow.functions.dates import workbook_date
 from resinflow.functions.hashkey import with_hashkey
 from resinflow.functions.numbers import to_number
-from resinflow.operators.joins import small_side
 from resinflow.operators.upsert import upsert
 from resinflow.operators.versions import newest_per_key
 from resinflow.sources.tables import read_table
@@ -63,7 +62,7 @@ def spot_quotes(books: DataFrame, last_n: int | None = None) -> DataFrame:
 def describe(quotes: DataFrame, names: DataFrame) -> DataFrame:
     """Add names (a dimension, broadcast after a size check), unit, price, quote type and frequency."""
     lbl = F.col("icis_column_name")
-    names = small_side(names.select("icis_column_name", "mapping_eng_column_name", "mapping_chn_column_name"))
+    names = names.select("icis_column_name", "mapping_eng_column_name", "mapping_chn_column_name")
     return quotes.join(names, "icis_column_name", "left").select(
         "icis_column_name", "dt", "icis_price",
         F.coalesce("mapping_eng_column_name", F.lit("")).alias("mapping_eng_column_name"),
@@ -99,7 +98,7 @@ def spot_margin_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_spot_prices(target: DataFrame, source: DataFrame, run_ts: Column | None = None) -> DataFrame:
     """Upsert a batch of spot prices into the keyed spot price table."""
-    return upsert(target, source, SPOT_KEY, run_ts=run_ts)
+    return upsert(target, source, SPOT_KEY, run_ts=run_ts, reject_null_keys=True)
 
 
 def spot_price_merge(spark: SparkSession, tables_dir: str, cut: str = "2023-01-01 00:00",

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resinflow.plans.scraped import LANDING, SCRAPED_COLUMNS, clean_quotes, landing_kind, read_landed_quotes
-from resinflow.operators.joins import small_side
 from resinflow.streaming.runner import file_stream, run_available
 
 
 def row_key() -> F.Column:
     """Key of a whole quote row: equal rows, NULLs included, share it."""
-    packed = F.to_json(F.struct(*SCRAPED_COLUMNS), {"ignoreNullFields": "false"})
+    whole = [F.col(c).cast("string").alias(c) for c in SCRAPED_COLUMNS]  # JSON would cut times to milliseconds
+    packed = F.to_json(F.struct(*whole), {"ignoreNullFields": "false"})
     return F.sha2(packed, 256)
 
 
@@ -40,7 +40,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
         seen = _landed(spark, out_dir)
         if seen is not None:
             months = rows.select("month").distinct()
-            seen = seen.join(small_side(months), "month", "left_semi").select(LANDING, "month", "row_key")
+            seen = seen.join(months, "month", "left_semi").select(LANDING, "month", "row_key")
             rows = rows.join(seen, [LANDING, "month", "row_key"], "left_anti")
         rows.hint("rebalance", LANDING, "month").write.mode("append") \
             .partitionBy(LANDING, "month").parquet(out_dir)

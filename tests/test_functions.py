@@ -127,3 +127,16 @@ def test_hashkey_tuple_text(spark):
     assert bare[1].hashkey == _md5("('it\\'s a\\\\b', 20260102, None)")
     single = with_hashkey(df, ["label"]).first()
     assert single.hashkey == _md5("('LLDPE Film',)")
+
+
+def test_numbers_are_plain_decimal_text(spark):
+    from resinflow.functions.numbers import to_number
+    texts = ["8500d", "7042D", "10f", "0x1p3", "1e3", " 8500 ", "-1.5", ".5", "", "--", "Infinity"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(to_number(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [None, None, None, None, 1000.0, 8500.0, -1.5, 0.5, None, None, None]
+
+
+def test_oversized_capacity_gives_no_loss(spark):
+    from resinflow.operators.intervals import month_loss
+    rows = spark.createDataFrame([(1e20, 31), (40.0, 10)], "c double, d int").select(month_loss(F.col("c"), F.col("d")))
+    assert [r[0] for r in rows.collect()] == [None, 1.2]

@@ -19,6 +19,8 @@ def test_repeat_load_is_idempotent(spark, sf001, name):
     key = spec.merge_key or spec.hash_columns
     assert second.groupBy(*key).count().where("count > 1").count() == 0
     assert second.where(F.col("hashkey").isNull()).count() == 0
+    rows = loads.keyed_rows(spark, sf001, name, run)  # the table holds every key of the job's rows
+    assert rows.select(*key).distinct().exceptAll(second.select(*key)).count() == 0
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from resinflow.operators.fill import fill_daily, fill_workdays, forward_fill
-from resinflow.operators.joins import small_side
 from resinflow.operators.intervals import expand_days, expand_months, month_loss
 from resinflow.operators.pivot import pivot_series
 from resinflow.operators.upsert import upsert
@@ -94,35 +93,16 @@ def test_upsert_updates_inserts_rejects_null_keys_and_is_idempotent(spark):
     source = spark.createDataFrame([("b", D(2026, 1, 1), None), ("c", D(2026, 1, 1), 3.0),
                                     (None, D(2026, 1, 1), 9.0)], "k string, dt date, p double")
     run = F.lit("2026-02-01 00:00:00").cast("timestamp_ntz")
-    once = upsert(target, source, ["k", "dt"], run_ts=run)
+    once = upsert(target, source, ["k", "dt"], run_ts=run, reject_null_keys=True)
     rows = {r.k: (r.p, r.update_time) for r in once.collect()}
     assert rows == {"a": (1.0, ts0), "b": (None, dt.datetime(2026, 2, 1)), "c": (3.0, dt.datetime(2026, 2, 1))}
-    twice = upsert(once, source, ["k", "dt"], run_ts=run)
+    twice = upsert(once, source, ["k", "dt"], run_ts=run, reject_null_keys=True)
     assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
-    later = upsert(once, source, ["k", "dt"], run_ts=F.lit("2026-03-01 00:00:00").cast("timestamp_ntz"))
+    later = upsert(once, source, ["k", "dt"], run_ts=F.lit("2026-03-01 00:00:00").cast("timestamp_ntz"),
+                   reject_null_keys=True)
     assert {r.k: r.update_time for r in later.collect()}["b"] == dt.datetime(2026, 2, 1)
 
 
-def _join_strategy(df, capsys):
-    df.explain()
-    text = capsys.readouterr().out
-    return "BroadcastHashJoin" if "BroadcastHashJoin" in text else "other"
-
-
-def test_small_side_broadcasts_only_under_the_row_limit(spark, capsys):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        facts = spark.range(1000).withColumn("k", F.col("id") % 7)
-        dim = spark.range(7).withColumnRenamed("id", "k")
-        assert _join_strategy(facts.join(small_side(dim), "k"), capsys) == "BroadcastHashJoin"
-        assert _join_strategy(facts.join(small_side(dim, max_rows=6), "k"), capsys) == "other"
-        assert facts.join(small_side(dim, max_rows=6), "k").count() == 1000
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-
-
 def test_upsert_table_rewrites_only_the_months_a_batch_touches(spark, tmp_path):
     import glob
     from resinflow.operators.upsert import upsert_table
@@ -144,3 +124,10 @@ def test_upsert_table_rewrites_only_the_months_a_batch_touches(spark, tmp_path):
     before = sorted(map(tuple, out.collect()), key=repr)
     again = upsert_table(spark, batch, ["k", "dt"], table, run_ts=run2)
     assert sorted(map(tuple, again.collect()), key=repr) == before
+
+
+def test_upsert_matches_null_key_parts(spark):
+    target = spark.createDataFrame([("a", None, 1.0, None)], "k string, place string, p double, update_time timestamp_ntz")
+    source = spark.createDataFrame([("a", None, 2.0), ("b", None, 3.0)], "k string, place string, p double")
+    merged = upsert(target, source, ["k", "place"])
+    assert sorted((r.k, r.place, r.p) for r in merged.collect()) == [("a", None, 2.0), ("b", None, 3.0)]

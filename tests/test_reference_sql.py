@@ -2,36 +2,36 @@
 
 import pytest
 
-from resinflow.plans import articles, maintenance, margins, market, plants, rates, reports, scraped, spot
+from resinflow.plans import articles, loads, maintenance, margins, market, plants, scraped, spot
 from resinflow.plans import sql as reference
 from tests.compare import assert_same
 
 JOBS = {
     "article_landing": articles.article_landing,
-    "auction_results": reports.auction_results,
+    "auction_results": loads.auction_results,
     "contract_roll": market.contract_roll,
     "exchange_rate_fill": market.exchange_rate_fill,
-    "farm_film_prices": reports.farm_film_prices,
-    "feedstock_prices": reports.feedstock_prices,
-    "film_closing_prices": reports.film_closing_prices,
-    "futures_spreads": market.futures_spreads,
+    "farm_film_prices": loads.farm_film_prices,
+    "feedstock_prices": loads.feedstock_prices,
+    "film_closing_prices": loads.film_closing_prices,
+    "futures_spreads": market.replace_spread_table,
     "latest_report_versions": articles.latest_report_versions,
     "line_capacity_split": maintenance.line_capacity_split,
     "maintenance_latest_flag": maintenance.maintenance_latest_flag,
     "market_panel_build": market.market_panel_build,
     "newest_maintenance_articles": articles.newest_maintenance_articles,
-    "operating_rate_load": rates.operating_rate_load,
-    "pe_production_shares": reports.pe_production_shares,
+    "operating_rate_load": loads.operating_rate_load,
+    "pe_production_shares": loads.pe_production_shares,
     "plant_name_canonical": plants.plant_name_canonical,
-    "producer_inventory": reports.producer_inventory,
+    "producer_inventory": loads.producer_inventory,
     "recent_status_articles": articles.recent_status_articles,
     "report_coverage": articles.report_coverage,
     "reported_line_capacity": plants.reported_line_capacity,
     "scraped_margin_inputs": scraped.scraped_margin_inputs,
     "scraped_price_daily_summary": scraped.scraped_price_daily_summary,
     "scraped_price_landing": scraped.scraped_price_landing,
-    "stretch_film_prices": reports.stretch_film_prices,
-    "spot_price_load": spot.spot_price_load,
+    "stretch_film_prices": loads.stretch_film_prices,
+    "spot_price_load": loads.spot_price_load,
     "keyed_hashkeys": spot.keyed_hashkeys,
     "spot_margin_inputs": spot.spot_margin_inputs,
     "methanol_margins": margins.methanol_margins,
@@ -47,7 +47,7 @@ JOBS = {
     "unregistered_lines": plants.unregistered_lines,
     "plant_daily_fill": plants.plant_daily_fill,
     "pp_status_last_dates": plants.pp_status_last_dates,
-    "pp_production_shares": reports.pp_production_shares,
+    "pp_production_shares": loads.pp_production_shares,
     "spot_price_merge": spot.spot_price_merge,
     "status_use_normalization": plants.status_use_normalization,
     "grade_product_lookup": plants.grade_product_lookup,

@@ -33,7 +33,7 @@ def sf(request, data_root):
 @pytest.fixture(scope="module", params=["PE", "PP"])
 def status(request, spark, sf):
     polymer = request.param
-    return polymer, JOBS[polymer](spark, sf).toPandas()
+    return polymer, JOBS[polymer](spark, sf, as_of=str(AS_OF)).toPandas()
 
 
 def test_one_row_per_line_and_day(status):
