@@ -164,7 +164,7 @@ def test_classifiers_learn_and_take_odd_rows(spark, docs, none, texts):
     model = toxicity.fit(spark.createDataFrame(toxic + calm, "text string, label int"), epochs=100)  # of one step each
     held = spark.createDataFrame([(1, prose(700, 40) + ". Zargle they said."), (0, prose(701, 80))], "doc_id long, text string")
     rows = {r.doc_id: r for r in toxicity.with_toxicity(held, model, ["doc_id"]).collect()}
-    assert rows[1].score > 0.5 > rows[0].score
+    assert rows[1].score >= toxicity.THRESHOLD > rows[0].score
     assert [s.start for s in rows[1].offending] == [len(prose(700, 40)) + 2] and not rows[0].offending
     assert toxicity.with_toxicity(docs, model, docs.columns).where("score between 0 and 1").count() == len(texts)
     empty = none.selectExpr("text", "1 as label")
