@@ -36,8 +36,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_
 LETTERS, NUMBERS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
 LATIN_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^{SPACES}{LETTERS}{NUMBERS}]+"
                           f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-KEPT_PIECES = 800_000
-KEPT_PAIRS = 1_000_000
+KEPT_PIECES = 300_000
+KEPT_PAIRS = 400_000
 LONGEST_KEPT = 64
 DECODED_AT_ONCE = 1 << 18
 UNRANKED = (1 << 60, -1)
