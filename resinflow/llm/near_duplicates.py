@@ -178,7 +178,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     x, y = (rows.select("gram", *(F.col(c).alias(f"{side}_{c}") for c in ("class", "n", "at", "root", "main")))
             for side in "xy")
     need = (F.col("x_n") + F.col("y_n")) * percent
-    most = (F.least("x_at", "y_at") + F.least(F.col("x_n") - F.col("x_at"), F.col("y_n") - F.col("y_at"))) * (100 + percent)
+    # Similar sets already qualify at the first n-gram they share, where all that they have in common still lies ahead.
+    most = F.least(F.col("x_n") - F.col("x_at"), F.col("y_n") - F.col("y_at")) * (100 + percent)
     apart = (x.where("x_root <> x_main").join(y, "gram")
              .where((F.col("x_root") != F.col("y_root"))
                     & ((F.col("y_root") == F.col("y_main")) | (F.col("x_class") > F.col("y_class")))
