@@ -27,7 +27,6 @@ from resinflow.llm.textcodes import gram_codes, span_codes, text_blocks, word_sp
 from resinflow.sources.tables import read_table
 
 SLOTS = 1 << 18
-RANGES = 64
 NO_ID = -(1 << 63)
 
 
@@ -65,6 +64,19 @@ def rarity(docs: DataFrame, words: int) -> np.ndarray:
     return table
 
 
+def _spread(grams: np.ndarray) -> bytes:
+    """How many of a set's codes lie in each of equal ranges, two to four a range on average; hashed codes never fill a byte."""
+    bits = max(0, (len(grams) // 2).bit_length() - 1)
+    return np.bincount(((grams >> np.uint64(32)) >> np.uint64(32 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint8).tobytes()
+
+
+def _most_shared(left: bytes, right: bytes) -> int:
+    """The most codes that two sets with these spreads can have in common."""
+    counts = [np.frombuffer(spread, np.uint8) for spread in (left, right)]
+    ranges = min(map(len, counts))
+    return int(np.minimum(*(c.reshape(ranges, -1).sum(axis=1, dtype=np.int64) for c in counts)).sum())
+
+
 def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: set size ``n``, ``class`` (equal for equal sets), rarest-first ``prefix`` and ``spread`` over hash ranges."""
     common = docs.sparkSession.sparkContext.broadcast(rarity(docs, words))
@@ -79,8 +91,7 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes.append(size)
                 classes.append(_class_of(grams))
                 prefixes.append(grams[order].view(np.int64))
-                spreads.append(np.minimum(np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=RANGES),
-                                          (1 << 31) - 1).astype("<i4").tobytes())
+                spreads.append(_spread(grams))
             ends = np.cumsum([0, *map(len, prefixes)])
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -100,16 +111,14 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                left, right = (np.frombuffer(b"".join(batch.column(f"{side}_spread").to_pylist()), "<i4")
-                               .reshape(-1, RANGES) for side in "ab")
-                shared = np.minimum(left, right).sum(axis=1, dtype=np.int64)
-                total = left.sum(axis=1, dtype=np.int64) + right.sum(axis=1, dtype=np.int64)
-                yield batch.filter(pa.array((100 + percent) * shared >= percent * total)).select(
-                    ["a", "b", "a_doc_id", "b_doc_id"])
+            a_n, b_n, a_spread, b_spread = (batch.column(name).to_pylist() for name in ("a_n", "b_n", "a_spread", "b_spread"))
+            keep = [(100 + percent) * _most_shared(left, right) >= percent * (n + m)
+                    for n, m, left, right in zip(a_n, b_n, a_spread, b_spread)]
+            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b", "a_doc_id", "b_doc_id"])
 
     pairs = stored(pairs.mapInArrow(bounded, "a long, b long, a_doc_id long, b_doc_id long"), "pairs")
-    wanted = pairs.select(F.explode(F.array("a_doc_id", "b_doc_id")).alias("doc_id")).distinct()
+    # Written first, so that Spark knows how few ids these are before it decides whether to shuffle the texts.
+    wanted = stored(pairs.select(F.explode(F.array("a_doc_id", "b_doc_id")).alias("doc_id")).distinct(), "wanted")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,14 +164,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         F.min(first).alias("doc_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
         F.first("spread").alias("spread")), "classes")
     places = classes.select("class", "n", F.posexplode("prefix").alias("at", "gram"))
-    shared = places.groupBy("gram").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    shared = stored(places.join(shared, "gram"), "shared")
+    repeated = places.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1").select("gram")
+    shared = stored(places.join(repeated, "gram"), "shared")
 
     # An original shares more of its n-grams than its altered copies do, so it is the likeliest to link with them all.
-    wide = shared.join(shared.groupBy("class").agg(F.count("*").alias("wide")), "class")
-    centre = wide.groupBy("gram").agg(F.max(F.struct("wide", "class")).alias("most")).select("gram", F.col("most.class").alias("b"))
-    ends = shared.select("class", F.explode(F.array("low", "high")).alias("b")).unionByName(
-        shared.join(centre, "gram").select("class", "b")).where("class <> b")
+    wide = shared.select("gram", "class").join(shared.groupBy("class").agg(F.count("*").alias("wide")), "class")
+    chosen = wide.groupBy("gram").agg(F.array(F.min("class"), F.max("class"), F.max(F.struct("wide", "class"))["class"]).alias("chosen"))
+    ends = shared.select("gram", "class").join(chosen, "gram").select("class", F.explode("chosen").alias("b")).where("class <> b")
     near = stored(_similar(ends.select(F.greatest("class", "b").alias("a"), F.least("class", "b").alias("b")).distinct(),
                            classes, docs, words, percent), "near")
     grouped = components(near)
