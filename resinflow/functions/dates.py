@@ -71,6 +71,15 @@ def make_date_or_null(year: Column, month: Column, day: Column) -> Column:
                                 day.cast("string")), "yyyy-M-d")
 
 
+def nearest_date(day: Column, month: Column, day_of_month: Column) -> Column:
+    """The date with this month and day, in the year of ``day`` or one beside it, that lies nearest ``day``;
+    of two equally near ones the earlier."""
+    dates = F.array(*[make_date_or_null(F.year(day) + shift, month, day_of_month) for shift in (-1, 0, 1)])
+    gaps = F.transform(F.array_compact(dates),
+                       lambda date: F.struct(F.abs(F.datediff(date, day)).alias("gap"), date.alias("date")))
+    return F.array_min(gaps).getField("date")
+
+
 def workbook_date(text: Column) -> Column:
     """Workbook date cells: ``yyyy-MM-dd``, ``M/d/yyyy`` or a spreadsheet serial
     number, where 25569 is 1970-01-01."""

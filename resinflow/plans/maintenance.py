@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resinflow.functions.dates import make_date_or_null, parse_plan_date
+from resinflow.functions.dates import make_date_or_null, nearest_date, parse_plan_date
 from resinflow.functions.hashkey import with_hashkey
 from resinflow.functions.numbers import strip_ws, to_number
 from resinflow.operators.intervals import LOSS_RATE, expand_days, expand_months, month_loss
@@ -18,10 +18,14 @@ MONTH_DAY = r"(\d{1,2})月(\d{1,2})日"
 
 
 def pe_plan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every PE maintenance plan row (total rows excluded) with parsed dates
-    and capacity. Vague dates and non-numeric capacities are NULL."""
-    arts = A.read_reports(spark, tables_dir, "PE", A.PE_MAINTENANCE)
-    el = A.elements(arts).withColumn("prod_factory", A.cell("生产企业"))
+    """The plan rows of every PE maintenance report."""
+    return pe_plans(A.read_reports(spark, tables_dir, "PE", A.PE_MAINTENANCE))
+
+
+def pe_plans(articles: DataFrame) -> DataFrame:
+    """Plan rows of PE maintenance ``articles`` (total rows excluded) with parsed
+    dates and capacity. Vague dates and non-numeric capacities are NULL."""
+    el = A.elements(articles).withColumn("prod_factory", A.cell("生产企业"))
     el = el.where(F.col("prod_factory").isNull() | (F.col("prod_factory") != A.TOTAL_ROW))
     return el.select(
         "doc_id", "row_pos", "article_seq", F.col("report_day").alias("dt"), "prod_factory",
@@ -34,7 +38,7 @@ def pe_plan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("link").alias("url_link"), "title")
 
 
-def _usable(df: DataFrame) -> DataFrame:
+def usable(df: DataFrame) -> DataFrame:
     """Plans with both dates, a capacity, and an end not before the start."""
     return df.where(F.col("maintenance_start_dt").isNotNull() & F.col("maintenance_end_dt").isNotNull()
                     & F.col("annual_prod_capacity").isNotNull()
@@ -44,7 +48,7 @@ def _usable(df: DataFrame) -> DataFrame:
 def monthly_loss_proration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each PE maintenance interval split into calendar months with the output
     lost in each month."""
-    plans = _usable(pe_plan_rows(spark, tables_dir))
+    plans = usable(pe_plan_rows(spark, tables_dir))
     months = expand_months(plans, "maintenance_start_dt", "maintenance_end_dt")
     return months.select("doc_id", "row_pos", "loss_month", "maintenance_start_dt", "maintenance_end_dt",
                          "annual_prod_capacity", "days",
@@ -53,7 +57,7 @@ def monthly_loss_proration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def maintenance_daily_offline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each PE maintenance plan expanded to its days with the daily lost output."""
-    plans = _usable(pe_plan_rows(spark, tables_dir))
+    plans = usable(pe_plan_rows(spark, tables_dir))
     days = expand_days(plans, "maintenance_start_dt", "maintenance_end_dt")
     return days.select("doc_id", "row_pos", "dt", "prod_factory",
                        (F.col("annual_prod_capacity") * F.lit(float(LOSS_RATE))).alias("daily_loss"))
@@ -75,7 +79,7 @@ def maintenance_latest_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pe_maintenance_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly output loss of every planned PE maintenance, with plans from the
     latest report date flagged in ``dt_future_type``."""
-    plans = _usable(pe_plan_rows(spark, tables_dir))
+    plans = usable(pe_plan_rows(spark, tables_dir))
     latest = _latest_day(spark, tables_dir, "PE", A.PE_MAINTENANCE)
     months = expand_months(plans, "maintenance_start_dt", "maintenance_end_dt")
     out = months.select(
@@ -90,11 +94,14 @@ def pe_maintenance_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
                               "maintenance_start_dt"])
 
 
-def pp_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row of every sub-table of the PP maintenance reports, with the
+def pp_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.read_reports(spark, tables_dir, "PP", A.PP_MAINTENANCE)
+
+
+def pp_table_rows(articles: DataFrame) -> DataFrame:
+    """Every row of every sub-table of PP maintenance ``articles``, with the
     sub-table's 1-based ``table_pos`` and the row's 1-based ``row_pos``."""
-    arts = A.read_reports(spark, tables_dir, "PP", A.PP_MAINTENANCE)
-    tables = A.elements(arts).withColumnRenamed("row_pos", "table_pos")
+    tables = A.elements(articles).withColumnRenamed("row_pos", "table_pos")
     rows = tables.select("*", F.posexplode(F.from_json(A.cell("tb_data"), "array<map<string,string>>"))
                          .alias("row_pos", "tb_row"))
     rows = rows.withColumn("row_pos", (F.col("row_pos") + 1).cast("int")) \
@@ -110,7 +117,7 @@ def _tb(name: str, default: str | None = None):
     return F.coalesce(v, F.lit(default)) if default is not None else v
 
 
-def _capacity_split(df: DataFrame) -> DataFrame:
+def split_capacity(df: DataFrame) -> DataFrame:
     raw = _tb("停车产能", "")
     numbers = F.regexp_extract_all(raw, F.lit(r"\d+(\.\d+)?"), 0)
     return df.withColumns({
@@ -122,15 +129,16 @@ def _capacity_split(df: DataFrame) -> DataFrame:
 
 def line_capacity_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PP maintenance capacity text split into line name and capacity."""
-    rows = _capacity_split(pp_table_rows(spark, tables_dir))
+    rows = split_capacity(pp_table_rows(pp_reports(spark, tables_dir)))
     return rows.select("doc_id", "table_pos", "row_pos", "raw", "prod_line_name", "annual_prod_capacity")
 
 
-def pp_plan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pp_plans(articles: DataFrame, nearest_year: bool = False) -> DataFrame:
     """PP future plans (sub-table 表2, total rows dropped) with start and end
-    dates: the first M月d日 of each, in the report's upload year, the end moved
-    a year on when its month is before the start's."""
-    rows = pp_table_rows(spark, tables_dir)
+    dates: the first M月d日 of each, in the report's upload year (with
+    ``nearest_year``, the start in the year that puts it nearest the upload
+    day), the end moved a year on when its month is before the start's."""
+    rows = pp_table_rows(articles)
     rows = rows.where(F.instr(F.col("tb_title"), PP_PLAN_TABLE) > 0)
     rows = rows.withColumn("prod_factory", _tb("企业名称"))
     rows = rows.where(F.col("prod_factory").isNull() | (F.col("prod_factory") != A.TOTAL_ROW))
@@ -138,8 +146,10 @@ def pp_plan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     stop, start_text = _tb("停车时间"), _tb("开车时间/检修天数")
     sm, sd = F.regexp_extract(stop, MONTH_DAY, 1), F.regexp_extract(stop, MONTH_DAY, 2)
     em, ed = F.regexp_extract(start_text, MONTH_DAY, 1), F.regexp_extract(start_text, MONTH_DAY, 2)
-    start = F.when(sm != "", make_date_or_null(year, sm, sd))
-    end_year = F.when(start.isNotNull() & (em.cast("int") < F.month(start)), year + 1).otherwise(year)
+    start = F.when(sm != "", nearest_date(F.col("report_day"), sm, sd) if nearest_year
+                   else make_date_or_null(year, sm, sd))
+    year = F.coalesce(F.year(start), year)
+    end_year = F.when(em.cast("int") < F.month(start), year + 1).otherwise(year)
     end = F.when(em != "", make_date_or_null(end_year, em, ed))
     rows = rows.withColumns({"maintenance_start_dt": start, "maintenance_end_dt": end})
     return rows.withColumn("maintenance_days", F.when(
@@ -149,7 +159,7 @@ def pp_plan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def maintenance_date_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start, end and length of every PP future maintenance plan."""
-    return pp_plan_rows(spark, tables_dir).select(
+    return pp_plans(pp_reports(spark, tables_dir)).select(
         "doc_id", "table_pos", "row_pos", "prod_factory", "maintenance_start_dt", "maintenance_end_dt",
         "maintenance_days")
 
@@ -157,8 +167,7 @@ def maintenance_date_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pp_maintenance_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly output loss of every PP future maintenance plan, with plans of
     the latest report date flagged in ``dt_future_type``."""
-    plans = _capacity_split(pp_plan_rows(spark, tables_dir))
-    plans = _usable(plans)
+    plans = usable(split_capacity(pp_plans(pp_reports(spark, tables_dir))))
     latest = _latest_day(spark, tables_dir, "PP", A.PP_MAINTENANCE)
     months = expand_months(plans, "maintenance_start_dt", "maintenance_end_dt")
     out = months.select(

@@ -77,17 +77,21 @@ FILM_PROCESSING = ["pe_stretch_film_profit", "mulch_film_profit", "double_membra
 IMPORT_EXPORT = ["import_pe_profit", "export_pe_profit", "import_pp_profit", "export_pp_profit"]
 
 
+def spot_panel(spark: SparkSession, tables_dir: str, start: str | None = None) -> DataFrame:
+    """One row per day with a spot price, one column per code that the formulas use."""
+    spot = spot_margin_inputs(spark, tables_dir)
+    if start is not None:
+        spot = spot.where(F.col("dt") >= F.lit(start).cast("date"))
+    return pivot_series(spot, "dt", "icis_code", "icis_price", SPOT_CODES, "spot prices")
+
+
 def margin_panel(spark: SparkSession, tables_dir: str, start: str | None = None,
                  seed_fx: bool = False) -> DataFrame:
     """Market, spot and scraped panels aligned on the market's days."""
     market = market_panel(spark, tables_dir, start, seed_fx)
-    spot = spot_margin_inputs(spark, tables_dir)
     scraped = scraped_margin_inputs(spark, tables_dir, start)
-    if start is not None:
-        spot = spot.where(F.col("dt") >= F.lit(start).cast("date"))
-    spot_wide = pivot_series(spot, "dt", "icis_code", "icis_price", SPOT_CODES, "spot prices")
     scraped_wide = pivot_series(scraped, "dt", "po_code", "price", SCRAPED_CODES, "scraped prices")
-    return market.join(spot_wide, "dt", "left").join(scraped_wide, "dt", "left")
+    return market.join(spot_panel(spark, tables_dir, start), "dt", "left").join(scraped_wide, "dt", "left")
 
 
 def formula_column(sql: str) -> Column:

@@ -110,16 +110,22 @@ def contract_roll(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide.select("dt", near.alias("near_price"), middle.alias("middle_price"), far.alias("far_price"))
 
 
+def rolling_spreads(dt: Column) -> tuple[Column, Column]:
+    """Near less middle and middle less far contract price, from a panel with the three contracts."""
+    near, middle, far = roll_prices(dt, F.col(JAN), F.col(MAY), F.col(SEP))
+    return near - middle, middle - far
+
+
 def futures_spreads(spark: SparkSession, tables_dir: str, start: str = SPREAD_START) -> DataFrame:
     """Spreads between the January, May and September contracts and between
     the rolling near, middle and far contracts."""
     wide = pivot_series(market_series(spark, tables_dir, start), "dt", "wind_code", "securities_price",
                         SPREAD_CODES, "spread series")
     a, b, c = F.col(JAN), F.col(MAY), F.col(SEP)
-    near, middle, far = roll_prices(F.col("dt"), a, b, c)
+    near_middle, middle_far = rolling_spreads(F.col("dt"))
     return wide.select("dt", JAN, MAY, SEP,
                        (c - a).alias("monthbias91"), (a - b).alias("monthbias15"), (b - c).alias("monthbias59"),
-                       (near - middle).alias("monthbiasrecentmiddle"), (middle - far).alias("monthbiasmiddlefar"))
+                       near_middle.alias("monthbiasrecentmiddle"), middle_far.alias("monthbiasmiddlefar"))
 
 
 def replace_spread_table(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:

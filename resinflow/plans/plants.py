@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from resinflow.functions.dates import is_date_header, resolve_header_date
-from resinflow.functions.grades import add_grade
+from resinflow.functions.grades import add_grade, note_text
 from resinflow.functions.hashkey import with_hashkey
 from resinflow.functions.numbers import strip_ws, to_number
 from resinflow.operators.fill import fill_daily
@@ -77,7 +77,8 @@ def note_cells(el: DataFrame, polymer: str) -> DataFrame:
 def grade_extraction(spark: SparkSession, tables_dir: str, polymer: str) -> DataFrame:
     el = status_elements(spark, tables_dir, polymer)
     notes = note_cells(el, polymer)
-    rows = notes.select("doc_id", "row_pos", "header", F.col("value").alias("note"))
+    note = F.coalesce(note_text(F.col("value")), F.lit("")) if polymer == "PE" else F.col("value")
+    rows = notes.select("doc_id", "row_pos", "header", note.alias("note"))
     return add_grade(rows, polymer, "note", "grade")
 
 
@@ -290,11 +291,18 @@ def _observations(spark: SparkSession, tables_dir: str, polymer: str,
                            "url_link": F.col("link")})
 
 
-def _run_day(as_of: str | None) -> Column:
-    return F.lit(as_of).cast("date") if as_of else F.current_date()
+def _run_day(as_of: str | Column | None) -> Column:
+    return F.current_date() if as_of is None else F.lit(as_of).cast("date")
 
 
-def pe_plant_status(spark: SparkSession, tables_dir: str, as_of: str | None = None,
+def last_report_day(spark: SparkSession, tables_dir: str) -> Column:
+    """The latest publication day of a status report of either polymer, as a scalar subquery."""
+    days = [A.read_reports(spark, tables_dir, polymer, STATUS_TYPE[polymer]).select("report_day")
+            for polymer in ("PE", "PP")]
+    return days[0].unionByName(days[1]).agg(F.max("report_day")).scalar()
+
+
+def pe_plant_status(spark: SparkSession, tables_dir: str, as_of: str | Column | None = None,
                     blocked_links: Sequence[str] = ()) -> DataFrame:
     """Daily grade in production of every registered PE plant line, filled to ``as_of`` (default: today)."""
     obs = _observations(spark, tables_dir, "PE", blocked_links)
@@ -314,7 +322,7 @@ def pe_plant_status(spark: SparkSession, tables_dir: str, as_of: str | None = No
     return with_hashkey(out, ["dt", "prod_line_id", "prod_factory", "po_type", "prod_remark"])
 
 
-def pp_plant_status(spark: SparkSession, tables_dir: str, as_of: str | None = None,
+def pp_plant_status(spark: SparkSession, tables_dir: str, as_of: str | Column | None = None,
                     blocked_links: Sequence[str] = ()) -> DataFrame:
     """Daily grade in production of every reported PP plant line, filled to ``as_of`` (default: today).
     Lines missing from the registry are kept with NULL capacity."""

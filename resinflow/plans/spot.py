@@ -28,26 +28,26 @@ SPOT_GUARD = 8.1e10  # larger magnitudes are placeholders, not prices
 
 def workbook_cells(books: DataFrame, last_n: int | None = None) -> DataFrame:
     """One row per numeric data cell: ``book_id, saved_at, row_pos, letter,
-    label, dt, value``. The footer is found per book from its last row."""
-    books = books.dropDuplicates(["book_id", "row_pos"])
-    last = books.groupBy("book_id").agg(F.max("row_pos").alias("_last"))
-    rows = books.join(last, "book_id")
+    label, dt, value``. Each book's last row, which places the footer, and its
+    header labels are joined to its rows before these are split into cells."""
+    header = F.collect_list(F.when(F.col("row_pos") == HEADER_ROW, F.col("cells")))
+    layout = books.groupBy("book_id").agg(F.max("row_pos").alias("_last"),
+                                          F.try_element_at(header, F.lit(1)).alias("_labels"))
+    rows = books.join(layout, "book_id")
     data_end = F.col("_last") - FOOTER_ROWS
     is_data = (F.col("row_pos") > HEADER_ROW) & (F.col("row_pos") <= data_end)
     if last_n is not None:
         is_data = is_data & (F.col("row_pos") > data_end - last_n)
-    skip = [IGNORED_COLUMN, DATE_COLUMN]
+    priced = F.map_filter("cells", lambda k, v: ~k.isin(IGNORED_COLUMN, DATE_COLUMN))
+    cells = F.transform(F.map_entries(priced), lambda e: F.struct(
+        e.getField("key").alias("letter"), F.try_element_at(F.col("_labels"), e.getField("key")).alias("label"),
+        e.getField("value").alias("text")))
     data = rows.where(is_data).select(
         "book_id", "saved_at", "row_pos",
         workbook_date(F.try_element_at("cells", F.lit(DATE_COLUMN))).alias("dt"),
-        F.explode(F.map_filter("cells", lambda k, v: ~k.isin(skip))).alias("letter", "text"))
-    data = data.withColumn("value", to_number(F.col("text"))) \
-        .where(F.col("dt").isNotNull() & F.col("value").isNotNull())
-    header = books.where(F.col("row_pos") == HEADER_ROW).select(
-        "book_id", F.explode(F.map_filter("cells", lambda k, v: ~k.isin(skip))).alias("letter", "label")) \
-        .where(F.col("label").isNotNull())
-    return data.join(header, ["book_id", "letter"]).select(
-        "book_id", "saved_at", "row_pos", "letter", "label", "dt", "value")
+        F.inline(cells))
+    return data.withColumn("value", to_number(F.col("text"))).drop("text") \
+        .where(F.col("dt").isNotNull() & F.col("label").isNotNull() & F.col("value").isNotNull())
 
 
 def spot_quotes(books: DataFrame, last_n: int | None = None) -> DataFrame:
