@@ -3,7 +3,10 @@ WITH a AS (SELECT doc_id, data_list FROM pe_reports WHERE report_type = '国内P
 el AS (SELECT doc_id, unnest(data_list) AS m, generate_subscripts(data_list, 1) AS row_pos FROM a),
 c AS (SELECT doc_id, row_pos, unnest(map_entries(m)) AS e FROM el),
 n AS (
-  SELECT doc_id, CAST(row_pos AS INTEGER) AS row_pos, e.key AS header, e.value AS note FROM c
+  SELECT doc_id, CAST(row_pos AS INTEGER) AS row_pos, e.key AS header,
+    coalesce(CASE WHEN starts_with(ltrim(e.value), '[') AND json_valid(e.value)
+                  THEN array_to_string(from_json(e.value, '["VARCHAR"]'), ', ') ELSE e.value END, '') AS note
+  FROM c
   WHERE (contains(e.key, '月') AND contains(e.key, '日')) OR e.key = '装置动态'),
 s1 AS (
   SELECT *, CASE WHEN strpos(t0, '转') > 0 THEN substr(t0, strpos(t0, '转')) ELSE t0 END AS t1
