@@ -206,3 +206,13 @@ def test_language_scores_match_smoothed_counts(docs, texts):
         base = sum(np.log10((seen.count(w) + 0.1) / (len(seen) + 0.1 * (len(set(seen)) + 1))) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in seen for w in own), len(seen))
         assert abs(r.base_score - base) < 1e-6 * abs(base) and r.score < 0
+
+
+def test_language_scores_do_not_depend_on_where_words_are_looked_up(docs, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    model = language_model.fit(docs, path)
+    monkeypatch.setattr(language_model, "fit", lambda *_: model)
+    in_tasks = language_model.language_scores(docs, docs, path).orderBy("doc_id", "score").collect()
+    monkeypatch.setattr(language_model, "FREQUENT", 1)  # no word is so frequent: all go through the join
+    joined = language_model.language_scores(docs, docs, path).orderBy("doc_id", "score").collect()
+    assert np.allclose([r.score for r in joined], [r.score for r in in_tasks], rtol=1e-6)
