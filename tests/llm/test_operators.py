@@ -216,3 +216,14 @@ def test_language_scores_do_not_depend_on_where_words_are_looked_up(docs, monkey
     monkeypatch.setattr(language_model, "FREQUENT", 1)  # no word is so frequent: all go through the join
     joined = language_model.language_scores(docs, docs, path).orderBy("doc_id", "score").collect()
     assert np.allclose([r.score for r in joined], [r.score for r in in_tasks], rtol=1e-6)
+
+
+def test_the_language_model_learns_from_every_word(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = [(k, prose(k, 300)) for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    symbols = language_model.choose_symbols(docs, path)
+    monkeypatch.setattr(language_model, "PART_WORDS", 70)
+    monkeypatch.setattr(language_model, "PART_BYTES", 500)
+    parts = list(language_model.spelt_parts(docs.toArrow()["text"], symbols.known))
+    assert len(parts) > 4 and b"".join(map(b"".join, parts)) == b"".join(symbols.known.spell(t.encode().split()) for _, t in rows)
