@@ -24,18 +24,19 @@ NO_ID = -(1 << 63)
 def anchors(text: str) -> Column:
     """The fingerprint of a text column as a sorted array of anchor codes.
 
-    A text of fewer than ``RUN`` words has its whole word sequence as its only
-    anchor; one without words, or null, has none.
+    A text of fewer than ``RUN`` words, or whose runs are no anchors, has its
+    whole word sequence as its only anchor; one without words, or null, has none.
     """
     # transform(array(x), x -> ...)[0] names an intermediate value, so that it is computed once per row.
     return F.expr(f"""
         transform(array(transform(filter(split(coalesce({text}, ''), '[ \\\\t-\\\\r]+'), w -> w <> ''), w -> hash(w))), words ->
-            slice(array_sort(array_distinct(
+            transform(array(
                 CASE WHEN size(words) >= {RUN} THEN
                     transform(filter(transform(sequence(1, size(words) - {RUN - 1}), i -> slice(words, i, {RUN})),
                                      run -> array_min(run) IN (run[0], run[{RUN - 1}])), run -> hash(run))
-                WHEN size(words) > 0 THEN array(hash(words))
-                ELSE cast(array() AS array<int>) END)), 1, {KEPT}))[0]""")
+                ELSE cast(array() AS array<int>) END), found ->
+                slice(array_sort(array_distinct(
+                    IF(size(found) > 0 OR size(words) = 0, found, array(hash(words))))), 1, {KEPT}))[0])[0]""")
 
 
 def spelled(codes: str) -> Column:

@@ -227,3 +227,9 @@ def test_the_language_model_learns_from_every_word(spark, monkeypatch):
     monkeypatch.setattr(language_model, "PART_BYTES", 500)
     parts = list(language_model.spelt_parts(docs.toArrow()["text"], symbols.known))
     assert len(parts) > 4 and b"".join(map(b"".join, parts)) == b"".join(symbols.known.spell(t.encode().split()) for _, t in rows)
+
+
+def test_short_texts_with_other_words_are_not_alike(spark):
+    docs = spark.createDataFrame([(k, prose(k, 5 + k % 3)) for k in range(60)], "doc_id long, text string")
+    assert docs.select(F.size(fingerprints.anchors("text")).alias("n")).where("n = 0").count() == 0
+    assert fingerprints.edited_fingerprints(docs).where("fingerprint = '' or near_next > 0.5").count() == 0
