@@ -2,9 +2,9 @@
 
 Of all runs of ``RUN`` words, those are anchors whose smallest word code is that
 of their first or last word. Whether a run is an anchor depends on its own words
-only, so an edit changes no anchor that it does not touch. The fingerprint keeps
-the ``KEPT`` smallest anchor codes, from which the likeness of two texts (the
-share of their anchors that is common) can be estimated.
+only, so an edit changes no anchor that it does not touch. All anchors are kept
+in text order. The likeness of two texts is the share of their anchors that can
+be matched in the same order; the short fingerprint is a digest of all anchors.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from resinflow.llm.components import stored
 from resinflow.sources.tables import read_table
 
 RUN = 5
-KEPT = 64
+LOW = "4294967295L"  # the lower 32 bits
 NO_ID = -(1 << 63)
 
 
 def anchors(text: str) -> Column:
-    """The fingerprint of a text column as a sorted array of anchor codes.
+    """All anchor codes of a text column in text order, each once: an anchor that comes again gets a code of its own.
 
     A text of fewer than ``RUN`` words, or whose runs are no anchors, has its
     whole word sequence as its only anchor; one without words, or null, has none.
@@ -35,21 +35,49 @@ def anchors(text: str) -> Column:
                     transform(filter(transform(sequence(1, size(words) - {RUN - 1}), i -> slice(words, i, {RUN})),
                                      run -> array_min(run) IN (run[0], run[{RUN - 1}])), run -> hash(run))
                 ELSE cast(array() AS array<int>) END), found ->
-                slice(array_sort(array_distinct(
-                    IF(size(found) > 0 OR size(words) = 0, found, array(hash(words))))), 1, {KEPT}))[0])[0]""")
+                {_numbered("IF(size(found) > 0 OR size(words) = 0, found, array(hash(words)))")})[0])[0]""")
 
 
-def spelled(codes: str) -> Column:
-    """Anchor codes as text, eight hexadecimal digits each."""
-    return F.expr(f"array_join(transform({codes}, c -> lpad(lower(hex(c & 4294967295L)), 8, '0')), '')")
+def _numbered(codes: str) -> str:
+    """SQL that gives each repetition of a code in an array another code, made from how often it came before."""
+    return f"""transform(array({codes}), codes -> IF(size(array_distinct(codes)) = size(codes), codes,
+        transform(array(sort_array(transform(codes, (c, i) -> shiftleft(cast(c AS bigint), 32) | i))), placed ->
+            transform(array(transform(placed, x -> cast(shiftright(x, 32) AS int))), equal ->
+                transform(sort_array(transform(equal, (c, i) -> shiftleft(placed[i] & {LOW}, 32) | ({LOW} & cast(
+                    IF(i > 0 AND equal[greatest(i - 1, 0)] = c, hash(c, i + 1 - array_position(equal, c)), c) AS bigint)))),
+                    x -> cast(shiftright(shiftleft(x, 32), 32) AS int)))[0])[0]))[0]"""
+
+
+def short_fingerprint(codes: str) -> Column:
+    """A digest of all anchors in order; empty for a text without any."""
+    return F.expr(f"IF(size({codes}) = 0, '', sha2(array_join(transform({codes}, c -> cast(c AS string)), ' '), 256))")
 
 
 def likeness(left: str, right: str) -> Column:
-    """Estimated share of common anchors, 0 to 1; two texts without anchors are alike, one without is like no other."""
+    """Share of anchors matched in order, 0 to 1; two texts without anchors are alike, one without is like no other.
+
+    The common anchors are cut into runs that follow each other in both texts.
+    The heaviest chain of runs that keeps their order is the longest common subsequence.
+    """
+    placed = "sort_array(transform({0}, (c, i) -> shiftleft(cast(c AS bigint), 32) | i))"
     return F.expr(f"""
-        transform(array(slice(array_sort(array_union({left}, {right})), 1, {KEPT})), least ->
-            CASE WHEN size(least) = 0 THEN 1D
-            ELSE size(array_intersect(array_intersect(least, {left}), {right})) / cast(size(least) AS double) END)[0]""")
+        transform(array(struct(array_intersect({left}, {right}) AS l, array_intersect({right}, {left}) AS r)), common ->
+            transform(array(IF(common.l = common.r, size(common.l),
+                transform(array(struct({placed.format("common.l")} AS l, {placed.format("common.r")} AS r)), by_code ->
+                    transform(array(transform(
+                        sort_array(transform(by_code.l, (x, k) -> shiftleft(x & {LOW}, 32) | (by_code.r[k] & {LOW}))),
+                        x -> cast(x & {LOW} AS int))), places ->
+                        transform(array(filter(sequence(0, size(places) - 1),
+                                               k -> k = 0 OR places[greatest(k - 1, 0)] + 1 <> places[k])), starts ->
+                            aggregate(
+                                transform(starts, (k, i) -> struct(places[k] AS at, coalesce(get(starts, i + 1), size(places)) - k AS n)),
+                                cast(array() AS array<struct<at: int, n: int>>),
+                                (best, run) -> transform(
+                                    array(run.n + coalesce(array_max(transform(filter(best, b -> b.at < run.at), b -> b.n)), 0)),
+                                    n -> concat(filter(best, b -> b.at < run.at OR b.n > n), array(struct(run.at AS at, n AS n))))[0],
+                                best -> array_max(transform(best, b -> b.n))))[0])[0])[0])), matched ->
+                IF(size({left}) + size({right}) = 0, 1D,
+                   matched / cast(size({left}) + size({right}) - matched AS double)))[0])[0]""")
 
 
 def successors(keys: DataFrame) -> DataFrame:
@@ -74,19 +102,18 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text")).withColumn("code", F.xxhash64("text"))
     order = successors(texts.select("doc_id", "code", F.length("text").alias("n")).distinct())
-    marked = texts.withColumn("anchors", anchors("text"))
     copy = F.row_number().over(Window.partitionBy("doc_id", "code").orderBy("doc_id"))  # sorts as the joins do
-    pieces = (marked.withColumn("copy", copy).where("copy = 1").join(
+    pieces = (texts.withColumn("copy", copy).where("copy = 1").withColumn("anchors", anchors("text")).join(
         order.select(F.col("next.doc_id").alias("doc_id"), F.col("next.code").alias("code"), F.col("doc_id").alias("for_id"),
                      F.col("code").alias("for_code"), "n"), ["doc_id", "code"])
         .select(F.col("for_id").alias("doc_id"), F.col("for_code").alias("code"),
                 F.expr("left(text, n div 2)").alias("piece"), F.col("anchors").alias("next_anchors")))
-    edited = (marked.join(pieces, ["doc_id", "code"]).withColumn("n_chars", F.length("text").cast("long"))
+    edited = (texts.join(pieces, ["doc_id", "code"]).withColumn("anchors", anchors("text")).withColumn("n_chars", F.length("text").cast("long"))
               .withColumn("edited", F.expr("concat(left(text, n_chars - n_chars div 2), piece)"))
               .withColumn("edited_anchors", anchors("edited")))
     return edited.select(
         F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        spelled("anchors").alias("fingerprint"), spelled("edited_anchors").alias("edited_fingerprint"),
+        short_fingerprint("anchors").alias("fingerprint"), short_fingerprint("edited_anchors").alias("edited_fingerprint"),
         likeness("anchors", "edited_anchors").alias("near_edited"), likeness("anchors", "next_anchors").alias("near_next"))
 
 

@@ -1,5 +1,6 @@
 """Each operator on small made-up rows, odd ones among them, against plain recomputations."""
 
+import bisect
 import hashlib
 import os
 import random
@@ -233,3 +234,25 @@ def test_short_texts_with_other_words_are_not_alike(spark):
     docs = spark.createDataFrame([(k, prose(k, 5 + k % 3)) for k in range(60)], "doc_id long, text string")
     assert docs.select(F.size(fingerprints.anchors("text")).alias("n")).where("n = 0").count() == 0
     assert fingerprints.edited_fingerprints(docs).where("fingerprint = '' or near_next > 0.5").count() == 0
+
+
+def test_likeness_matches_all_anchors_in_order(spark):
+    long = prose(1, 6000).split()
+    moved = long[4000:] + long[2000:4000] + long[:2000]
+    changed = [*long[:3000], "other", *long[3001:]]
+    shuffled = [w for k in random.Random(4).sample(range(60), 60) for w in long[100 * k:100 * k + 100]]
+    pairs = [(" ".join(long), " ".join(other)) for other in (long, moved, changed, shuffled)] + [("a b c d e f " * 50, "a b c d e f " * 25)]
+    rows = (spark.createDataFrame(pairs, "a string, b string").withColumn("x", fingerprints.anchors("a")).withColumn("y", fingerprints.anchors("b"))
+            .select("x", "y", fingerprints.likeness("x", "y").alias("near"), fingerprints.short_fingerprint("x").alias("left"),
+                    fingerprints.short_fingerprint("y").alias("right")).collect())
+    for r in rows:
+        assert len(set(r.x)) == len(r.x) > 60
+        place = {code: k for k, code in enumerate(r.y)}
+        ends = []  # the least last place of an increasing sequence of each length
+        for k in (place[code] for code in r.x if code in place):
+            at = bisect.bisect_left(ends, k)
+            ends[at:at + 1] = [k]
+        assert abs(r.near - len(ends) / (len(r.x) + len(r.y) - len(ends))) < 1e-12
+    same, moved, changed, _, half = rows
+    assert same.near == 1 and moved.near < 0.3 and 0.99 < changed.near < 1 and 0.4 < half.near < 0.6
+    assert same.left == same.right and changed.left != changed.right
