@@ -4,9 +4,10 @@ Of all word suffixes only those at content-selected places are kept: where the
 code of the next ``HEAD`` words is the smallest among ``STRIDE`` neighbouring
 places. Equal passages select equal places, so two documents that share
 ``HEAD + STRIDE - 1`` (50) words in a row keep a common suffix. The suffixes of
-all documents are sorted, those with an equal head stand together, and each is
-compared with one of another document, extending the match to both sides. A
-match of fewer than ``HEAD`` words is never reported.
+all documents are sorted twice, by head and the words after it and by head and
+the words before it, so those that share most stand together, and each match is
+extended to each side as far as any other document goes along. A match of fewer
+than ``HEAD`` words is never reported.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,9 @@ HEAD = 32
 STRIDE = 19
 SIDE = STRIDE - 1
 NOWHERE = np.uint64((1 << 64) - 1)
-SUFFIX = "head long, doc_id long, at int, around binary"
+SUFFIX = "head long, leftwards boolean, beside binary, doc_id long, at int"
+MATCH = ("doc_id long, at int, leftwards boolean, reach int, copied int, part int, border int, shared int, "
+         "groups array<struct<code:long,low:long,high:long>>")
 
 
 def head_codes(words: np.ndarray) -> np.ndarray:
@@ -64,7 +68,10 @@ def select_places(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def suffixes(docs: DataFrame) -> DataFrame:
-    """The kept suffixes: ``head`` code, document, word place and short codes of the words around the head."""
+    """The kept suffixes: ``head`` code, document, word place and short codes of the words beside the head.
+
+    Each has two rows, one with the words before the head, nearest first, and one with those after it.
+    """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id")
@@ -73,63 +80,96 @@ def suffixes(docs: DataFrame) -> DataFrame:
                 words = span_codes(data, starts, ends)
                 places, heads = select_places(words, first)
                 row = np.searchsorted(first, places, side="right") - 1
-                short = np.concatenate([np.zeros(SIDE, np.uint16), (words >> np.uint64(48)).astype(np.uint16) | np.uint16(1),
-                                        np.zeros(SIDE, np.uint16)])
-                steps = np.concatenate([-1 - np.arange(SIDE), HEAD + np.arange(SIDE)])  # leftwards, then rightwards
-                where = places[:, None] + steps
-                inside = (where >= first[row][:, None]) & (where < first[row + 1][:, None])
-                around = np.where(inside, short[np.where(inside, where, 0) + SIDE], 0).astype("<u2")
-                kind = pa.binary(4 * SIDE)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(heads.view(np.int64)), ids.take(pa.array(row + low)), pa.array((places - first[row]).astype(np.int32)),
-                     pa.FixedSizeBinaryArray.from_buffers(kind, len(places), [None, pa.py_buffer(around.tobytes())]).cast(pa.binary())],
-                    names=["head", "doc_id", "at", "around"])
+                short = (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+                for leftwards, steps in ((True, -1 - np.arange(SIDE)), (False, HEAD + np.arange(SIDE))):
+                    where = places[:, None] + steps
+                    inside = (where >= first[row][:, None]) & (where < first[row + 1][:, None])
+                    beside = np.where(inside, short[np.where(inside, where, 0)], 0).astype("<u4") if len(places) else np.zeros(0, "<u4")
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(heads.view(np.int64)), pa.array(np.full(len(places), leftwards)),
+                         pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * SIDE), len(places), [None, pa.py_buffer(beside.tobytes())]
+                                                              ).cast(pa.binary()),
+                         ids.take(pa.array(row + low)), pa.array((places - first[row]).astype(np.int32))],
+                        names=["head", "leftwards", "beside", "doc_id", "at"])
 
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc_id"), "text").mapInArrow(build, SUFFIX)
 
 
-def _matches(head: np.ndarray, doc: np.ndarray, at: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Compare each sorted suffix with one of another document under the same head.
+def _reaches(level: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """How many words beside its head each sorted suffix shares with any other document, and with an earlier one by id.
 
-    Returns whether there is one, whether this is the head's first document, and the match's first and last word.
+    ``level`` is how many it shares with the suffix before it; -1 stands for another head, in the results for no such
+    document. Also returns the first and last document of all suffixes that share 0, 1, 2... words with each.
     """
-    opens = np.flatnonzero(np.concatenate(([True], head[1:] != head[:-1])))
-    group = np.repeat(np.arange(len(opens)), np.diff(np.append(opens, len(head))))
-    low, high = opens[group], np.append(opens[1:], len(head))[group] - 1
-    found = doc[low] != doc[high]
-    before = np.maximum(np.arange(len(head)) - 1, low)
-    other = np.where(doc[before] != doc, before, np.where(doc[low] != doc, low, high))
-    codes = np.frombuffer(b"".join(around), "<u2").reshape(-1, 2, SIDE)
-    rows = np.flatnonzero(found)
-    same = (codes[rows] == codes[other[rows]]) & (codes[rows] != 0)
-    reach = np.zeros((len(head), 2), dtype=np.int32)
-    reach[rows] = np.cumprod(same, axis=2, dtype=np.int32).sum(axis=2)
-    return found, doc == doc[low], at - reach[:, 0], at + HEAD + reach[:, 1]
+    lows, highs = np.empty((SIDE + 1, len(doc)), np.int64), np.empty((SIDE + 1, len(doc)), np.int64)
+    for k in range(SIDE + 1):
+        opens = np.flatnonzero(level < k)
+        sizes = np.diff(np.append(opens, len(doc)))
+        lows[k], highs[k] = (np.repeat(choose.reduceat(doc, opens), sizes) for choose in (np.minimum, np.maximum))
+    return (lows < highs).sum(axis=0) - 1, (lows < doc).sum(axis=0) - 1, lows, highs
+
+
+def _compare(table: pa.Table, part: int, opens: bool, closes: bool) -> pa.Table:
+    """Matches among sorted suffixes of whole heads.
+
+    When the table ``opens`` or ``closes`` its task, the first or last head may go on in other tasks: suffixes that may
+    reach farther there are given again, with the number of words they share with the task's border, and the border
+    with its groups.
+    """
+    head, left, doc = (table[name].to_numpy() for name in ("head", "leftwards", "doc_id"))
+    new = np.concatenate(([True], (head[1:] != head[:-1]) | (left[1:] != left[:-1])))
+    borders = [(1, 0)] * opens + [(2, len(head) - 1)] * closes
+    at_border = [(head == head[row]) & (left == left[row]) for _, row in borders]
+    kept = np.flatnonzero(np.logical_or.reduce([~new, np.append(~new[1:], False), *at_border]))  # others stand alone
+    if not len(kept):
+        return pa.table({name: [] for name in MATCH_SCHEMA.names}, schema=MATCH_SCHEMA)
+    codes = np.frombuffer(b"".join(table["beside"].take(pa.array(kept)).to_pylist()), "<u4").reshape(-1, SIDE)
+    level = np.zeros(len(kept), np.int64)
+    level[1:] = np.cumprod(codes[1:] == codes[:-1], axis=1).sum(axis=1)
+    level[new[kept]] = -1
+    reach, copied, lows, highs = _reaches(level, doc[kept])
+    length = (codes != 0).sum(axis=1)
+    reach, copied = np.minimum(reach, length), np.minimum(copied, length)
+    inner = np.flatnonzero(reach >= 0)
+    pieces = [(inner, 0, np.full(len(inner), -1), None)]
+    for (border, row), mask in zip(borders, at_border):
+        rows, own = np.flatnonzero(mask[kept]), int(np.searchsorted(kept, row))
+        shared = np.minimum(np.cumprod(codes[rows] == codes[own], axis=1).sum(axis=1), length[rows])
+        open_ended = (np.minimum(reach, copied)[rows] < shared) | (rows == own)  # beyond the border nothing is longer for others
+        rows, shared = rows[open_ended], shared[open_ended]
+        code, groups = mix(head[row:row + 1].view(np.uint64) + np.uint64(left[row])), []
+        for k in range(SIDE + 1):
+            groups.append({"code": int(code.view(np.int64)[0]), "low": int(lows[k, own]), "high": int(highs[k, own])})
+            code = mix(code * np.uint64(0x9E3779B97F4A7C15) + codes[own, min(k, SIDE - 1)])
+        pieces.append((rows, border, shared, (int(np.searchsorted(rows, own)), groups)))
+    tables = []
+    for rows, border, shared, summary in pieces:
+        groups = [None] * len(rows)
+        if summary:
+            groups[summary[0]] = summary[1]
+        tables.append(pa.table([doc[kept[rows]], table["at"].to_numpy()[kept[rows]], left[kept[rows]], reach[rows], copied[rows],
+                                np.full(len(rows), part), np.full(len(rows), border), shared, pa.array(groups, MATCH_SCHEMA.field("groups").type)],
+                               names=MATCH_SCHEMA.names).cast(MATCH_SCHEMA))
+    return pa.concat_tables(tables)
+
+
+MATCH_SCHEMA = pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("leftwards", pa.bool_()), ("reach", pa.int32()),
+                          ("copied", pa.int32()), ("part", pa.int32()), ("border", pa.int32()), ("shared", pa.int32()),
+                          ("groups", pa.list_(pa.struct([("code", pa.int64()), ("low", pa.int64()), ("high", pa.int64())])))])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """One row for every document that shares a passage with another: ``doc_id``, ``spans`` and ``copies``.
 
     Spans are word places (``start`` inclusive, ``end`` exclusive) in order,
-    joined where they overlap. ``copies`` leaves out passages whose first
-    document, by id, is this one: cutting them leaves each passage once.
+    joined where they overlap. ``copies`` has only what an earlier document, by
+    id, holds as well: cutting them leaves each passage once.
     Rows that repeat a document's id and text do not count as another document.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sorted suffixes in; matches out, and the suffixes of the first and last head, which may go on in other tasks."""
+        """Sorted suffixes in; matches out, and suffixes that may reach farther in other tasks."""
         held: list[pa.RecordBatch] = []
-        first_head = None
-
-        def settle(table: pa.Table, final: bool) -> Iterator[pa.RecordBatch]:
-            nonlocal first_head
-            head = table["head"].to_numpy()
-            first_head = head[0] if first_head is None else first_head
-            open_ends = (head == first_head) | (final & (head == head[-1]))
-            # A head at the task's edge may go on in others: its first document here stands for it there.
-            found, first, start, end = _matches(head, table["doc_id"].to_numpy(), table["at"].to_numpy(), table["around"].to_pylist())
-            yield from pa.table({"head": table["head"], "doc_id": table["doc_id"], "edge": open_ends & (first | ~found), "found": found,
-                                 "copy": ~first, "start": start, "end": end}).filter(pa.array(found | open_ends)).combine_chunks().to_batches()
-
+        part, opens = TaskContext.get().partitionId(), True
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -137,21 +177,31 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             head = table["head"].to_numpy()
             last = int(np.searchsorted(head, head[-1]))  # the last head may go on in the next batch
             if last:
-                yield from settle(table.slice(0, last), False)
+                yield from _compare(table.slice(0, last), part, opens, False).combine_chunks().to_batches()
+                opens = False
             held = table.slice(last).combine_chunks().to_batches()
         if held:
-            yield from settle(pa.Table.from_batches(held), True)
-
-    kept = suffixes(docs).repartitionByRange("head", "doc_id", "at").sortWithinPartitions("head", "doc_id", "at")
-    found = stored(kept.mapInArrow(compare, "head long, doc_id long, edge boolean, found boolean, copy boolean, start int, end int"), "matches")
-
-    # Only a suffix that had no other document's beside it in its task is reported unextended.
-    edges = found.where("edge").groupBy("head").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    late = found.where("edge").join(edges, "head").where("found or low <> high").select(
-        "doc_id", (F.col("doc_id") != F.col("low")).alias("copy"), "start", "end")
-    spans = found.where("found and not edge").select("doc_id", "copy", "start", "end").unionByName(late)
-    joined = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"),
-                                         F.collect_set(F.when(F.col("copy"), F.struct("start", "end"))).alias("copies"))
+            yield from _compare(pa.Table.from_batches(held), part, opens, True).combine_chunks().to_batches()
+
+    order = ["head", "leftwards", "beside", "doc_id", "at"]
+    kept = suffixes(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    found = stored(kept.mapInArrow(compare, MATCH), "matches")
+
+    # Suffixes that share words with a task's border also count the documents on the other side of it.
+    groups = found.where("groups is not null").select("part", "border", F.posexplode("groups").alias("level", "own")).select(
+        "part", "border", "level", "own.*")
+    whole = groups.groupBy("code").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    beyond = groups.select("part", "border", "level", "code").join(whole, "code").groupBy("part", "border").agg(
+        F.sort_array(F.collect_list(F.struct("level", "low", "high"))).alias("beyond"))
+    late = found.where("border > 0").drop("groups").join(F.broadcast(beyond), ["part", "border"]).select(
+        "doc_id", "at", "leftwards",
+        F.expr("greatest(reach, size(filter(beyond, g -> g.level <= shared AND g.low < g.high)) - 1)").alias("reach"),
+        F.expr("greatest(copied, size(filter(beyond, g -> g.level <= shared AND g.low < doc_id)) - 1)").alias("copied"))
+    span = "named_struct('start', at - if(leftwards, {0}, 0), 'end', at + {1} + if(leftwards, 0, {0}))"
+    spans = found.where("border = 0").select(late.columns).unionByName(late).where("reach >= 0").select(
+        "doc_id", F.expr(span.format("reach", HEAD)).alias("span"),
+        F.expr(f"if(copied >= 0, {span.format('copied', HEAD)}, null)").alias("copy"))
+    joined = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"), F.collect_set("copy").alias("copies"))
     return joined.select(F.when(F.col("doc_id") != -1 << 63, F.col("doc_id")).alias("doc_id"),
                          *(F.expr(JOIN_SPANS.format(name)).alias(name) for name in ("spans", "copies")))
 

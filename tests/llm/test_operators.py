@@ -256,3 +256,25 @@ def test_likeness_matches_all_anchors_in_order(spark):
     same, moved, changed, _, half = rows
     assert same.near == 1 and moved.near < 0.3 and 0.99 < changed.near < 1 and 0.4 < half.near < 0.6
     assert same.left == same.right and changed.left != changed.right
+
+
+def test_passages_reach_as_far_as_any_other_document_goes_along(spark):
+    passage = prose(50, 120).split()
+    whole = " ".join(passage)
+    texts = [f"{prose(60 + k, 30)} {whole} {prose(70 + k, 30)}" if k % 2 else
+             f"{prose(60 + k, 30)} {' '.join(passage[10 + k:75 + k])} {prose(70 + k, 30)}" for k in range(9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = {k: (30, 150) if k % 2 else (30, 95) for k in range(9)}
+    before = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    for partitions in (1, 40):  # with 40, most passages are spread over several tasks
+        try:
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+            found = {r.doc_id: r for r in repeats.repeated_passages(docs).collect()}
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before[0])
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before[1])
+        for k, (start, end) in want.items():
+            (low, high), = found[k].spans  # neighbouring words may agree by chance
+            assert start - 2 <= low <= start and end <= high <= end + 2
+        assert found[0].copies == [] and all(found[k].copies == found[k].spans for k in range(3, 9))
