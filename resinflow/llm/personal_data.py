@@ -2,7 +2,8 @@
 
 E-mail addresses, IP addresses, card and phone numbers have fixed patterns.
 Anything else that may identify or expose somebody (passwords, access tokens,
-local phone and identity numbers) is decided per candidate token: a pattern, a
+local phone and identity numbers) is decided per candidate, which is a token
+with a digit, a known form with spaces in it or the value after a key word: a pattern, a
 gazetteer, a context and a shape labeler vote for, against or abstain;
 expectation-maximisation estimates how far each labeler can be trusted, and
 the resulting probabilities train a span classifier on the token's form.
@@ -35,6 +36,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 TOKEN_TAIL = re.compile(r"[0-9][^\s\"'=<>]*")
 BREAKS = frozenset(" \t\n\r\v\f\"'=<>")
+SPACED_FORM = re.compile(r"(?<![\w(])(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?!\w)"
+                         r"|(?<!\w)[A-Z]{2}[0-9]{2} [A-Z0-9]{4}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}"
+                         r"(?: (?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?(?!\w)")
+ASSIGNED = re.compile(r"[=:][ \t]*(?:\"([^\"\n]{1,128})\"|'([^'\n]{1,128})'|([^\s\"'=<>]+))")
+KEY_WORD = re.compile(r"(?:passwor[dt]|passwd|pwd|contraseña|mot de passe|token|secret|api.?key|credential)[\w-]{0,8}[\"']?[ \t]*$", re.I)
 KNOWN_FORM = re.compile(r"[A-Z]{4}[0-9A-Z]{16}|[0-9a-f]{16,}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}"
                         r"|\(?[0-9]{3}\)?[-. ][0-9]{3}[-. ][0-9]{4}|(?:sk|pk|gh[a-z]|xox[a-z])[-_][A-Za-z0-9_-]{12,}")
 PLAIN_NUMBER = re.compile(r"[0-9]{1,5}(?:[.,:/-][0-9]{1,4}){0,2}")
@@ -80,9 +86,34 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def _spaced_forms(text: str) -> Iterator[tuple[int, int]]:
+    return (match.span() for match in SPACED_FORM.finditer(text))
+
+
+def _assigned_values(text: str) -> Iterator[tuple[int, int]]:
+    for match in ASSIGNED.finditer(text):
+        if KEY_WORD.search(text[max(0, match.start() - 32):match.start()]):
+            start, end = match.span(match.lastindex)
+            end = start + len(text[start:end].rstrip(".,;:!?)]}")) if match.lastindex == 3 else end
+            if start < end:
+                yield start, end
+
+
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """Start, end and traits of every token with a digit that no fixed pattern has taken."""
+    """Start, end and traits of all that may be personal and that no fixed pattern has taken.
+
+    These are known forms that may hold spaces, values after a credential's key word, and other tokens with a digit.
+    """
     taken = sorted((start, end) for _, start, end in taken)
+    for found in (_spaced_forms(text), _assigned_values(text)):
+        at, free = 0, []
+        for start, end in found:
+            while at < len(taken) and taken[at][1] <= start:
+                at += 1
+            if at == len(taken) or taken[at][0] >= end:
+                free.append((start, end))
+                yield start, end, traits(text, start, end)
+        taken = sorted(taken + free) if free else taken
     at = floor = 0
     for match in TOKEN_TAIL.finditer(text):
         start = match.start()
@@ -107,7 +138,7 @@ def traits(text: str, start: int, end: int) -> int:
     digits = sum(c.isdigit() for c in token)
     letters = sum(c.isalpha() for c in token)
     assigned = before.rstrip(" \"'")[-1:] in ("=", ":") and before != ""
-    by_pattern = 2 if KNOWN_FORM.fullmatch(token) else 0 if plain else 1
+    by_pattern = 2 if KNOWN_FORM.fullmatch(token) or SPACED_FORM.fullmatch(token) else 0 if plain else 1
     by_gazetteer = 2 if SENSITIVE.search(before) else 0 if HARMLESS.search(before) else 1
     by_context = 2 if assigned else 0 if before[-1:] in ("", "\n") and size < 4 else 1
     by_shape = 2 if size >= 12 and digits >= 4 else 0 if size < 8 else 1

@@ -278,3 +278,14 @@ def test_passages_reach_as_far_as_any_other_document_goes_along(spark):
             (low, high), = found[k].spans  # neighbouring words may agree by chance
             assert start - 2 <= low <= start and end <= high <= end + 2
         assert found[0].copies == [] and all(found[k].copies == found[k].spans for k in range(3, 9))
+
+
+def test_personal_data_without_digits_or_with_spaces(spark):
+    # All numbers and credentials here are made up.
+    rows = [(k, f"{prose(k, 5)} password=ab12cd34ef56{k:04d} in version 3.") for k in range(30)]
+    rows += [(40, "login password=correcthorse now"), (41, "call (555) 123-4567 now"), (42, "iban GB00 TEST 1234 5678 9012 34 now"),
+             (43, 'the password: "correct horse staple" now')]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.with_masked_text(docs, personal_data.fit(docs)).collect()}
+    assert [masked[k] for k in range(40, 44)] == ["login password=<SECRET> now", "call <NUMBER> now", "iban <SECRET> now",
+                                                  'the password: "<SECRET>" now']
