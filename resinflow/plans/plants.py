@@ -18,7 +18,7 @@ from resinflow.functions.grades import add_grade, note_text
 from resinflow.functions.hashkey import with_hashkey
 from resinflow.functions.numbers import strip_ws, to_number
 from resinflow.operators.fill import fill_daily
-from resinflow.operators.versions import newest_group_rows, newest_per_key
+from resinflow.operators.versions import newest_per_key
 from resinflow.sources import articles as A
 from resinflow.sources.tables import read_table
 
@@ -276,19 +276,83 @@ def grade_product_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("doc_id", "row_pos", "grade", "use", "prod_name")
 
 
-def _observations(spark: SparkSession, tables_dir: str, polymer: str,
-                  blocked_links: Sequence[str] = ()) -> DataFrame:
-    """Status rows of the newest article per plant and day, with line ids,
-    own-day grade and normalised use."""
-    el = named_rows(status_elements(spark, tables_dir, polymer, blocked_links)) \
+# Columns of a status row besides plant, line and day, carried to later days by the fill.
+CARRIED = {
+    "PE": ["prod_brand", "prod_standard", "prod_name", "url_link", "prod_area", "prod_line_name",
+           "annual_prod_capacity", "daily_prod_capacity"],
+    "PP": ["prod_brand", "prod_standard", "url_link", "sinopec_prod_factory", "annual_prod_capacity",
+           "daily_prod_capacity"],
+}
+REPORTED = {"PE": {"prod_area": "地区", "prod_line_name": "品种"}, "PP": {"sinopec_prod_factory": "所属公司"}}
+
+
+def with_reported_days(articles: DataFrame) -> DataFrame:
+    """Add ``days``: each day a status article reports on, with the headers of
+    its notes. A report without date headers has its notes for its own day
+    under the note-only header. Impossible dates are left out. Headers are
+    resolved once per article, not once per row of its table."""
+    headers = F.filter(F.array_distinct(F.flatten(F.transform("data_list", F.map_keys))), is_date_header)
+    named = F.transform(headers, lambda h: F.struct(resolve_header_date(h, F.col("report_day")).alias("dt"),
+                                                    h.alias("header")))
+    own_day = F.array(F.struct(F.col("report_day").alias("dt"), F.lit(PE_NOTE_HEADER).alias("header")))
+    out = articles.withColumn("_named", F.when(F.size(headers) > 0, named).otherwise(own_day))
+    by_day = F.expr("transform(array_distinct(filter(_named, n -> n.dt is not null).dt), "
+                    "day -> struct(day as dt, filter(_named, n -> n.dt = day).header as headers))")
+    return out.withColumn("days", by_day).drop("_named")
+
+
+def status_articles(spark: SparkSession, tables_dir: str, polymer: str, blocked_links: Sequence[str] = ()) -> DataFrame:
+    """One collection's status reports with a readable publication time."""
+    return A.read_reports(spark, tables_dir, polymer, STATUS_TYPE[polymer], blocked_links) \
         .where(F.col("published").isNotNull())
+
+
+VERSION = ["published", "article_seq", "doc_id"]  # of two reports on the same plant and day, the greater wins
+
+
+def observations(spark: SparkSession, tables_dir: str, polymer: str, articles: DataFrame) -> DataFrame:
+    """What status ``articles`` say about each line on each day they name: one
+    row per plant, line and day from the newest report, with the ``CARRIED``
+    columns but the capacities, and the report's ``VERSION``.
+
+    Rows meet by plant and day, which one shuffle brings together to choose
+    the report and to number the plant's lines in page order.
+    """
+    el = A.elements(with_reported_days(articles)).withColumn("raw_name", A.cell(NAME_HEADER[polymer]))
+    el = named_rows(el).select("raw_name", *VERSION, "row_pos", F.col("link").alias("url_link"),
+                               A.cell(USE_HEADER, "").alias("use"),
+                               *[A.cell(header).alias(name) for name, header in REPORTED[polymer].items()],
+                               F.expr("inline(transform(days, d -> struct(d.dt as dt, try_element_at(array_compact("
+                                      "transform(d.headers, h -> try_element_at(cells, h))), -1) as note)))"))
     el = canonicalise(el, aliases(spark, tables_dir, polymer))
-    el = newest_group_rows(el, ["report_day", "prod_factory"], ["published", "article_seq"])
-    el = number_lines(el)
-    el = own_day_notes(el, polymer)
-    use, grade = normalise_use(polymer, A.cell(USE_HEADER, ""), F.col("grade"))
-    return el.withColumns({"prod_standard": use, "prod_brand": grade, "dt": F.col("report_day"),
-                           "url_link": F.col("link")})
+    order = Window.partitionBy("prod_factory", "dt").orderBy(*[F.col(c).desc() for c in VERSION], "row_pos")
+    el = el.withColumns({"_line": F.row_number().over(order), "_newest": F.first("doc_id").over(order)})
+    el = el.where(F.col("doc_id").eqNullSafe(F.col("_newest"))) \
+        .withColumn("prod_line_id", F.concat(F.lit("line_"), F.col("_line").cast("string")))
+    el = add_grade(el, polymer, "note", "grade")
+    use, grade = normalise_use(polymer, F.col("use"), F.coalesce("grade", F.lit("")))
+    obs = el.withColumns({"prod_standard": use, "prod_brand": grade})
+    if polymer == "PE":
+        obs = with_product(obs, *product_lookup(spark, tables_dir, "PE"), "prod_brand", "prod_standard")
+    return obs.select("prod_factory", "prod_line_id", "dt", *CARRIED[polymer][:-2], *VERSION)
+
+
+def with_capacity(spark: SparkSession, tables_dir: str, polymer: str, obs: DataFrame) -> DataFrame:
+    """Add each line's registered capacities. PE lines missing from the
+    registry are dropped, PP lines have NULL capacity then."""
+    reg = registry(spark, tables_dir, polymer).select("prod_factory", "prod_line_id", "annual_prod_capacity",
+                                                      "daily_prod_capacity")
+    return obs.join(reg, ["prod_factory", "prod_line_id"], "inner" if polymer == "PE" else "left")
+
+
+def filled_status(obs: DataFrame, polymer: str, as_of: Column) -> DataFrame:
+    """Observations carried to every day up to ``as_of``, as stored in the daily status table."""
+    carried = CARRIED[polymer]
+    filled = fill_daily(obs.select("prod_factory", "prod_line_id", "dt", *carried), ["prod_factory", "prod_line_id"],
+                        as_of, carried, "prod_remark", "", FILLED_REMARK)
+    out = filled.select(F.lit(polymer).alias("po_type"), "prod_factory", "prod_line_id", "dt", *carried,
+                        "prod_remark", F.lit(CAPACITY_UNIT).alias("prod_unit"))
+    return with_hashkey(out, ["dt", "prod_line_id", "prod_factory", "po_type", "prod_remark"])
 
 
 def _run_day(as_of: str | Column | None) -> Column:
@@ -302,43 +366,26 @@ def last_report_day(spark: SparkSession, tables_dir: str) -> Column:
     return days[0].unionByName(days[1]).agg(F.max("report_day")).scalar()
 
 
+def _plant_status(spark: SparkSession, tables_dir: str, polymer: str, as_of: str | Column | None,
+                  blocked_links: Sequence[str]) -> DataFrame:
+    articles = status_articles(spark, tables_dir, polymer, blocked_links)
+    obs = with_capacity(spark, tables_dir, polymer, observations(spark, tables_dir, polymer, articles))
+    return filled_status(obs, polymer, _run_day(as_of))
+
+
 def pe_plant_status(spark: SparkSession, tables_dir: str, as_of: str | Column | None = None,
                     blocked_links: Sequence[str] = ()) -> DataFrame:
-    """Daily grade in production of every registered PE plant line, filled to ``as_of`` (default: today)."""
-    obs = _observations(spark, tables_dir, "PE", blocked_links)
-    by_grade, by_use = product_lookup(spark, tables_dir, "PE")
-    obs = with_product(obs, by_grade, by_use, "prod_brand", "prod_standard")
-    obs = obs.select("prod_factory", "prod_line_id", "dt", "prod_brand", "prod_standard", "prod_name",
-                     "url_link", A.cell("地区").alias("prod_area"), A.cell("品种").alias("prod_line_name"))
-    reg = registry(spark, tables_dir, "PE").select("prod_factory", "prod_line_id", "annual_prod_capacity",
-                                                   "daily_prod_capacity")
-    obs = obs.join(reg, ["prod_factory", "prod_line_id"], "inner")
-    carried = ["prod_brand", "prod_standard", "prod_name", "url_link", "prod_area", "prod_line_name",
-               "annual_prod_capacity", "daily_prod_capacity"]
-    filled = fill_daily(obs, ["prod_factory", "prod_line_id"], _run_day(as_of), carried,
-                        "prod_remark", "", FILLED_REMARK)
-    out = filled.select(F.lit("PE").alias("po_type"), "prod_factory", "prod_line_id", "dt", *carried,
-                        "prod_remark", F.lit(CAPACITY_UNIT).alias("prod_unit"))
-    return with_hashkey(out, ["dt", "prod_line_id", "prod_factory", "po_type", "prod_remark"])
+    """Daily grade in production of every registered PE plant line, filled to
+    ``as_of`` (default: today). Every day that a report names counts, the day
+    before its own included."""
+    return _plant_status(spark, tables_dir, "PE", as_of, blocked_links)
 
 
 def pp_plant_status(spark: SparkSession, tables_dir: str, as_of: str | Column | None = None,
                     blocked_links: Sequence[str] = ()) -> DataFrame:
     """Daily grade in production of every reported PP plant line, filled to ``as_of`` (default: today).
     Lines missing from the registry are kept with NULL capacity."""
-    obs = _observations(spark, tables_dir, "PP", blocked_links)
-    obs = obs.select("prod_factory", "prod_line_id", "dt", "prod_brand", "prod_standard", "url_link",
-                     A.cell("所属公司").alias("sinopec_prod_factory"))
-    reg = registry(spark, tables_dir, "PP").select("prod_factory", "prod_line_id", "annual_prod_capacity",
-                                                   "daily_prod_capacity")
-    obs = obs.join(reg, ["prod_factory", "prod_line_id"], "left")
-    carried = ["prod_brand", "prod_standard", "url_link", "sinopec_prod_factory",
-               "annual_prod_capacity", "daily_prod_capacity"]
-    filled = fill_daily(obs, ["prod_factory", "prod_line_id"], _run_day(as_of), carried,
-                        "prod_remark", "", FILLED_REMARK)
-    out = filled.select(F.lit("PP").alias("po_type"), "prod_factory", "prod_line_id", "dt", *carried,
-                        "prod_remark", F.lit(CAPACITY_UNIT).alias("prod_unit"))
-    return with_hashkey(out, ["dt", "prod_line_id", "prod_factory", "po_type", "prod_remark"])
+    return _plant_status(spark, tables_dir, "PP", as_of, blocked_links)
 
 
 def grade_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,21 +60,28 @@ def test_fill_matches_a_daily_reindex_of_the_observed_rows(status):
     assert norm(got.itertuples(index=False)) == norm(want)
 
 
-def test_observed_rows_come_from_the_newest_report_of_the_day(spark, sf, status):
+def test_observed_rows_come_from_the_newest_report_that_names_the_day(spark, sf, status):
     polymer, out = status
     el = plants.status_elements(spark, sf, polymer).where(F.col("published").isNotNull()) \
-        .select("report_day", "published", "article_seq", "link", "raw_name").toPandas()
+        .select("doc_id", "report_day", "published", "article_seq", "link", "raw_name").toPandas()
     el = el[el.raw_name.notna() & (el.raw_name.str.strip() != "") & (el.raw_name != TOTAL)]
-    if polymer == "PP":
-        el = el[el.report_day > dt.date(2021, 3, 8)]
+    heads = plants.header_date_resolution(spark, sf).where(F.col("polymer") == polymer).toPandas()
+    named = heads[heads.dt.notna()].groupby("doc_id").dt.unique()
+    el["dt"] = [named.get(doc, [] if doc in set(heads.doc_id) else [day]) for doc, day in zip(el.doc_id, el.report_day)]
+    el = el.explode("dt")
     alias = pd.read_parquet(os.path.join(sf, "plant_aliases.parquet"))
     alias = dict(alias[alias.po_type == polymer][["alias_name", "prod_factory"]].itertuples(index=False))
     el["plant"] = el.raw_name.map(lambda n: alias.get(n, n))
-    newest = el.sort_values(["published", "article_seq"]).groupby(["report_day", "plant"]).link.last()
+    newest = el.sort_values(["published", "article_seq"]).groupby(["dt", "plant"]).link.last()
     observed = out[out.prod_remark == ""]
     assert len(observed) > 0
     for r in observed.itertuples(index=False):
         assert r.url_link == newest[(r.dt, r.prod_factory)]
+    lines = pd.read_parquet(os.path.join(sf, "plant_lines.parquet"))
+    registered = set(lines[lines.po_type == polymer].prod_factory)
+    days = {(day, plant) for day, plant in newest.index if day <= AS_OF and (polymer == "PP" or plant in registered)}
+    assert days >= set(observed[["dt", "prod_factory"]].itertuples(index=False, name=None))
+    assert len(days) == len(observed[["dt", "prod_factory"]].drop_duplicates())
 
 
 def test_pe_lines_are_registered_and_pp_capacity_comes_from_the_registry(sf, status):
