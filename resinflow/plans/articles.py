@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from resinflow.functions.dates import strip_brackets
 from resinflow.session import scratch_path
 from resinflow.sources import articles as A
+from resinflow.sources.exports import read_export
 from resinflow.sources.tables import read_table
 
 LANDED_COLUMNS = ["polymer", "doc_id", "article_seq", "report_type", "link", "title",
@@ -63,6 +64,34 @@ def article_landing(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return read_landed(spark, out_dir).select(*LANDED_COLUMNS)
 
 
+EXPORT_COLUMNS = [*LANDED_COLUMNS, "n_cells", "corrupt"]
+
+
+def land_exports(spark: SparkSession, exports: dict[str, str], out_dir: str | None = None) -> DataFrame:
+    """Land the crawler's JSON-lines exports (polymer to path) and return the
+    landed index, one row per line.
+
+    One write reads the exports once: whole documents go to the article table
+    ``landing=articles/`` with their rows, broken lines as given to
+    ``landing=quarantine/``. Broken lines never fail the job.
+    """
+    out_dir = out_dir or scratch_path(spark, "exports")
+    lines = None
+    for polymer, path in exports.items():
+        found = read_export(spark, path, polymer)
+        lines = found if lines is None else lines.unionByName(found)
+    whole = F.col("corrupt") == 0
+    cells = F.aggregate("data_list", F.lit(0).cast("bigint"), lambda n, row: n + F.coalesce(F.size(row), F.lit(0)))
+    rows = lines.withColumns({
+        "n_rows": F.when(whole, F.coalesce(F.size("data_list"), F.lit(0))),
+        "n_cells": F.when(whole, F.coalesce(cells, F.lit(0).cast("bigint"))),
+        "valid": F.when(whole, F.col("published").isNotNull().cast("int")),
+        "line": F.when(~whole, F.col("line")),
+        LANDING: F.when(whole, F.lit("articles")).otherwise(F.lit("quarantine"))})
+    rows.write.partitionBy(LANDING, "polymer").parquet(out_dir)
+    return spark.read.schema(rows.schema).parquet(out_dir).select(*EXPORT_COLUMNS)
+
+
 def latest_report_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per report type and day, the article(s) with the newest publication time."""
     arts = A.read_all_reports(spark, tables_dir).where(F.col("published").isNotNull())

@@ -3,7 +3,7 @@ contract roll and the spreads between contracts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from resinflow.operators.fill import forward_fill
@@ -110,6 +110,33 @@ def contract_roll(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide.select("dt", near.alias("near_price"), middle.alias("middle_price"), far.alias("far_price"))
 
 
+def continuous_futures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near contract's price as one series without jumps on roll days.
+
+    When the near contract changes, the gap is the new contract's price less
+    the old one's on the last earlier day with both. All prices before a roll
+    are moved by its gap, so the latest prices stay as quoted. The windows run
+    over one row per day with a futures price, which the calendar bounds.
+    """
+    near_code = roll_prices(F.col("dt"), F.lit(JAN), F.lit(MAY), F.lit(SEP))[0]
+    wide = pivot_series(market_series(spark, tables_dir), "dt", "wind_code", "securities_price",
+                        [JAN, MAY, SEP], "futures contracts")
+    near = roll_prices(F.col("dt"), F.col(JAN), F.col(MAY), F.col(SEP))[0]
+    earlier = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = {(new, old): F.last(F.col(new) - F.col(old), ignorenulls=True).over(earlier)
+             for new in (JAN, MAY, SEP) for old in (JAN, MAY, SEP) if new != old}
+    days = wide.select("dt", near_code.alias("near_code"), near.alias("near_price"), F.create_map(
+        *[part for (new, old), gap in pairs.items() for part in (F.lit(new + old), gap)]).alias("_gaps"))
+    days = days.where(F.col("near_price").isNotNull()).withColumn("_old", F.lag("near_code").over(Window.orderBy("dt")))
+    days = days.withColumn("roll_gap", F.when(F.col("_old") != F.col("near_code"), F.coalesce(
+        F.try_element_at("_gaps", F.concat("near_code", "_old")), F.lit(0.0))))
+    later = Window.orderBy("dt").rowsBetween(1, Window.unboundedFollowing)
+    adjustment = F.coalesce(F.sum("roll_gap").over(later), F.lit(0.0))
+    return days.withColumn("adjustment", adjustment).select(
+        "dt", "near_code", "near_price", "roll_gap", "adjustment",
+        (F.col("near_price") + F.col("adjustment")).alias("adjusted_price"))
+
+
 def rolling_spreads(dt: Column) -> tuple[Column, Column]:
     """Near less middle and middle less far contract price, from a panel with the three contracts."""
     near, middle, far = roll_prices(dt, F.col(JAN), F.col(MAY), F.col(SEP))

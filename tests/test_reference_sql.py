@@ -2,13 +2,14 @@
 
 import pytest
 
-from resinflow.plans import articles, loads, maintenance, margins, market, plants, scraped, spot
+from resinflow.plans import articles, loads, maintenance, margins, market, outliers, plants, scraped, spot
 from resinflow.plans import sql as reference
 from tests.compare import assert_same
 
 JOBS = {
     "article_landing": articles.article_landing,
     "auction_results": loads.auction_results,
+    "continuous_futures": market.continuous_futures,
     "contract_roll": market.contract_roll,
     "exchange_rate_fill": market.exchange_rate_fill,
     "farm_film_prices": loads.farm_film_prices,
@@ -23,6 +24,7 @@ JOBS = {
     "operating_rate_load": loads.operating_rate_load,
     "pe_production_shares": loads.pe_production_shares,
     "plant_name_canonical": plants.plant_name_canonical,
+    "price_outliers": outliers.price_outliers,
     "producer_inventory": loads.producer_inventory,
     "recent_status_articles": articles.recent_status_articles,
     "report_coverage": articles.report_coverage,
