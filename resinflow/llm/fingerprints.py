@@ -4,7 +4,8 @@ Of all runs of ``RUN`` words, those are anchors whose smallest word code is that
 of their first or last word. Whether a run is an anchor depends on its own words
 only, so an edit changes no anchor that it does not touch. All anchors are kept
 in text order. The likeness of two texts is the share of their anchors that can
-be matched in the same order; the short fingerprint is a digest of all anchors.
+be matched in the same order. A fingerprint lists the anchors' codes as text, so
+stored fingerprints can be compared without their texts.
 """
 
 from __future__ import annotations
@@ -39,18 +40,29 @@ def anchors(text: str) -> Column:
 
 
 def _numbered(codes: str) -> str:
-    """SQL that gives each repetition of a code in an array another code, made from how often it came before."""
+    """SQL that gives each repetition of a code in an array another code, made from how often it came before.
+
+    Equal codes stand together once sorted, so their number is the distance from the first of them.
+    """
     return f"""transform(array({codes}), codes -> IF(size(array_distinct(codes)) = size(codes), codes,
         transform(array(sort_array(transform(codes, (c, i) -> shiftleft(cast(c AS bigint), 32) | i))), placed ->
-            transform(array(transform(placed, x -> cast(shiftright(x, 32) AS int))), equal ->
-                transform(sort_array(transform(equal, (c, i) -> shiftleft(placed[i] & {LOW}, 32) | ({LOW} & cast(
-                    IF(i > 0 AND equal[greatest(i - 1, 0)] = c, hash(c, i + 1 - array_position(equal, c)), c) AS bigint)))),
+            transform(array(filter(sequence(0, size(placed) - 1),
+                                   k -> k = 0 OR shiftright(placed[k], 32) <> shiftright(placed[greatest(k - 1, 0)], 32))), firsts ->
+                transform(sort_array(flatten(transform(firsts, (first, r) ->
+                    transform(sequence(first, coalesce(get(firsts, r + 1), size(placed)) - 1), i ->
+                        shiftleft(placed[i] & {LOW}, 32) | ({LOW} & cast(IF(i > first, hash(cast(shiftright(placed[i], 32) AS int), i - first),
+                                                                            cast(shiftright(placed[i], 32) AS int)) AS bigint)))))),
                     x -> cast(shiftright(shiftleft(x, 32), 32) AS int)))[0])[0]))[0]"""
 
 
-def short_fingerprint(codes: str) -> Column:
-    """A digest of all anchors in order; empty for a text without any."""
-    return F.expr(f"IF(size({codes}) = 0, '', sha2(array_join(transform({codes}, c -> cast(c AS string)), ' '), 256))")
+def fingerprint(codes: str) -> Column:
+    """All anchor codes in order as text, which ``anchors_of`` reads again; empty for a text without any."""
+    return F.expr(f"array_join(transform({codes}, c -> cast(c AS string)), ' ')")
+
+
+def anchors_of(fingerprint: str) -> Column:
+    """The anchor codes that a fingerprint lists."""
+    return F.expr(f"transform(filter(split({fingerprint}, ' '), c -> c <> ''), c -> cast(c AS int))")
 
 
 def likeness(left: str, right: str) -> Column:
@@ -102,6 +114,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text")).withColumn("code", F.xxhash64("text"))
     order = successors(texts.select("doc_id", "code", F.length("text").alias("n")).distinct())
+    texts = texts.repartition("doc_id", "code")  # both sides of the last join read this one shuffle of whole texts
     copy = F.row_number().over(Window.partitionBy("doc_id", "code").orderBy("doc_id"))  # sorts as the joins do
     pieces = (texts.withColumn("copy", copy).where("copy = 1").withColumn("anchors", anchors("text")).join(
         order.select(F.col("next.doc_id").alias("doc_id"), F.col("next.code").alias("code"), F.col("doc_id").alias("for_id"),
@@ -113,7 +126,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
               .withColumn("edited_anchors", anchors("edited")))
     return edited.select(
         F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        short_fingerprint("anchors").alias("fingerprint"), short_fingerprint("edited_anchors").alias("edited_fingerprint"),
+        fingerprint("anchors").alias("fingerprint"), fingerprint("edited_anchors").alias("edited_fingerprint"),
         likeness("anchors", "edited_anchors").alias("near_edited"), likeness("anchors", "next_anchors").alias("near_next"))
 
 

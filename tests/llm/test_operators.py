@@ -243,10 +243,13 @@ def test_likeness_matches_all_anchors_in_order(spark):
     shuffled = [w for k in random.Random(4).sample(range(60), 60) for w in long[100 * k:100 * k + 100]]
     pairs = [(" ".join(long), " ".join(other)) for other in (long, moved, changed, shuffled)] + [("a b c d e f " * 50, "a b c d e f " * 25)]
     rows = (spark.createDataFrame(pairs, "a string, b string").withColumn("x", fingerprints.anchors("a")).withColumn("y", fingerprints.anchors("b"))
-            .select("x", "y", fingerprints.likeness("x", "y").alias("near"), fingerprints.short_fingerprint("x").alias("left"),
-                    fingerprints.short_fingerprint("y").alias("right")).collect())
+            .select("x", "y", fingerprints.likeness("x", "y").alias("near"), fingerprints.fingerprint("x").alias("left"),
+                    fingerprints.fingerprint("y").alias("right"))
+            .withColumn("read", fingerprints.likeness(*(f"transform(filter(split({c}, ' '), c -> c <> ''), c -> cast(c AS int))" for c in ("left", "right")))))
+    assert rows.select(fingerprints.anchors_of("left").alias("read"), "x").where("read <> x").count() == 0
+    rows = rows.collect()
     for r in rows:
-        assert len(set(r.x)) == len(r.x) > 60
+        assert len(set(r.x)) == len(r.x) > 60 and r.read == r.near
         place = {code: k for k, code in enumerate(r.y)}
         ends = []  # the least last place of an increasing sequence of each length
         for k in (place[code] for code in r.x if code in place):
