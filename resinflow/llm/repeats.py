@@ -6,8 +6,8 @@ places. Equal passages select equal places, so two documents that share
 ``HEAD + STRIDE - 1`` (50) words in a row keep a common suffix. The suffixes of
 all documents are sorted twice, by head and the words after it and by head and
 the words before it, so those that share most stand together, and each match is
-extended to each side as far as any other document goes along. A match of fewer
-than ``HEAD`` words is never reported.
+extended to each side as far as any other document goes along. Matches of fewer
+than ``LEAST`` (50) words are not reported.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from resinflow.sources.tables import read_table
 HEAD = 32
 STRIDE = 19
 SIDE = STRIDE - 1
+LEAST = HEAD + SIDE
+CODE_BYTES = 3  # of each word beside a head; two words agree by chance once in 8 million
 NOWHERE = np.uint64((1 << 64) - 1)
 SUFFIX = "head long, leftwards boolean, beside binary, doc_id long, at int"
 MATCH = ("doc_id long, at int, leftwards boolean, reach int, copied int, part int, border int, shared int, "
@@ -80,14 +82,15 @@ def suffixes(docs: DataFrame) -> DataFrame:
                 words = span_codes(data, starts, ends)
                 places, heads = select_places(words, first)
                 row = np.searchsorted(first, places, side="right") - 1
-                short = (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+                short = (words >> np.uint64(64 - 8 * CODE_BYTES)).astype("<u4") | np.uint32(1)
                 for leftwards, steps in ((True, -1 - np.arange(SIDE)), (False, HEAD + np.arange(SIDE))):
                     where = places[:, None] + steps
                     inside = (where >= first[row][:, None]) & (where < first[row + 1][:, None])
-                    beside = np.where(inside, short[np.where(inside, where, 0)], 0).astype("<u4") if len(places) else np.zeros(0, "<u4")
+                    beside = np.where(inside, short[np.where(inside, where, 0)], 0).astype("<u4") if len(places) else np.zeros((0, SIDE), "<u4")
+                    packed = np.ascontiguousarray(beside.view(np.uint8).reshape(-1, 4)[:, :CODE_BYTES])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(heads.view(np.int64)), pa.array(np.full(len(places), leftwards)),
-                         pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * SIDE), len(places), [None, pa.py_buffer(beside.tobytes())]
+                         pa.FixedSizeBinaryArray.from_buffers(pa.binary(CODE_BYTES * SIDE), len(places), [None, pa.py_buffer(packed)]
                                                               ).cast(pa.binary()),
                          ids.take(pa.array(row + low)), pa.array((places - first[row]).astype(np.int32))],
                         names=["head", "leftwards", "beside", "doc_id", "at"])
@@ -123,7 +126,8 @@ def _compare(table: pa.Table, part: int, opens: bool, closes: bool) -> pa.Table:
     kept = np.flatnonzero(np.logical_or.reduce([~new, np.append(~new[1:], False), *at_border]))  # others stand alone
     if not len(kept):
         return pa.table({name: [] for name in MATCH_SCHEMA.names}, schema=MATCH_SCHEMA)
-    codes = np.frombuffer(b"".join(table["beside"].take(pa.array(kept)).to_pylist()), "<u4").reshape(-1, SIDE)
+    packed = np.frombuffer(b"".join(table["beside"].take(pa.array(kept)).to_pylist()), np.uint8).reshape(-1, CODE_BYTES)
+    codes = np.pad(packed, ((0, 0), (0, 4 - CODE_BYTES))).view("<u4").reshape(-1, SIDE)
     level = np.zeros(len(kept), np.int64)
     level[1:] = np.cumprod(codes[1:] == codes[:-1], axis=1).sum(axis=1)
     level[new[kept]] = -1
@@ -197,11 +201,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "doc_id", "at", "leftwards",
         F.expr("greatest(reach, size(filter(beyond, g -> g.level <= shared AND g.low < g.high)) - 1)").alias("reach"),
         F.expr("greatest(copied, size(filter(beyond, g -> g.level <= shared AND g.low < doc_id)) - 1)").alias("copied"))
-    span = "named_struct('start', at - if(leftwards, {0}, 0), 'end', at + {1} + if(leftwards, 0, {0}))"
-    spans = found.where("border = 0").select(late.columns).unionByName(late).where("reach >= 0").select(
-        "doc_id", F.expr(span.format("reach", HEAD)).alias("span"),
-        F.expr(f"if(copied >= 0, {span.format('copied', HEAD)}, null)").alias("copy"))
-    joined = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"), F.collect_set("copy").alias("copies"))
+    # Left and right of each place meet, then all places of a document; one shuffle serves both.
+    sides = found.where("border = 0").select(late.columns).unionByName(late).where("reach >= 0").repartition("doc_id")
+    places = sides.groupBy("doc_id", "at").agg(*[F.max(F.expr(f"if({side}, {name}, {least})")).alias(f"{name}_{where}")
+                                                 for name, least in (("reach", 0), ("copied", -1))
+                                                 for side, where in (("leftwards", "left"), ("not leftwards", "right"))])
+    span = "if({0}_left + {0}_right >= {1}, named_struct('start', at - {0}_left, 'end', at + {2} + {0}_right), null)"
+    joined = places.groupBy("doc_id").agg(*[F.collect_set(F.expr(span.format(name, LEAST - HEAD, HEAD))).alias(spans)
+                                            for name, spans in (("reach", "spans"), ("copied", "copies"))]).where("size(spans) > 0")
     return joined.select(F.when(F.col("doc_id") != -1 << 63, F.col("doc_id")).alias("doc_id"),
                          *(F.expr(JOIN_SPANS.format(name)).alias(name) for name in ("spans", "copies")))
 
@@ -214,5 +221,5 @@ JOIN_SPANS = """aggregate(array_sort({0}), cast(array() as array<struct<start:in
 
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Passages of 50 words or more that documents share, and some from 32 words."""
+    """Passages of 50 words or more that documents share."""
     return repeated_passages(read_table(spark, tables_dir, "documents"))

@@ -292,3 +292,21 @@ def test_personal_data_without_digits_or_with_spaces(spark):
     masked = {r.doc_id: r.text for r in personal_data.with_masked_text(docs, personal_data.fit(docs)).collect()}
     assert [masked[k] for k in range(40, 44)] == ["login password=<SECRET> now", "call <NUMBER> now", "iban <SECRET> now",
                                                   'the password: "<SECRET>" now']
+
+
+def test_passages_match_a_search_for_runs_of_50_words(spark):
+    rng, texts = random.Random(8), [prose(900, 400).split()]
+    vocabulary = [f"{a}{b}" for a in WORDS for b in WORDS]  # unrelated words hardly ever agree
+    for n in (*range(30, 72, 2), 49, 51):
+        start = rng.randrange(300)
+        texts.append([*rng.choices(vocabulary, k=40), *texts[0][start:start + n], *rng.choices(vocabulary, k=40)])
+    texts.append(texts[5])
+    places = {}
+    for number, words in enumerate(texts):
+        for k in range(len(words) - 49):
+            places.setdefault(tuple(words[k:k + 50]), set()).add(number)
+    want = {number: {k + step for k in range(len(words) - 49) if len(places[tuple(words[k:k + 50])]) > 1 for step in range(50)}
+            for number, words in enumerate(texts)}
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string").repartition(3)
+    found = {r.doc_id: {k for span in r.spans for k in range(*span)} for r in repeats.repeated_passages(docs).collect()}
+    assert found == {number: covered for number, covered in want.items() if covered}
