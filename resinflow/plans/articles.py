@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from resinflow.functions.dates import strip_brackets
+from resinflow.functions.dates import is_date_header, strip_brackets
+from resinflow.functions.numbers import strip_ws
 from resinflow.session import scratch_path
 from resinflow.sources import articles as A
 from resinflow.sources.exports import read_export
@@ -125,6 +126,31 @@ def report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("missing_workdays", F.lit(0)).cast("bigint").alias("missing_workdays"))
 
 
+DATE_HEADER = "<date>"  # stands for all headers that name a day
+
+
+def layout_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each report type's headers, since when and until when they occur, and
+    whether that differs from the report type's own span. Cells are counted
+    per article before articles meet, in one pass over the collections."""
+    arts = A.read_all_reports(spark, tables_dir).where(F.col("published").isNotNull() & (F.size("data_list") > 0))
+    layout = ["polymer", "report_type"]
+    cells = arts.select(*layout, "doc_id", "report_day", F.explode_outer(F.flatten(F.transform(
+        F.array_compact("data_list"), F.map_entries))).alias("cell"))
+    name, text = F.col("cell.key"), F.col("cell.value")
+    dated = is_date_header(name) | F.try_to_date(name, "yyyy-MM-dd").isNotNull() | F.try_to_date(name, "yyyy/M/d").isNotNull()
+    blank = text.isNull() | (strip_ws(text) == "")
+    headers = cells.groupBy(*layout, "doc_id", "report_day", F.when(dated, F.lit(DATE_HEADER)).otherwise(name).alias("header")) \
+        .agg(F.count("*").alias("n_cells"), F.sum(blank.cast("bigint")).alias("n_blank"))
+    found = headers.groupBy(*layout, "header").agg(
+        F.count("*").alias("n_articles"), F.sum("n_cells").alias("n_cells"), F.sum("n_blank").alias("n_blank"),
+        F.min("report_day").alias("first_day"), F.max("report_day").alias("last_day"))
+    whole = Window.partitionBy(*layout)  # a few headers each; a row without header stands for articles that have none
+    new, gone = F.col("first_day") > F.min("first_day").over(whole), F.col("last_day") < F.max("last_day").over(whole)
+    change = F.when(new & gone, "passing").when(new, "new").when(gone, "gone").otherwise("steady")
+    return found.withColumn("change", change).where(F.col("header").isNotNull())
+
+
 def recent_status_articles(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFrame:
     """The last ``n`` plant status articles of each collection by collection order."""
     pe = A.read_reports(spark, tables_dir, "PE", A.PE_STATUS)

@@ -63,11 +63,12 @@ KEYED = {
 
 
 def keyed_rows(spark: SparkSession, tables_dir: str, name: str, run_ts: Column | None = None,
-               as_of: str | None = None) -> DataFrame:
-    """A job's rows with its key constants, audit time and hashkey. ``as_of``
-    is the run date of the jobs that fill to one (default: today)."""
+               **parameters: object) -> DataFrame:
+    """A job's rows with its key constants, audit time and hashkey.
+    ``parameters`` are the job's own, such as ``as_of``, the run date of the
+    jobs that fill to one (default: today)."""
     spec = KEYED[name]
-    rows = spec.job(spark, tables_dir, **({"as_of": as_of} if as_of else {})).drop("hashkey")
+    rows = spec.job(spark, tables_dir, **parameters).drop("hashkey")
     rows = rows.withColumns({k: F.lit(v) for k, v in spec.constants.items()})
     if spec.insert_only:
         ts = run_ts if run_ts is not None else F.current_timestamp().cast("timestamp_ntz")
@@ -76,20 +77,21 @@ def keyed_rows(spark: SparkSession, tables_dir: str, name: str, run_ts: Column |
 
 
 def load(spark: SparkSession, tables_dir: str, name: str, table_dir: str,
-         run_ts: Column | None = None, as_of: str | None = None) -> DataFrame:
+         run_ts: Column | None = None, **parameters: object) -> DataFrame:
     """Upsert job ``name``'s rows into its keyed table at ``table_dir``."""
     spec = KEYED[name]
-    rows = keyed_rows(spark, tables_dir, name, run_ts, as_of)
+    rows = keyed_rows(spark, tables_dir, name, run_ts, **parameters)
     return upsert_table(spark, rows, spec.merge_key or spec.hash_columns, table_dir, run_ts=run_ts,
                         insert_only=spec.insert_only)
 
 
 def _loading(name: str) -> Callable[..., DataFrame]:
-    """The job ``name`` as one step that also loads its keyed table (a new one by default) and returns the job's columns."""
+    """The job ``name`` as one step that also loads its keyed table (a new one by default) and returns the job's columns.
+    Further arguments are the job's own parameters."""
     def run(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
-            run_ts: Column | None = None) -> DataFrame:
+            run_ts: Column | None = None, **parameters: object) -> DataFrame:
         columns = KEYED[name].job(spark, tables_dir).columns
-        return load(spark, tables_dir, name, table_dir or scratch_path(spark, name), run_ts).select(*columns)
+        return load(spark, tables_dir, name, table_dir or scratch_path(spark, name), run_ts, **parameters).select(*columns)
 
     run.__name__ = name
     return run

@@ -63,6 +63,12 @@ def maintenance_daily_offline(spark: SparkSession, tables_dir: str) -> DataFrame
                        (F.col("annual_prod_capacity") * F.lit(float(LOSS_RATE))).alias("daily_loss"))
 
 
+def newest_reports(articles: DataFrame, n: int | None) -> DataFrame:
+    """The last ``n`` published articles (default all), the later in collection order first where times are equal."""
+    return articles if n is None else articles.where(F.col("published").isNotNull()) \
+        .orderBy(F.col("published").desc(), F.col("article_seq").desc()).limit(n)
+
+
 def _latest_day(spark: SparkSession, tables_dir: str, polymer: str, rtype: str):
     """The latest report day of a maintenance report type, as a scalar subquery."""
     return A.read_reports(spark, tables_dir, polymer, rtype).agg(F.max("report_day")).scalar()
@@ -76,10 +82,11 @@ def maintenance_latest_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.when(F.col("dt") == latest, 1).otherwise(0).alias("dt_future_type"))
 
 
-def pe_maintenance_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pe_maintenance_losses(spark: SparkSession, tables_dir: str, reports: int | None = None) -> DataFrame:
     """Monthly output loss of every planned PE maintenance, with plans from the
-    latest report date flagged in ``dt_future_type``."""
-    plans = usable(pe_plan_rows(spark, tables_dir))
+    latest report date flagged in ``dt_future_type``. ``reports`` keeps the
+    newest reports alone (default all), so superseded plans are left out."""
+    plans = usable(pe_plans(newest_reports(A.read_reports(spark, tables_dir, "PE", A.PE_MAINTENANCE), reports)))
     latest = _latest_day(spark, tables_dir, "PE", A.PE_MAINTENANCE)
     months = expand_months(plans, "maintenance_start_dt", "maintenance_end_dt")
     out = months.select(
@@ -164,10 +171,11 @@ def maintenance_date_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
         "maintenance_days")
 
 
-def pp_maintenance_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pp_maintenance_losses(spark: SparkSession, tables_dir: str, reports: int | None = None) -> DataFrame:
     """Monthly output loss of every PP future maintenance plan, with plans of
-    the latest report date flagged in ``dt_future_type``."""
-    plans = usable(split_capacity(pp_plans(pp_reports(spark, tables_dir))))
+    the latest report date flagged in ``dt_future_type``. ``reports`` keeps the
+    newest reports alone (default all)."""
+    plans = usable(split_capacity(pp_plans(newest_reports(pp_reports(spark, tables_dir), reports))))
     latest = _latest_day(spark, tables_dir, "PP", A.PP_MAINTENANCE)
     months = expand_months(plans, "maintenance_start_dt", "maintenance_end_dt")
     out = months.select(

@@ -1,5 +1,6 @@
 """Summaries for market reports, built from the results of the other jobs: the
-daily PE report, the output of each grade and the expected monthly output."""
+daily PE report, the output of each grade, the expected monthly output and the
+margins beside their usual level of the season."""
 
 from __future__ import annotations
 
@@ -93,3 +94,25 @@ def supply_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
     return losses.join(registered, "po_type", "left").withColumn("full_capacity", full).select(
         "po_type", "loss_month", "n_plants", "loss_capacity", "full_capacity",
         (F.col("full_capacity") - F.col("loss_capacity")).alias("expected_output"))
+
+
+EARLIER_YEARS = 5
+
+
+def seasonal_ranges(results: DataFrame) -> DataFrame:
+    """Monthly averages of daily ``po_profit`` per ``po_code``, beside the same
+    calendar month's averages in the ``EARLIER_YEARS`` years before. Years
+    without that month are left out, not replaced by older ones."""
+    months = results.groupBy("po_code", F.trunc("dt", "MM").alias("month")).agg(
+        F.count("po_profit").alias("n_days"), F.avg("po_profit").alias("avg_profit"),
+        F.min("po_profit").alias("min_profit"), F.max("po_profit").alias("max_profit"))
+    before = Window.partitionBy("po_code", F.month("month")).orderBy(F.year("month")).rangeBetween(-EARLIER_YEARS, -1)
+    return months.withColumns({
+        "prior_years": F.count("*").over(before).cast("int"), "prior_avg": F.avg("avg_profit").over(before),
+        "prior_low": F.min("avg_profit").over(before), "prior_high": F.max("avg_profit").over(before)}) \
+        .withColumn("deviation", F.col("avg_profit") - F.col("prior_avg"))
+
+
+def margin_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly average of every margin and price bias with the range of the same month in earlier years."""
+    return seasonal_ranges(margins.margins(spark, tables_dir, list(margins.FORMULAS)))

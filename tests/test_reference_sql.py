@@ -16,6 +16,7 @@ JOBS = {
     "feedstock_prices": loads.feedstock_prices,
     "film_closing_prices": loads.film_closing_prices,
     "futures_spreads": market.replace_spread_table,
+    "layout_drift": articles.layout_drift,
     "latest_report_versions": articles.latest_report_versions,
     "line_capacity_split": maintenance.line_capacity_split,
     "maintenance_latest_flag": maintenance.maintenance_latest_flag,
