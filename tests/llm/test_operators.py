@@ -185,16 +185,47 @@ def test_mixing_meets_targets(spark, docs, none, texts):
     assert {r.rate for r in mixing.with_rates(docs, alone, []).collect()} == {1.0}
 
 
-def test_attention_scores_do_not_depend_on_the_windows_beside():
+@pytest.fixture(scope="module")
+def small_attention():
+    rng = np.random.default_rng(1)
+    opens = np.arange(attention.SYMBOLS) % 3 == 0
+    classes = attention.sort_into_classes(rng.integers(0, 9, attention.SYMBOLS), opens)
+    return attention.initial(classes), classes, opens
+
+
+def test_attention_scores_do_not_depend_on_the_windows_beside(small_attention):
+    flat, classes, _ = small_attention
     rng = np.random.default_rng(1)
-    flat = attention.initial(rng.integers(1, 9, attention.SYMBOLS))
     parts = [rng.integers(0, attention.SYMBOLS, n) for n in (1, 100, 24, 25)]
     bounds = np.cumsum([0, *map(len, parts)])
-    joint = attention.score_symbols(flat, np.concatenate(parts), bounds)
-    alone = [attention.score_symbols(flat, part, np.array([0, len(part)])) for part in parts]
+    joint, _ = attention.score_symbols(flat, classes, np.concatenate(parts), bounds)
+    alone = [attention.score_symbols(flat, classes, part, np.array([0, len(part)]))[0] for part in parts]
     assert len(joint) == 150 and np.allclose(joint, np.concatenate(alone), atol=1e-4)
 
 
+def test_chances_of_all_symbols_add_up_and_so_do_those_that_open_a_word(small_attention):
+    flat, classes, opens = small_attention
+    for context in ([], [5, 77, 3000], list(range(40))):
+        ends = [np.array([*context, symbol]) for symbol in range(attention.SYMBOLS)]
+        logs, opening = attention.score_symbols(flat, classes, np.concatenate(ends), np.arange(len(ends) + 1) * (len(context) + 1))
+        chances = np.exp(logs[len(context)::len(context) + 1])
+        assert abs(chances.sum() - 1) < 1e-3 and abs(chances[opens].sum() - np.exp(opening[len(context)])) < 1e-3
+
+
+def test_gradient_matches_small_steps(small_attention):
+    flat, classes, _ = small_attention
+    windows = np.random.default_rng(2).integers(0, attention.SYMBOLS, (4, attention.WINDOW + 1))
+    counted, gradient = np.ones((4, attention.STRIDE), bool), np.zeros_like(flat)
+    attention.log_chances(flat, classes, windows, counted, gradient)
+    for place in (*range(attention.SIZE - 5, attention.SIZE), attention.OUTPUTS.start + 7, attention.OUTPUTS.start - 3, int(windows[0, 20]) * attention.DIM):
+        losses = []
+        for step in (-0.01, 0.01):
+            moved = flat.copy()
+            moved[place] += step
+            losses.append(-attention.log_chances(moved, classes, windows)[0].mean())
+        assert abs((losses[1] - losses[0]) / 0.02 - gradient[place]) < 1e-3
+
+
 def test_language_scores_match_smoothed_counts(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     training = docs.where("doc_id % 3 > 0")
