@@ -39,7 +39,7 @@ BREAKS = frozenset(" \t\n\r\v\f\"'=<>")
 SPACED_FORM = re.compile(r"(?<![\w(])(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?!\w)"
                          r"|(?<!\w)[A-Z]{2}[0-9]{2} [A-Z0-9]{4}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}"
                          r"(?: (?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?(?!\w)")
-ASSIGNED = re.compile(r"[=:][ \t]*(?:\"([^\"\n]{1,128})\"|'([^'\n]{1,128})'|([^\s\"'=<>]+))")
+ASSIGNED = re.compile(r"[=:][ \t]*(?:\"([^\"\n]++)\"|'([^'\n]++)'|([^\s\"'=<>]+))")
 KEY_WORD = re.compile(r"(?:passwor[dt]|passwd|pwd|contraseña|mot de passe|token|secret|api.?key|credential)[\w-]{0,8}[\"']?[ \t]*$", re.I)
 KNOWN_FORM = re.compile(r"[A-Z]{4}[0-9A-Z]{16}|[0-9a-f]{16,}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}"
                         r"|\(?[0-9]{3}\)?[-. ][0-9]{3}[-. ][0-9]{4}|(?:sk|pk|gh[a-z]|xox[a-z])[-_][A-Za-z0-9_-]{12,}")

@@ -318,11 +318,14 @@ def test_personal_data_without_digits_or_with_spaces(spark):
     # All numbers and credentials here are made up.
     rows = [(k, f"{prose(k, 5)} password=ab12cd34ef56{k:04d} in version 3.") for k in range(30)]
     rows += [(40, "login password=correcthorse now"), (41, "call (555) 123-4567 now"), (42, "iban GB00 TEST 1234 5678 9012 34 now"),
-             (43, 'the password: "correct horse staple" now')]
+             (43, 'the password: "correct horse staple" now'), (44, f'the password: "{"correct horse " * 40}staple" now')]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    masked = {r.doc_id: r.text for r in personal_data.with_masked_text(docs, personal_data.fit(docs)).collect()}
-    assert [masked[k] for k in range(40, 44)] == ["login password=<SECRET> now", "call <NUMBER> now", "iban <SECRET> now",
-                                                  'the password: "<SECRET>" now']
+    chances = personal_data.fit(docs)
+    masked = {r.doc_id: r.text for r in personal_data.with_masked_text(docs, chances).collect()}
+    many = spark.createDataFrame([(1, 'password="' * 20000)], docs.schema)
+    assert personal_data.with_masked_text(many, chances).where("text is not null").count() == 1
+    assert [masked[k] for k in range(40, 45)] == ["login password=<SECRET> now", "call <NUMBER> now", "iban <SECRET> now",
+                                                  'the password: "<SECRET>" now', 'the password: "<SECRET>" now']
 
 
 def test_passages_match_a_search_for_runs_of_50_words(spark):
