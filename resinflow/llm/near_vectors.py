@@ -23,9 +23,10 @@ from resinflow.llm.components import components, stored
 from resinflow.llm.labels import HASH_RANGE
 from resinflow.sources.tables import read_table
 
-NODE_ROWS = 2048
+NODE_ROWS = 16384  # larger nodes send each vector to fewer others; a task holds two of them
 SAMPLE = 4096
 LEAF = 256
+BLOCK = 512  # rows compared at once with another side
 CHILDREN = 64
 SLACK = 1e-6  # of a distance, for rounding; pairs this near to a bound are compared
 
@@ -77,7 +78,7 @@ def near_pairs(points: np.ndarray, weight: np.ndarray, left: Node, right: Node,
     """
     reach = float(np.sqrt(2 - 2 * cosine))
     near, links = np.zeros(len(points), dtype=np.int64), [np.zeros((0, 2), np.int64)]
-    waiting = [(left, right)]
+    waiting, held = [(left, right)], 0
     while waiting:
         a, b = waiting.pop()
         apart = float(distances(a.centre[None], b.centre[None])[0, 0])
@@ -96,14 +97,20 @@ def near_pairs(points: np.ndarray, weight: np.ndarray, left: Node, right: Node,
         elif b.children:
             waiting += [(a, y) for y in b.children]
         else:
-            close = points[a.rows] @ points[b.rows].T >= cosine
-            rows = np.flatnonzero(close.any(axis=1))
-            some = close[rows]
-            near[a.rows[rows]] += some @ weight[b.rows]
-            if a is not b:
-                near[b.rows] += weight[a.rows[rows]] @ some
-            at, to = np.nonzero(some)
-            links.append(np.stack([a.rows[rows[at]], b.rows[to]], axis=1))
+            for start in range(0, len(a.rows), BLOCK):
+                block = a.rows[start:start + BLOCK]
+                close = points[block] @ points[b.rows].T >= cosine
+                rows = np.flatnonzero(close.any(axis=1))
+                some = close[rows]
+                near[block[rows]] += some @ weight[b.rows]
+                if a is not b:
+                    near[b.rows] += weight[block[rows]] @ some
+                at, to = np.nonzero(some)
+                links.append(np.stack([block[rows[at]], b.rows[to]], axis=1))
+                held += len(at)
+                if held > 4 * len(points):  # fewer links connect the same points
+                    links = [_forest(np.concatenate(links), len(points))]
+                    held = len(links[0])
     return near, np.concatenate(links)
 
 

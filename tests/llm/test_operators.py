@@ -344,3 +344,24 @@ def test_passages_match_a_search_for_runs_of_50_words(spark):
     docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string").repartition(3)
     found = {r.doc_id: {k for span in r.spans for k in range(*span)} for r in repeats.repeated_passages(docs).collect()}
     assert found == {number: covered for number, covered in want.items() if covered}
+
+
+def test_near_pairs_over_several_blocks_equal_all_pairs():
+    # made-up vectors: loose ones, which prune nothing, and a group dense enough to shorten its links
+    random = np.random.default_rng(5)
+    loose, dense = random.normal(size=(1300, 16)), random.normal(size=16) + 0.12 * random.normal(size=(700, 16))
+    points = np.concatenate([loose, dense])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    weight = random.integers(1, 4, len(points))
+    close = points @ points.T >= 0.95
+    want = near_vectors._forest(np.argwhere(close), len(points))
+    rows = np.arange(len(points))
+    whole = near_vectors.cover_tree(points, rows, points[0])
+    near, links = near_vectors.near_pairs(points, weight, whole, whole, 0.95)
+    assert (near == close @ weight).all()
+    assert (near_vectors._forest(links, len(points)) == want).all()
+    left, right = (near_vectors.cover_tree(points, side, points[side[0]]) for side in (rows[::2], rows[1::2]))
+    near, links = near_vectors.near_pairs(points, weight, left, right, 0.95)
+    across = close & ((rows[:, None] + rows) % 2 == 1)
+    assert (near == across @ weight).all()
+    assert (near_vectors._forest(links, len(points)) == near_vectors._forest(np.argwhere(across), len(points))).all()
