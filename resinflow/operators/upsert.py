@@ -6,6 +6,9 @@ month-partitioned Parquet table, rewriting only the months a batch touches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +83,18 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
+@contextmanager
+def computed_once(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``rows`` written under the shared checkpoint folder and read from there, so that several steps can use them.
+    The written copy is removed at the end."""
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, name)
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        _remove_own_folder(spark, path)
+
+
 def batch_months(rows: DataFrame, date_column: str = "dt") -> list:
     """The distinct months of a batch's rows (at most one per calendar
     month, so collecting them is bounded by the calendar, not the data)."""
@@ -95,20 +110,21 @@ def read_months(spark: SparkSession, table_dir: str, months: list) -> DataFrame
     return spark.read.parquet(table_dir).where(F.col(MONTH_PARTITION).isin(months) | F.col(MONTH_PARTITION).isNull()).drop(MONTH_PARTITION)
 
 
-def replace_months(spark: SparkSession, merged: DataFrame, table_dir: str, date_column: str = "dt") -> None:
+def replace_months(spark: SparkSession, merged: DataFrame, table_dir: str, key: list[str], date_column: str = "dt") -> None:
     """Write ``merged`` over the months it holds, leaving other months alone.
 
+    Every file covers its own range of the table's ``key`` and is sorted by it,
+    the date last, so that reading one series skips most of the table. Files
+    follow the ranges, so a large month is split across tasks.
+
     ``merged`` is staged under the shared checkpoint folder first, so the
     write never overwrites files the same plan reads; a failure before the
     final write leaves the table as it was.
     """
-    staging = scratch_path(spark, "merge-staging")
-    merged.withColumn(MONTH_PARTITION, F.trunc(F.col(date_column), "MM")).write.parquet(staging)
-    # one shuffle on the month sizes the files (about one per month, a large
-    # month split across tasks by adaptive execution)
-    spark.read.parquet(staging).hint("rebalance", MONTH_PARTITION).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_PARTITION).parquet(table_dir)
-    _remove_own_folder(spark, staging)
+    order = [MONTH_PARTITION, *(c for c in key if c != date_column), date_column]
+    with computed_once(merged.withColumn(MONTH_PARTITION, F.trunc(F.col(date_column), "MM")), "merge-staging") as rows:
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_PARTITION).parquet(table_dir)
 
 
 def upsert_table(spark: SparkSession, rows: DataFrame, key: list[str], table_dir: str,
@@ -128,13 +144,10 @@ def upsert_table(spark: SparkSession, rows: DataFrame, key: list[str], table_dir
     The batch is computed once: it is staged under the shared checkpoint
     folder, and its months and rows are read from there.
     """
-    batch = scratch_path(spark, "batch")
-    rows.write.parquet(batch)
-    rows = spark.read.schema(rows.schema).parquet(batch)
-    stored = read_months(spark, table_dir, batch_months(rows, date_column))
-    if stored is None:
-        stored = rows.withColumn("update_time", F.lit(None).cast("timestamp_ntz")).limit(0)
-    merged = upsert(stored, rows, key, update, run_ts, insert_only=insert_only)
-    replace_months(spark, merged, table_dir, date_column)
-    _remove_own_folder(spark, batch)
+    with computed_once(rows, "batch") as rows:
+        stored = read_months(spark, table_dir, batch_months(rows, date_column))
+        if stored is None:
+            stored = rows.withColumn("update_time", F.lit(None).cast("timestamp_ntz")).limit(0)
+        merged = upsert(stored, rows, key, update, run_ts, insert_only=insert_only)
+        replace_months(spark, merged, table_dir, key, date_column)
     return read_keyed(spark, table_dir)

@@ -51,7 +51,7 @@ def merge_observations(spark: SparkSession, incoming: DataFrame, folder: str) ->
         rows = rows.unionByName(stored.withColumn("_new", F.lit(False)))
     order = Window.partitionBy("prod_factory", "dt").orderBy(*[F.col(c).desc() for c in [*plants.VERSION, "_new"]])
     merged = _staged(rows.withColumn("_rank", F.rank().over(order)).where("_rank = 1").drop("_rank"), "merged")
-    replace_months(spark, merged.drop("_new"), folder)
+    replace_months(spark, merged.drop("_new"), folder, [*LINE, "dt"])
     return _staged(merged.where("_new").groupBy("prod_factory").agg(F.min("dt").alias("first_day")), "touched")
 
 
@@ -106,7 +106,7 @@ def apply_changes(spark: SparkSession, changes: DataFrame, daily_dir: str) -> No
     stored = read_months(spark, daily_dir, months)
     if stored is not None:
         rows = rows.unionByName(stored.join(changes.select(*LINE, "dt"), [*LINE, "dt"], "left_anti"))
-    replace_months(spark, rows, daily_dir)
+    replace_months(spark, rows, daily_dir, [*LINE, "dt"])
 
 
 def load_articles(spark: SparkSession, tables_dir: str, table_dir: str, polymer: str, new: DataFrame, as_of: str) -> DataFrame:

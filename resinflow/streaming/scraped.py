@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resinflow.plans.scraped import LANDING, SCRAPED_COLUMNS, clean_quotes, landing_kind, read_landed_quotes
-from resinflow.streaming.runner import file_stream, run_available
+from resinflow.streaming.runner import MAX_FILES, file_stream, run_available
 
 
 def row_key() -> F.Column:
@@ -49,7 +49,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
 
 
 def land_scraped_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                        max_files: int = 1) -> None:
+                        max_files: int = MAX_FILES) -> None:
     """Land every crawl file now in ``source_dir`` that earlier runs have not."""
     stream = file_stream(spark, source_dir, max_files)
     run_available(stream, lambda df, batch_id: land_batch(spark, df, out_dir), checkpoint)

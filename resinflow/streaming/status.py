@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resinflow.functions.dates import is_date_header
-from resinflow.operators.upsert import batch_months, read_keyed, read_months, replace_months
+from resinflow.operators.upsert import batch_months, computed_once, read_keyed, read_months, replace_months
 from resinflow.operators.versions import newest_group_rows
 from resinflow.plans.plants import USE_HEADER, canonicalise, named_rows, number_lines
 from resinflow.sources import articles as A
-from resinflow.streaming.runner import file_stream, run_available
+from resinflow.streaming.runner import MAX_FILES, file_stream, run_available
 
 STATUS_KEY = ["prod_factory", "dt"]
 VERSION = ["published", "article_seq"]
@@ -38,18 +38,18 @@ def status_rows(articles: DataFrame, alias_df: DataFrame) -> DataFrame:
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, alias_df: DataFrame,
                 table_dir: str) -> None:
-    incoming = status_rows(batch, alias_df)
-    months = batch_months(incoming)
-    if not months:
-        return
-    stored = read_months(spark, table_dir, months)
-    # a replayed batch brings rows already stored; keep each once
-    rows = incoming if stored is None else stored.unionByName(incoming).distinct()
-    replace_months(spark, newest_group_rows(rows, STATUS_KEY, VERSION), table_dir)
+    with computed_once(status_rows(batch, alias_df), "status-batch") as incoming:
+        months = batch_months(incoming)
+        if not months:
+            return
+        stored = read_months(spark, table_dir, months)
+        # a replayed batch brings rows already stored; keep each once
+        rows = incoming if stored is None else stored.unionByName(incoming).distinct()
+        replace_months(spark, newest_group_rows(rows, STATUS_KEY, VERSION), table_dir, [*STATUS_KEY, "prod_line_id"])
 
 
 def load_status_stream(spark: SparkSession, source_dir: str, alias_df: DataFrame, table_dir: str,
-                       checkpoint: str, max_files: int = 1) -> None:
+                       checkpoint: str, max_files: int = MAX_FILES) -> None:
     stream = file_stream(spark, source_dir, max_files)
     run_available(stream, lambda df, bid: merge_batch(spark, df, bid, alias_df, table_dir), checkpoint)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from resinflow.operators.fill import fill_daily, fill_workdays, forward_fill
 from resinflow.operators.intervals import expand_days, expand_months, month_loss
 from resinflow.operators.pivot import pivot_series
-from resinflow.operators.upsert import upsert
+from resinflow.operators.upsert import upsert, upsert_table
 from resinflow.operators.versions import newest_group_rows, newest_per_key
 
 D = dt.date
@@ -105,7 +105,6 @@ def test_upsert_updates_inserts_rejects_null_keys_and_is_idempotent(spark):
 
 def test_upsert_table_rewrites_only_the_months_a_batch_touches(spark, tmp_path):
     import glob
-    from resinflow.operators.upsert import upsert_table
     table = str(tmp_path / "keyed")
     schema = "k string, dt date, p double"
     first = spark.createDataFrame([("a", D(2026, 1, 5), 1.0), ("a", D(2026, 2, 5), 2.0)], schema)
@@ -131,3 +130,16 @@ def test_upsert_matches_null_key_parts(spark):
     source = spark.createDataFrame([("a", None, 2.0), ("b", None, 3.0)], "k string, place string, p double")
     merged = upsert(target, source, ["k", "place"])
     assert sorted((r.k, r.place, r.p) for r in merged.collect()) == [("a", None, 2.0), ("b", None, 3.0)]
+
+
+def test_reading_one_series_skips_most_of_a_keyed_table(spark, tmp_path):
+    rows = spark.range(20000).selectExpr("concat('series ', id % 1000) as k", "date '2026-01-01' + int(id / 1000) as dt", "id as v")
+    spark.conf.set("parquet.page.row.count.limit", "200")
+    try:
+        out = upsert_table(spark, rows, ["dt", "k"], str(tmp_path / "keyed"))
+    finally:
+        spark.conf.unset("parquet.page.row.count.limit")
+    one = out.where("k = 'series 77'")
+    assert len(one.collect()) == 20
+    scan = one._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert 20 <= scan.metrics().apply("numOutputRows").value() <= 400

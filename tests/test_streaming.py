@@ -41,13 +41,29 @@ def test_rates_stream_keeps_newest_even_when_older_arrives_late(spark):
     assert got == want
 
 
-def test_rates_stream_replayed_batch_changes_nothing(spark):
+def _files(folder):
+    return {os.path.join(at, name) for at, _, names in os.walk(folder) for name in names if name.startswith("part-")}
+
+
+def test_rates_stream_writes_only_months_with_changed_rates(spark):
     root = _folder("rates-replay")
-    wave = [(1, "200", TS(2026, 3, 1), [_entity(1, "2026-03-01", "55.0")])]
-    df = spark.createDataFrame(wave, RATE_SCHEMA)
-    rates.merge_batch(spark, df, 0, f"{root}/table")
-    rates.merge_batch(spark, df, 0, f"{root}/table")
-    assert rates.read_rates(spark, f"{root}/table").count() == 1
+
+    def arrive(*responses):
+        spark.createDataFrame(responses, RATE_SCHEMA).write.mode("append").parquet(f"{root}/source")
+        before = _files(f"{root}/table")
+        rates.load_rates_stream(spark, f"{root}/source", f"{root}/table", f"{root}/cp")
+        return {os.path.basename(os.path.dirname(f)) for f in before ^ _files(f"{root}/table")}
+
+    march, april = "dt_month=2026-03-01", "dt_month=2026-04-01"
+    assert arrive((5, "200", TS(2026, 5, 1), [_entity(1, "2026-03-01", "55.0"), _entity(2, "2026-04-01", None)])) == {march, april}
+    assert arrive((4, "200", TS(2026, 4, 30), [_entity(1, "2026-03-01", "50.0")])) == set()  # late and older
+    assert arrive((6, "200", TS(2026, 5, 2), [_entity(3, "2026-04-01", "60.0")])) == {april}
+    batch = rates.newest_so_far(spark.read.parquet(f"{root}/source"))
+    before = _files(f"{root}/table")
+    rates.merge_batch(spark, batch, f"{root}/table")  # as after a failure between the merge and its commit
+    assert _files(f"{root}/table") == before
+    assert sorted((r.dt.month, r.operating_rate) for r in rates.read_rates(spark, f"{root}/table").collect()) \
+        == [(3, "55.0"), (4, "60.0")]
 
 
 SCRAPED_SCHEMA = ("dt date, po_code string, prod_name string, prod_market string, prod_specifications string, "
