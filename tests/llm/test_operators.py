@@ -4,6 +4,7 @@ import bisect
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -121,7 +122,7 @@ def test_personal_data_spans(spark, none):
     masked = {r.doc_id: r.text for r in personal_data.with_masked_text(docs, chances).collect()}
     assert masked[3] == f"{prose(3, 5)} password=<SECRET> and mail <EMAIL> now, version 3."
     assert masked[41] is None
-    assert not personal_data.fit(none).any()
+    assert not personal_data.fit(none).chances.any()
 
 
 def test_near_vectors_match_all_pairs(spark):
@@ -365,3 +366,41 @@ def test_near_pairs_over_several_blocks_equal_all_pairs():
     across = close & ((rows[:, None] + rows) % 2 == 1)
     assert (near == across @ weight).all()
     assert (near_vectors._forest(links, len(points)) == near_vectors._forest(np.argwhere(across), len(points))).all()
+
+
+def test_names_are_learned_and_masked(spark):
+    # All people here are made up. "Stone" and "Market" are also ordinary words.
+    people = ["Orla Venn", "Tavi Brask", "Ilse Quorn", "Remo Stone"]
+    rows = [(k, f"{prose(k, 8)} and {('Dr. ', 'my name is ', 'Frau ', 'Mr ')[k // 4 % 4]}{people[k % 4]} wrote, then {people[k % 4].split()[0]} left.") for k in range(48)]
+    rows += [(100 + k, f"the stone lay in the Market by a stone and a Stone near {prose(k, 20)}") for k in range(300)]
+    rows += [(400, "yesterday Orla Venn met Tavi at the Market"), (401, "a Stone fell"), (402, "HerrMann and Dr. nobody"),
+             (403, "write to Orla@venn.example.org"), (404, None), (405, ""), (406, "Prof. Dr. Zelda Unseen came"), (407, "Orla " * 20000)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")
+    finder = personal_data.fit(docs)
+    assert finder.names == {"Orla", "Venn", "Tavi", "Brask", "Ilse", "Quorn", "Remo"}
+    masked = {r.doc_id: r.text for r in personal_data.with_masked_text(docs, finder).collect()}
+    assert all(masked[k].endswith("<NAME> wrote, then <NAME> left.") for k in range(48))
+    assert masked[400] == "yesterday <NAME> met <NAME> at the Market"
+    assert [masked[k] for k in (401, 402, 403, 404, 405)] == ["a Stone fell", "HerrMann and Dr. nobody", "write to <EMAIL>", None, ""]
+    assert masked[406] == "Prof. Dr. <NAME> came"
+    assert all(masked[k] == text for k, text in rows if 100 <= k < 400)
+    spans = personal_data.with_spans(docs, finder, ["doc_id"]).where("doc_id = 400").first()
+    assert (spans.n_spans, spans.spans) == (2, "name:10:19,name:24:28")
+
+
+def test_fixed_personal_data_matches_plain_patterns():
+    rng, plain = random.Random(9), {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def luhn(digits):
+        return sum(int(d) if k % 2 == 0 else sum(map(int, str(2 * int(d)))) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+    keeps = {"email": lambda m: True, "ip": lambda m: all(int(p) <= 255 for p in m.split(".")),
+             "card": lambda m: 16 <= len(re.sub("[ -]", "", m)) <= 19 and luhn(re.sub("[ -]", "", m)),
+             "phone": lambda m: 8 <= len(re.sub("[^0-9]", "", m)) <= 15}
+    pieces = ["4111 1111 1111 1111", "1.2.3.4", "a.b@c.d", "+1 555", "@", ".", " ", "-", "+", "0", "1", "25", "255", "(", ")", "x", "é", "%"]
+    for _ in range(20000):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 12)))
+        want = [(k, *m.span()) for k, (kind, pattern) in enumerate(plain.items()) for m in re.finditer(pattern, text) if keeps[kind](m.group())]
+        assert personal_data.fixed_spans(text) == want, text
