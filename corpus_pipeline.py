@@ -13,7 +13,7 @@ from resinflow.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects; it learns from all labelled documents."""
+    """Drop the documents that the classifier rejects; it learns from at most ``quality.TRAINING_ROWS`` labelled ones."""
     model = quality.fit(labels.labelled_texts(docs, read_table(spark, sf_dir, "labels"), "quality", quality.TRAINING_ROWS))
     return quality.filtered(docs, model)
 
