@@ -182,6 +182,6 @@ def fit_languages(docs: DataFrame, labelled: DataFrame) -> Mixer:
 
 
 def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's rate in a mix that lifts the smaller languages."""
+    """Each document's rate in a mix that lifts the smaller languages, told apart by at most ``LABELLED_ROWS`` documents."""
     docs = read_table(spark, tables_dir, "documents")
     return with_rates(docs, fit_languages(docs, read_table(spark, tables_dir, "labels")), ["doc_id"])

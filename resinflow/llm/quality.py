@@ -140,7 +140,7 @@ def filtered(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality of every document, learned from the labels outside one fold of five."""
+    """Quality of every document, learned from at most ``TRAINING_ROWS`` labels outside one fold of five."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
     model = fit(labelled_texts(docs, labels, "quality", TRAINING_ROWS))

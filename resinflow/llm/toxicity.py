@@ -151,7 +151,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> Dat
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity of every document, learned from the labels outside one fold of four."""
+    """Toxicity of every document, learned from at most ``TRAINING_ROWS`` labels outside one fold of four."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").where(fold("doc_id", 4) != 2)
     model = fit(labelled_texts(docs, labels, "toxic", TRAINING_ROWS))
