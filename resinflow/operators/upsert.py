@@ -150,4 +150,5 @@ def upsert_table(spark: SparkSession, rows: DataFrame, key: list[str], table_dir
             stored = rows.withColumn("update_time", F.lit(None).cast("timestamp_ntz")).limit(0)
         merged = upsert(stored, rows, key, update, run_ts, insert_only=insert_only)
         replace_months(spark, merged, table_dir, key, date_column)
-    return read_keyed(spark, table_dir)
+    stored = read_keyed(spark, table_dir)
+    return spark.createDataFrame([], merged.schema) if stored is None else stored  # an empty batch makes no table

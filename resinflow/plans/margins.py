@@ -165,10 +165,10 @@ LOOKBACK_DAYS = 30
 
 def default_run_date(spark: SparkSession, tables_dir: str) -> str:
     """The day after the newest day any margin-input code is quoted: the run
-    date of a daily refresh over this feed."""
+    date of a daily refresh over this feed. Today if there is no quote."""
     last = read_table(spark, tables_dir, "market_series").where(F.col("wind_code").isin(PANEL_CODES)) \
         .agg(F.max("dt")).first()[0]
-    return str(last + _dt.timedelta(days=1))
+    return str(last + _dt.timedelta(days=1) if last else _dt.date.today())
 
 
 def margin_refresh_lookback(spark: SparkSession, tables_dir: str, as_of: str | None = None,

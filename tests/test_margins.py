@@ -124,3 +124,11 @@ def test_backfill_round_trip_keeps_rows_and_update_times(spark, sf, full, tmp_pa
     assert times == {dt.datetime(2026, 1, 1)}
     assert as_set(again.select("po_code", "dt", "po_profit").collect()) == \
         as_set(full.select("po_code", "dt", "po_profit").collect())
+
+
+def test_lookback_over_a_feed_without_quotes_is_empty(spark, sf001, tmp_path):
+    for table in os.listdir(sf001):
+        if table != "market_series.parquet":
+            os.symlink(os.path.join(sf001, table), tmp_path / table)
+    spark.read.parquet(os.path.join(sf001, "market_series.parquet")).limit(0).write.parquet(str(tmp_path / "market_series.parquet"))
+    assert margins.margin_refresh_lookback(spark, str(tmp_path)).count() == 0
