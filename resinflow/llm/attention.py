@@ -1,10 +1,11 @@
 """A small causal self-attention model in numpy, over a reduced set of subword symbols.
 
-A position's vector and what its attention head gathers from earlier positions
-give a hidden vector, which predicts the class of the next symbol. Frequent
-symbols are classes of their own; the others share a class with symbols of
-similar frequency and have their corpus share within it. A class holds either
-symbols that open a word or symbols that go on with one, so the chance that a word ends is a sum of class chances.
+The last two symbols and what an attention head gathers from all earlier ones in
+reach give a hidden vector. The head looks back once for every ``STEP`` symbols.
+The hidden vector predicts the group of the next symbol and then its class in the
+group. Frequent symbols are classes of their own; the others share a class with symbols of
+similar frequency and have their corpus share within it. A group holds either
+symbols that open a word or symbols that go on with one, so the chance that a word ends is a sum of group chances.
 """
 
 from __future__ import annotations
@@ -14,25 +15,28 @@ from dataclasses import dataclass
 import numpy as np
 
 SYMBOLS = 4096
-CLASSES = 128
-SHARED = 16  # classes of rarer symbols, for those that open a word and for the others
+GROUPS = 16
+MEMBERS = 16  # classes of a group
+SHARED = 32  # classes of rarer symbols, for those that open a word and for the others
 DIM = 16
 WINDOW = 32
 STRIDE = 24  # symbols that a window scores, its last ones; those before them are context only
+STEP = 3
 END = 0
 AT_ONCE = 128  # windows
 
-SHAPES = {"symbol": (SYMBOLS, DIM), "place": (WINDOW, DIM), "query": (DIM, DIM), "key": (DIM, DIM), "value": (DIM, DIM),
-          "own": (DIM, DIM), "seen": (DIM, DIM), "out": (DIM, CLASSES), "bias": (CLASSES,)}
+SHAPES = {"symbol": (SYMBOLS, DIM), "place": (WINDOW, DIM), "look": (DIM, DIM), "own": (DIM, DIM),
+          "before": (DIM, DIM), "seen": (DIM, DIM), "group": (DIM, GROUPS), "member": (GROUPS, DIM, MEMBERS),
+          "group_bias": (GROUPS,), "member_bias": (GROUPS, MEMBERS)}
 SIZE = sum(int(np.prod(shape)) for shape in SHAPES.values())
-OUTPUTS = slice(SIZE - (DIM + 1) * CLASSES, SIZE)  # the weights behind the hidden vector
-_CAUSAL = np.tril(np.ones((WINDOW, WINDOW), dtype=np.float32))[-STRIDE:]
+OUTPUTS = slice(SIZE - (DIM + 1) * GROUPS * (MEMBERS + 1), SIZE)  # the weights behind the hidden vector
+_CAUSAL = np.tril(np.ones((WINDOW, WINDOW), dtype=np.float32))[-STRIDE::STEP]
 _ONES = np.ones((WINDOW, 1), dtype=np.float32)
 
 
 @dataclass
 class Classes:
-    """Each symbol's class and log share of it, and which classes hold symbols that open a word."""
+    """Each symbol's class (``MEMBERS`` to a group) and log share of it, and which groups hold symbols that open a word."""
 
     of: np.ndarray
     share: np.ndarray
@@ -41,19 +45,18 @@ class Classes:
 
 
 def sort_into_classes(counts: np.ndarray, opens: np.ndarray) -> Classes:
-    """Classes for symbols by how often they occur and whether they open a word."""
+    """Classes for symbols by how often they occur and whether they open a word; each kind has half of the groups."""
     counts = counts + 0.5
-    order = np.argsort(-counts, kind="stable")
-    single = order[:CLASSES - 2 * SHARED]
-    of, opening = np.empty(len(counts), np.int64), np.zeros(CLASSES, bool)
-    of[single], opening[:len(single)] = np.arange(len(single)), opens[single]
-    for side, first in ((True, len(single)), (False, len(single) + SHARED)):
-        rest = order[len(single):][opens[order[len(single):]] == side]
+    of, half = np.empty(len(counts), np.int64), GROUPS * MEMBERS // 2
+    for side, first in ((True, 0), (False, half)):
+        order = np.flatnonzero(opens == side)
+        order = order[np.argsort(-counts[order], kind="stable")]
+        single, rest = order[:half - SHARED], order[half - SHARED:]
+        of[single] = first + np.arange(len(single))
         mass = np.cumsum(counts[rest])
-        of[rest] = first + np.minimum(SHARED * mass // max(1.0, mass[-1] + 1), SHARED - 1) if len(rest) else first
-        opening[first:first + SHARED] = side
-    weight = np.bincount(of, counts, CLASSES)
-    return Classes(of, np.log(counts / weight[of]).astype(np.float32), opening, weight)
+        of[rest] = first + half - SHARED + (np.minimum(SHARED * mass // (mass[-1] + 1), SHARED - 1) if len(rest) else 0)
+    weight = np.bincount(of, counts, GROUPS * MEMBERS)
+    return Classes(of, np.log(counts / weight[of]).astype(np.float32), np.arange(GROUPS) < GROUPS // 2, weight)
 
 
 def views(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -67,85 +70,114 @@ def views(flat: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def initial(classes: Classes, seed: int = 1) -> np.ndarray:
-    """Random weights; the biases say how often each class occurs."""
+    """Random weights; the biases say how often each group and class occurs. A class without symbols has no chance."""
     flat = (np.random.default_rng(seed).normal(0, 0.3, SIZE)).astype(np.float32)
-    views(flat)["bias"][:] = np.log((classes.weight + 0.5) / (classes.weight + 0.5).sum())
+    weight = classes.weight.reshape(GROUPS, MEMBERS)
+    total = np.maximum(weight.sum(axis=1), 1e-9)
+    views(flat)["group_bias"][:] = np.log(total / total.sum())
+    views(flat)["member_bias"][:] = np.log(np.maximum(weight / total[:, None], 1e-9))
     return flat
 
 
 def log_chances(flat: np.ndarray, classes: Classes, windows: np.ndarray, counted: np.ndarray | None = None,
-                gradient: np.ndarray | None = None, deep: bool = True) -> tuple[np.ndarray, np.ndarray]:
+                gradient: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Natural log probability of the last ``STRIDE`` symbols of each window, each given those before it,
     and of any symbol that opens a word in its place.
 
     ``windows`` has ``WINDOW`` + 1 symbols a row. A given ``gradient`` receives
-    that of the mean log loss over the ``counted`` ones among the predictions, for the ``OUTPUTS`` alone unless ``deep``.
+    that of the mean log loss over the ``counted`` ones among the predictions.
     """
-    p, scale = views(flat), np.float32(DIM ** -0.5)
+    p, n, count = views(flat), len(windows), len(windows) * STRIDE
+    flatly = lambda a: a.reshape(-1, a.shape[-1])
     x = p["symbol"].take(windows[:, :-1], axis=0)
     x += p["place"]
-    late = np.ascontiguousarray(x[:, -STRIDE:])
-    query, key, value = late @ (p["query"] * scale), x @ p["key"], x @ p["value"]
-    share = query @ np.ascontiguousarray(key.transpose(0, 2, 1))
+    late, before, asking = (flatly(x[:, some]) for some in (slice(-STRIDE, None), slice(-STRIDE - 1, -1), slice(-STRIDE, None, STEP)))
+    query = (asking @ p["look"]).reshape(n, -1, DIM)
+    share = query @ x.transpose(0, 2, 1)
     np.exp(np.minimum(share, 30, out=share), out=share)
     share *= _CAUSAL
-    total = share @ _ONES
-    gathered = share @ value
-    gathered /= total
+    share /= share @ _ONES
+    gathered = flatly(share @ x)
     h = late @ p["own"]
-    h += gathered @ p["seen"]
-    h = np.tanh(h, out=h).reshape(-1, DIM)
+    h += before @ p["before"]
+    h = h.reshape(-1, STEP * DIM)
+    h += gathered @ np.tile(p["seen"], STEP)
+    h = h.reshape(-1, DIM)
+    h /= 1 + np.abs(h)
 
     symbol = windows[:, -STRIDE:].ravel()
-    of, each = classes.of[symbol], np.arange(len(h))
-    outer = h @ p["out"]
-    outer += p["bias"]
-    np.exp(outer, out=outer)
-    sums = outer @ np.stack([np.ones(CLASSES), classes.opening], axis=1).astype(np.float32)
-    logs = np.log(outer[each, of] / sums[:, 0]) + classes.share[symbol]
-    opening = np.log(sums[:, 1] / sums[:, 0])
+    of, each = classes.of[symbol], np.arange(count)
+    order = np.argsort((of // MEMBERS).astype(np.uint8), kind="stable")  # each group's predictions side by side
+    group, member = np.divmod(of[order], MEMBERS)
+    ends = np.searchsorted(group, np.arange(GROUPS + 1))
+    runs = [(k, slice(ends[k], ends[k + 1])) for k in range(GROUPS) if ends[k] < ends[k + 1]]
+    h = h.take(order, axis=0)
+    groups = h @ p["group"]
+    groups += p["group_bias"]
+    members = np.empty((count, MEMBERS), np.float32)
+    for k, run in runs:
+        np.matmul(h[run], p["member"][k], out=members[run])
+        members[run] += p["member_bias"][k]
+    np.exp(groups, out=groups)
+    np.exp(members, out=members)
+    sums = groups @ np.stack([np.ones(GROUPS), classes.opening], axis=1).astype(np.float32)
+    total, within = sums[:, 0], members @ np.ones(MEMBERS, np.float32)
+    logs, opening = np.empty(count, np.float32), np.empty(count, np.float32)
+    logs[order] = np.log(groups[each, group] / total * (members[each, member] / within))
+    logs += classes.share[symbol]
+    opening[order] = np.log(sums[:, 1] / total)
     if gradient is not None:
-        g, part = views(gradient), (counted.ravel() / max(1, counted.sum())).astype(np.float32)
-        outer *= (part / sums[:, 0])[:, None]
-        outer[each, of] -= part
-        g["out"] += h.T @ outer
-        g["bias"] += outer.sum(axis=0)
-    if gradient is not None and deep:
-        slope = (outer @ p["out"].T * (1 - h ** 2)).reshape(late.shape)
-        flatly = lambda a, b: a.reshape(-1, DIM).T @ b.reshape(-1, DIM)
-        g["own"] += flatly(late, slope)
-        g["seen"] += flatly(gathered, slope)
-        share /= total
-        of_gathered = slope @ p["seen"].T
-        of_share = of_gathered @ value.transpose(0, 2, 1)
-        of_score = share * (of_share - (of_share * share).sum(axis=2, keepdims=True))
-        of_value, of_key = share.transpose(0, 2, 1) @ of_gathered, of_score.transpose(0, 2, 1) @ query
-        of_query = of_score @ key * scale
-        g["query"] += flatly(late, of_query)
-        g["key"] += flatly(x, of_key)
-        g["value"] += flatly(x, of_value)
-        of_x = of_key @ p["key"].T + of_value @ p["value"].T
-        of_x[:, -STRIDE:] += slope @ p["own"].T + of_query @ p["query"].T
-        g["place"] += of_x.sum(axis=0)
-        for k in range(DIM):
-            g["symbol"][:, k] += np.bincount(windows[:, :-1].ravel(), of_x[:, :, k].ravel(), SYMBOLS).astype(np.float32)
+        g, part = views(gradient), (counted.ravel()[order] / max(1, counted.sum())).astype(np.float32)
+        groups *= (part / total)[:, None]
+        groups[each, group] -= part
+        members *= (part / within)[:, None]
+        members[each, member] -= part
+        g["group"] += h.T @ groups
+        g["group_bias"] += np.ones(count, np.float32) @ groups
+        back = groups @ p["group"].T
+        for k, run in runs:
+            g["member"][k] += h[run].T @ members[run]
+            g["member_bias"][k] += np.ones(run.stop - run.start, np.float32) @ members[run]
+            back[run] += members[run] @ p["member"][k].T
+        back *= np.square(1 - np.abs(h))
+        slope = np.empty_like(back)
+        slope[order] = back
+        by_step = slope.reshape(-1, STEP * DIM)
+        g["own"] += late.T @ slope
+        g["before"] += before.T @ slope
+        g["seen"] += (gathered.T @ by_step).reshape(DIM, STEP, DIM).sum(axis=1)
+        of_gathered = (by_step @ np.tile(p["seen"], STEP).T).reshape(n, -1, DIM)
+        of_share = of_gathered @ x.transpose(0, 2, 1)
+        of_share -= (of_share * share) @ _ONES
+        of_share *= share
+        of_query = flatly(of_share @ x)
+        g["look"] += asking.T @ of_query
+        of_x = np.concatenate([share, of_share], axis=1).transpose(0, 2, 1) @ np.concatenate([of_gathered, query], axis=1)
+        of_x[:, -STRIDE:] += (slope @ p["own"].T).reshape(n, STRIDE, DIM)
+        of_x[:, -STRIDE - 1:-1] += (slope @ p["before"].T).reshape(n, STRIDE, DIM)
+        of_x[:, -STRIDE::STEP] += (of_query @ p["look"].T).reshape(n, -1, DIM)
+        g["place"] += (np.ones(n, np.float32) @ of_x.reshape(n, -1)).reshape(WINDOW, DIM)
+        seen = windows[:, :-1].ravel().astype(np.uint16)
+        order = np.argsort(seen, kind="stable")
+        seen = seen[order]
+        first = np.flatnonzero(np.append(True, seen[1:] != seen[:-1]))
+        g["symbol"][seen[first]] += np.add.reduceat(flatly(of_x).take(order, axis=0), first, axis=0)
     return logs.reshape(-1, STRIDE), opening.reshape(-1, STRIDE)
 
 
-def train(flat: np.ndarray, classes: Classes, windows: np.ndarray, counted: np.ndarray, rate: float, deep: bool = True,
-          size: int = 128, seed: int = 1) -> np.ndarray:
-    """One pass of Adam steps over the windows in random order, for all weights or for the ``OUTPUTS`` alone."""
+def train(flat: np.ndarray, classes: Classes, windows: np.ndarray, counted: np.ndarray, rate: float, size: int = 256,
+          seed: int = 1) -> np.ndarray:
+    """One pass of Adam steps over the windows in random order, for all weights."""
     flat = flat.copy()
-    trained = slice(0, SIZE) if deep else OUTPUTS
-    mean, square = np.zeros_like(flat[trained]), np.zeros_like(flat[trained])
+    mean, square = np.zeros_like(flat), np.zeros_like(flat)
     steps = max(1, len(windows) // size)
     for step, rows in enumerate(np.array_split(np.random.default_rng(seed).permutation(len(windows)), steps)):
         gradient = np.zeros_like(flat)
-        log_chances(flat, classes, windows[rows], counted[rows], gradient, deep)
-        mean += 0.1 * (gradient[trained] - mean)
-        square += 0.01 * (gradient[trained] ** 2 - square)
+        log_chances(flat, classes, windows[rows], counted[rows], gradient)
+        mean += np.float32(0.1) * (gradient - mean)
+        square += np.float32(0.01) * (gradient * gradient - square)
         now = rate * (1 - step / steps) / (1 - 0.9 ** (step + 1)) * (1 - 0.99 ** (step + 1)) ** 0.5
-        flat[trained] -= np.float32(now) * mean / (np.sqrt(square) + np.float32(1e-8))
+        flat -= np.float32(now) * mean / (np.sqrt(square) + np.float32(1e-8))
     return flat
 
 

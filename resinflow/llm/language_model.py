@@ -2,9 +2,9 @@
 
 Both learn from all training documents: word counts are summed over the whole
 corpus, and so are the subword counts behind the attention model's symbols and
-classes. The model is begun on a bounded sample; its output layer is then
-trained in every task on all words of its documents, and the tasks' weights are
-averaged. A word's probability is half the attention model's, from its subwords
+classes. All weights of the attention model are trained on every word. The corpus
+is dealt into parts that grow; each task trains on its documents of a part, and the
+tasks' weights are averaged before the next part. A word's probability is half the attention model's, from its subwords
 and the chance that the word ends after them, and half the word's share of the
 corpus, so the probabilities of all words and the end add up to 1 at most.
 Words are scored in lower case with an end mark after the last.
@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,12 @@ from pyspark.sql import functions as F
 
 from resinflow.llm import attention
 from resinflow.llm.components import stored
-from resinflow.llm.labels import drawn, fold
+from resinflow.llm.labels import HASH_RANGE, fold
 from resinflow.llm.textcodes import span_codes, text_blocks, word_spans
 from resinflow.sources.tables import read_table
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-FIRST_ROWS = 2000
-FIRST_CHARS = 1 << 14  # longer texts take no part in the start; all take part in the training after it
+PARTS = ((1 / 256, 0.01), (1 / 32, 0.01), (1 / 4, 0.005), (1, 0.002))  # where each part of the corpus ends, and its learning rate
 PART_WORDS = 1 << 14
 PART_BYTES = 1 << 20
 WORD_SHARE = 0.5
@@ -68,6 +68,7 @@ class WordSymbols(dict):
         super().__init__()
         self.coder = tiktoken.Encoding("subwords", pat_str=PIECES, mergeable_ranks=symbols.ranks, special_tokens={})
         place = {number: 257 + k for k, number in enumerate(symbols.frequent)}
+        self.opens = _opens(symbols.ranks)
         self.code = [np.array([place[number]] if number in place else [1 + byte for byte in word], "<u2").tobytes()
                      for word, number in sorted(symbols.ranks.items(), key=lambda item: item[1])]
 
@@ -79,10 +80,28 @@ class WordSymbols(dict):
             self[word] = code
         return code
 
+    def learn(self, words: Iterable[bytes]) -> None:
+        """Look up all new words at once, which is faster than one by one."""
+        new = [word for word in {*words} if word not in self and len(word) <= 64]
+        if len(self) + len(new) > KEPT_WORDS:
+            self.clear()
+        if new:
+            numbers = self.coder.encode_ordinary(" " + b" ".join(new).decode())
+            first = [*np.flatnonzero(self.opens[numbers]).tolist(), len(numbers)]
+            codes = [*map(self.code.__getitem__, numbers)]
+            self.update(zip(new, (b"".join(codes[low:high]) for low, high in zip(first, first[1:]))))
+
     def spell(self, words: list[bytes]) -> bytes:
         return b"".join(map(self.__getitem__, words)) + b"\0\0"
 
 
+def _opens(ranks: dict[bytes, int]) -> np.ndarray:
+    """Which subword ids begin with a space, as only the first one of a word does."""
+    opens = np.zeros(max(ranks.values()) + 1, bool)
+    opens[[number for word, number in ranks.items() if word.startswith(b" ")]] = True
+    return opens
+
+
 def _words(text: pa.Scalar) -> list[bytes]:
     return text.as_buffer().to_pybytes().lower().split() if text.is_valid else []
 
@@ -95,17 +114,19 @@ def choose_symbols(docs: DataFrame, path: str) -> Symbols:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tiktoken.Encoding("subwords", pat_str=PIECES, mergeable_ranks=shared.value, special_tokens={})
-        seen: Counter[int] = Counter()
+        opens, texts = _opens(shared.value), 0
+        seen = np.zeros(len(opens), np.int64)
         for batch in batches:
             words: Counter[bytes] = Counter()
             for text in batch.column(0):
                 words.update(_words(text))
-            for word, n in words.items():
-                for number in coder.encode_ordinary(" " + word.decode()):
-                    seen[number] += n
-            seen[TEXTS] += batch.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int64()), pa.array(list(seen.values()), pa.int64())],
-                                         names=["number", "n"])
+            if words:
+                numbers = np.array(coder.encode_ordinary(" " + b" ".join(words).decode()))
+                often = np.fromiter(words.values(), np.int64, len(words))
+                np.add.at(seen, numbers, often[np.cumsum(opens[numbers]) - 1])
+            texts += batch.num_rows
+        found = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, TEXTS)), pa.array(np.append(seen[found], texts))], names=["number", "n"])
 
     seen = dict(docs.select("text").mapInArrow(count, "number long, n long").groupBy("number").sum("n").collect())
     several = {number for word, number in ranks.items() if len(word) > 1}
@@ -130,6 +151,7 @@ def spelt_parts(texts: Iterable[pa.Scalar], known: WordSymbols) -> Iterator[list
     held, size = [], 0
     for text in texts:
         words = _words(text)
+        known.learn(words)
         for low in range(0, max(1, len(words)), PART_WORDS):
             some = known.spell(words[low:low + PART_WORDS])
             held.append(some if low + PART_WORDS >= len(words) else some[:-2])
@@ -146,33 +168,31 @@ def windows_of(spelt: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(docs: DataFrame, path: str) -> tuple[Symbols, np.ndarray]:
-    """Train the attention model on all of ``docs`` (``doc_id``, ``text``)."""
-    short = docs.where(F.length("text") <= FIRST_CHARS)
-    ids = F.broadcast(drawn(short.where("doc_id is not null").select("doc_id"), FIRST_ROWS).distinct())
-    texts = sorted(_words(text) for text in short.join(ids, "doc_id").select("text").toArrow()["text"])
+    """Train all weights of the attention model on all of ``docs`` (``doc_id``, ``text``), each document once."""
     symbols = choose_symbols(docs, path)
-    windows, counted = windows_of([symbols.known.spell(words) for words in texts])
-    flat = attention.initial(symbols.classes)
-    for rate in (0.01, 0.01, 0.005):
-        flat = attention.train(flat, symbols.classes, windows, counted, rate)
-    shared = docs.sparkSession.sparkContext.broadcast((symbols, flat))
-
-    def train_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (symbols, flat), weight = shared.value, 0
-        for spelt in spelt_parts((text for batch in batches for text in batch.column(0)), symbols.known):
-            windows, counted = windows_of(spelt)
-            flat = attention.train(flat, symbols.classes, windows, counted, 0.002, deep=False, size=256)
-            weight += len(windows)
-        if weight:
-            outputs = np.append(flat[attention.OUTPUTS].astype(np.float64) * weight, weight)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(outputs), dtype=np.int32)), pa.array(outputs)], names=["place", "value"])
-
-    sums = docs.select("text").mapInArrow(train_on, "place int, value double").groupBy("place").agg(
-        F.sum("value").alias("value")).toArrow()
-    if sums.num_rows:
-        mean = np.zeros(sums.num_rows)
-        mean[sums["place"].to_numpy()] = sums["value"].to_numpy()
-        flat[attention.OUTPUTS] = mean[:-1] / mean[-1]
+    flat, context = attention.initial(symbols.classes), docs.sparkSession.sparkContext
+    shared_symbols, weights = context.broadcast(symbols), [f"w{k}" for k in range(attention.DIM)]
+    place, low = F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)), 0
+    for end, rate in PARTS:
+        shared, high = context.broadcast(flat), int(end * HASH_RANGE)
+
+        def train_on(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
+            symbols, flat, seen = shared_symbols.value, shared.value, 0
+            for spelt in spelt_parts((text for batch in batches for text in batch.column(0)), symbols.known):
+                windows, counted = windows_of(spelt)
+                flat = attention.train(flat, symbols.classes, windows, counted, rate)
+                seen += len(windows)
+            if seen:
+                rows = flat.astype(np.float64).reshape(-1, attention.DIM) * seen
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows), dtype=np.int32)), pa.array(np.full(len(rows), seen)),
+                                                  *map(pa.array, rows.T.copy())], names=["place", "seen", *weights])
+
+        part = docs.where((place >= low) & (place < high)).select("text")
+        trained = part.mapInArrow(train_on, ", ".join(["place int", "seen long", *(f"{w} double" for w in weights)])).groupBy("place").agg(
+            *((F.sum(w) / F.sum("seen")).alias(w) for w in weights)).orderBy("place").toArrow()
+        if trained.num_rows:
+            flat = np.stack([trained[w].to_numpy() for w in weights], axis=1).astype(np.float32).ravel()
+        low = high
     return symbols, flat
 
 
@@ -218,7 +238,9 @@ def language_scores(docs: DataFrame, training: DataFrame, path: str) -> DataFram
                 row = np.repeat(np.arange(high - low), np.diff(first))
                 base = np.bincount(row, np.where(found, worth[at], -1.0) - scale, high - low) + end_score
                 content = data.tobytes().lower()
-                spelt = [[*map(symbols.known.__getitem__, content[a:b].split()), b"\0\0"] for a, b in zip(bounds[:-1], bounds[1:])]
+                texts = [content[a:b].split() for a, b in zip(bounds[:-1], bounds[1:])]
+                symbols.known.learn(chain.from_iterable(texts))
+                spelt = [[*map(symbols.known.__getitem__, words), b"\0\0"] for words in texts]
                 spelt_words = [word for words in spelt for word in words]
                 word_ends = np.cumsum(np.fromiter(map(len, spelt_words), np.int64, len(spelt_words))) // 2
                 text_ends = np.cumsum([0, *map(len, spelt)])

@@ -262,6 +262,17 @@ def test_the_language_model_learns_from_every_word(spark, monkeypatch):
     assert len(parts) > 4 and b"".join(map(b"".join, parts)) == b"".join(symbols.known.spell(t.encode().split()) for _, t in rows)
 
 
+def test_all_weights_of_the_language_model_learn_from_every_document(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    long = "zebra " * 4000  # more than any sample of short texts would hold
+    docs = spark.createDataFrame([(k, prose(k, 30)) for k in range(40)] + [(99, long)], "doc_id long, text string").coalesce(1)
+    symbols, flat = language_model.fit(docs, path)
+    start = attention.views(attention.initial(symbols.classes))["symbol"]
+    moved = np.any(attention.views(flat)["symbol"] != start, axis=1)
+    seen = {symbol for _, text in docs.collect() for symbol in np.frombuffer(symbols.known.spell(text.encode().split()), "<u2")[:-1].tolist()}
+    assert all(moved[list(seen)])
+
+
 def test_short_texts_with_other_words_are_not_alike(spark):
     docs = spark.createDataFrame([(k, prose(k, 5 + k % 3)) for k in range(60)], "doc_id long, text string")
     assert docs.select(F.size(fingerprints.anchors("text")).alias("n")).where("n = 0").count() == 0
