@@ -49,6 +49,23 @@ def landing_kind() -> Column:
     return F.when(F.col("valid") == 1, F.lit("quotes")).otherwise(F.lit("quarantine"))
 
 
+SHARE_ROWS = 2_000_000  # a month with more rows is split between tasks
+
+
+def deal_by_month(quotes: DataFrame) -> DataFrame:
+    """Send equal quotes, and as far as it goes whole months, to the same task.
+
+    Adds ``month`` and ``share``, the part of a large month that a row's hash
+    puts it in. Rows can then be de-duplicated (by all columns, these two
+    included) and written by month without being shuffled again.
+    """
+    quotes = quotes.withColumn("month", F.trunc("dt", "MM"))
+    shares = quotes.groupBy(F.col("month").alias("_month")).agg((F.count(F.lit(1)) / SHARE_ROWS).cast("int").alias("_more"))
+    return quotes.join(F.broadcast(shares), F.col("month").eqNullSafe(F.col("_month"))) \
+        .withColumn("share", F.pmod(F.xxhash64(*SCRAPED_COLUMNS), F.col("_more") + 1)) \
+        .drop("_month", "_more").repartition("month", "share")
+
+
 def land_scraped_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
     """Land every distinct quote in one write, partitioned by landing kind and
     month: valid quotes under ``landing=quotes/``, unreadable prices under the
@@ -56,18 +73,22 @@ def land_scraped_prices(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     One write (instead of a filtered write per kind) cleans each row once:
     a filter on the validity flag would be pushed below the de-duplication
-    with the whole cleaning expression inlined into it. Rebalancing on kind
-    and month gives each month about one file of the advisory size, while
-    adaptive execution splits a month too large for one task.
+    with the whole cleaning expression inlined into it. Quotes are shuffled
+    once, by month, for the de-duplication and the write together; a month has
+    about one file, or several if it is large.
     """
     out_dir = out_dir or scratch_path(spark, "scraped")
-    landed = distinct_clean_quotes(spark, tables_dir) \
-        .withColumns({LANDING: landing_kind(), "month": F.trunc("dt", "MM")})
-    landed.hint("rebalance", LANDING, "month").write.mode("overwrite") \
-        .partitionBy(LANDING, "month").parquet(out_dir)
+    quotes = read_table(spark, tables_dir, "scraped_prices").select(*SCRAPED_COLUMNS)
+    write_landed(deal_by_month(quotes).distinct(), out_dir, "overwrite")
     return out_dir
 
 
+def write_landed(quotes: DataFrame, out_dir: str, mode: str) -> None:
+    """Clean distinct quotes dealt by month and write them by landing kind and month."""
+    clean_quotes(quotes).withColumn(LANDING, landing_kind()).select(*LANDED_COLUMNS, LANDING, "month") \
+        .write.mode(mode).partitionBy(LANDING, "month").parquet(out_dir)
+
+
 def read_landed_quotes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Landed valid and quarantined quotes in the landing job's columns."""
     return spark.read.parquet(out_dir).select(*LANDED_COLUMNS)

@@ -40,6 +40,24 @@ def test_scraped_landing_writes_months_and_quarantine(spark, sf001, data_root, w
     assert landed.select(*scraped.SCRAPED_COLUMNS).exceptAll(raw.distinct()).count() == 0
 
 
+@pytest.mark.parametrize("share_rows", [2_000_000, 50])
+def test_quotes_are_shuffled_once_to_be_landed(spark, monkeypatch, share_rows):
+    import datetime as dt
+    from resinflow.plans import scraped
+    monkeypatch.setattr(scraped, "SHARE_ROWS", share_rows)
+    day = [None, *(dt.date(2026, 1 + k % 3, 1 + k % 28) for k in range(84))]
+    rows = [(d, None, "地膜", "华东", str(k % 2), "厂A", None, "8500", "来源A", None) for k in range(4) for d in day]  # made-up quotes
+    types = {"dt": "date", "crawl_time": "timestamp"}
+    folder = scratch_path(spark, "quotes")
+    spark.createDataFrame(rows, ", ".join(f"{c} {types.get(c, 'string')}" for c in scraped.SCRAPED_COLUMNS)) \
+        .write.parquet(f"{folder}/scraped_prices.parquet")
+    landed = scraped.scraped_price_landing(spark, folder, f"{folder}/landed").select(*scraped.SCRAPED_COLUMNS)
+    assert sorted(map(tuple, landed.collect()), key=repr) == sorted(set(rows), key=repr)
+    quotes = spark.read.parquet(f"{folder}/scraped_prices.parquet")
+    plan = scraped.deal_by_month(quotes).distinct()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # one of them only counts the months' rows
+
+
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_article_landing_splits_valid_and_quarantine_in_one_layout(spark, sf001, data_root, which):
     import os
