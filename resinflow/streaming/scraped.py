@@ -1,10 +1,10 @@
 """Continuous landing of scraped quotes as crawl files arrive.
 
 Every micro-batch is cleaned like the batch landing job, de-duplicated within
-itself and against quotes already landed (by a key over all columns, read only
-for the batch's months), then appended in the batch landing's layout: valid
-quotes under ``landing=quotes/``, invalid ones under the quarantine
-``landing=quarantine/``, both by month. Replaying a batch appends nothing twice.
+itself and against quotes already landed (read only for the batch's months),
+then appended in the batch landing's layout: valid quotes under
+``landing=quotes/``, invalid ones under the quarantine ``landing=quarantine/``,
+both by month. Replaying a batch appends nothing twice.
 """
 
 from __future__ import annotations
@@ -13,17 +13,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resinflow.plans.scraped import LANDING, SCRAPED_COLUMNS, clean_quotes, landing_kind, read_landed_quotes
+from resinflow.plans.scraped import SCRAPED_COLUMNS, deal_by_month, read_landed_quotes, write_landed
 from resinflow.streaming.runner import MAX_FILES, file_stream, run_available
 
 
-def row_key() -> F.Column:
-    """Key of a whole quote row: equal rows, NULLs included, share it."""
-    whole = [F.col(c).cast("string").alias(c) for c in SCRAPED_COLUMNS]  # JSON would cut times to milliseconds
-    packed = F.to_json(F.struct(*whole), {"ignoreNullFields": "false"})
-    return F.sha2(packed, 256)
-
-
 def _landed(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -32,20 +25,18 @@ def _landed(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def land_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
-    rows = clean_quotes(batch.select(*SCRAPED_COLUMNS).distinct()) \
-        .withColumns({"row_key": row_key(), LANDING: landing_kind(), "month": F.trunc("dt", "MM")})
-    cached = rows.persist()
-    try:
-        rows = cached
-        seen = _landed(spark, out_dir)
-        if seen is not None:
-            months = rows.select("month").distinct()
-            seen = seen.join(months, "month", "left_semi").select(LANDING, "month", "row_key")
-            rows = rows.join(seen, [LANDING, "month", "row_key"], "left_anti")
-        rows.hint("rebalance", LANDING, "month").write.mode("append") \
-            .partitionBy(LANDING, "month").parquet(out_dir)
-    finally:
-        cached.unpersist()
+    """Append the quotes of ``batch`` that are not landed yet, each once.
+
+    They meet the landed ones in one shuffle by month, which also serves the write.
+    """
+    quotes = batch.select(*SCRAPED_COLUMNS, F.lit(0).alias("landed"))
+    seen = _landed(spark, out_dir)
+    if seen is not None:
+        months = F.broadcast(batch.select(F.trunc("dt", "MM").alias("_month")).distinct())
+        seen = seen.join(months, F.col("month").eqNullSafe(F.col("_month")), "left_semi")
+        quotes = quotes.unionByName(seen.select(*SCRAPED_COLUMNS, F.lit(1).alias("landed")))
+    new = deal_by_month(quotes).groupBy(*SCRAPED_COLUMNS, "month", "share").agg(F.max("landed").alias("landed")).where("landed = 0")
+    write_landed(new, out_dir, "append")
 
 
 def land_scraped_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -55,5 +46,5 @@ def land_scraped_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
     run_available(stream, lambda df, batch_id: land_batch(spark, df, out_dir), checkpoint)
 
 
-__all__ = ["land_batch", "land_scraped_stream", "read_landed_quotes", "row_key"]
+__all__ = ["land_batch", "land_scraped_stream", "read_landed_quotes"]
 

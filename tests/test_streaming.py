@@ -91,6 +91,15 @@ def test_scraped_stream_lands_each_distinct_row_once(spark):
     assert os.path.isdir(f"{root}/landed/landing=quarantine")
 
 
+def test_scraped_stream_lands_a_repeated_quote_without_a_day_once(spark):
+    root = _folder("scraped-null")
+    undated = (None, *_quote(1, "8500")[1:])
+    for wave in ([undated, _quote(2, "8600")], [undated, _quote(3, "--")]):
+        spark.createDataFrame(wave, SCRAPED_SCHEMA).write.mode("append").parquet(f"{root}/source")
+        scraped.land_scraped_stream(spark, f"{root}/source", f"{root}/landed", f"{root}/cp")
+    assert scraped.read_landed_quotes(spark, f"{root}/landed").groupBy("dt").count().where("count = 1").count() == 3
+
+
 ARTICLE_SCHEMA = ("doc_id string, article_seq bigint, report_type string, link string, title string, "
                   "upload_time string, pub_time string, data_list array<map<string,string>>")
 
