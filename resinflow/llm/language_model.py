@@ -33,7 +33,7 @@ from resinflow.llm.textcodes import span_codes, text_blocks, word_spans
 from resinflow.sources.tables import read_table
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-PARTS = ((1 / 256, 0.01), (1 / 32, 0.01), (1 / 4, 0.005), (1, 0.002))  # where each part of the corpus ends, and its learning rate
+PARTS = ((1 / 256, 0.03), (1 / 32, 0.03), (1 / 4, 0.02), (1, 0.02))  # where each part of the corpus ends, and its learning rate
 PART_WORDS = 1 << 14
 PART_BYTES = 1 << 20
 WORD_SHARE = 0.5
