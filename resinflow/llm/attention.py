@@ -10,6 +10,7 @@ symbols that open a word or symbols that go on with one, so the chance that a wo
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,15 +24,15 @@ WINDOW = 32
 STRIDE = 24  # symbols that a window scores, its last ones; those before them are context only
 STEP = 3
 END = 0
-AT_ONCE = 128  # windows
+AT_ONCE = 256  # windows
 
 SHAPES = {"symbol": (SYMBOLS, DIM), "place": (WINDOW, DIM), "look": (DIM, DIM), "own": (DIM, DIM),
           "before": (DIM, DIM), "seen": (DIM, DIM), "group": (DIM, GROUPS), "member": (GROUPS, DIM, MEMBERS),
           "group_bias": (GROUPS,), "member_bias": (GROUPS, MEMBERS)}
-SIZE = sum(int(np.prod(shape)) for shape in SHAPES.values())
+SIZE = sum(map(math.prod, SHAPES.values()))
 OUTPUTS = slice(SIZE - (DIM + 1) * GROUPS * (MEMBERS + 1), SIZE)  # the weights behind the hidden vector
 _CAUSAL = np.tril(np.ones((WINDOW, WINDOW), dtype=np.float32))[-STRIDE::STEP]
-_ONES = np.ones((WINDOW, 1), dtype=np.float32)
+_ONES = np.ones(WINDOW, dtype=np.float32)
 
 
 @dataclass
@@ -63,7 +64,7 @@ def views(flat: np.ndarray) -> dict[str, np.ndarray]:
     """The parameters by name, as views of one flat array."""
     result, at = {}, 0
     for name, shape in SHAPES.items():
-        size = int(np.prod(shape))
+        size = math.prod(shape)
         result[name] = flat[at:at + size].reshape(shape)
         at += size
     return result
@@ -79,6 +80,20 @@ def initial(classes: Classes, seed: int = 1) -> np.ndarray:
     return flat
 
 
+def _weights(p: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of ``STEP`` hidden vectors at once, from the symbols around and what the head gathered, and those of all classes.
+
+    Each group's classes stand beside the groups, with the biases as a last row.
+    """
+    hidden = np.zeros((STEP + 2, DIM, STEP, DIM), np.float32)
+    for k in range(STEP):
+        hidden[k, :, k], hidden[k + 1, :, k], hidden[-1, :, k] = p["before"], p["own"], p["seen"]
+    output = np.empty((GROUPS, DIM + 1, GROUPS + MEMBERS), np.float32)
+    output[:, :DIM, :GROUPS], output[:, DIM, :GROUPS] = p["group"], p["group_bias"]
+    output[:, :DIM, GROUPS:], output[:, DIM, GROUPS:] = p["member"], p["member_bias"]
+    return hidden.reshape((STEP + 2) * DIM, -1), output
+
+
 def log_chances(flat: np.ndarray, classes: Classes, windows: np.ndarray, counted: np.ndarray | None = None,
                 gradient: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Natural log probability of the last ``STRIDE`` symbols of each window, each given those before it,
@@ -88,80 +103,93 @@ def log_chances(flat: np.ndarray, classes: Classes, windows: np.ndarray, counted
     that of the mean log loss over the ``counted`` ones among the predictions.
     """
     p, n, count = views(flat), len(windows), len(windows) * STRIDE
-    flatly = lambda a: a.reshape(-1, a.shape[-1])
+    hidden, output = _weights(p)
     x = p["symbol"].take(windows[:, :-1], axis=0)
     x += p["place"]
-    late, before, asking = (flatly(x[:, some]) for some in (slice(-STRIDE, None), slice(-STRIDE - 1, -1), slice(-STRIDE, None, STEP)))
+    around = np.empty((n, STRIDE // STEP, (STEP + 2) * DIM), np.float32)  # the symbols of a step, the one before, what is gathered
+    around[:, :, :DIM] = x[:, -STRIDE - 1:-1:STEP]
+    around[:, :, DIM:-DIM] = x[:, -STRIDE:].reshape(n, -1, STEP * DIM)
+    by_step = around.reshape(-1, (STEP + 2) * DIM)
+    asking = by_step[:, DIM:2 * DIM]
     query = (asking @ p["look"]).reshape(n, -1, DIM)
-    share = query @ x.transpose(0, 2, 1)
+    turned = np.ascontiguousarray(x.transpose(0, 2, 1))
+    share = query @ turned
     np.exp(np.minimum(share, 30, out=share), out=share)
     share *= _CAUSAL
-    share /= share @ _ONES
-    gathered = flatly(share @ x)
-    h = late @ p["own"]
-    h += before @ p["before"]
-    h = h.reshape(-1, STEP * DIM)
-    h += gathered @ np.tile(p["seen"], STEP)
-    h = h.reshape(-1, DIM)
-    h /= 1 + np.abs(h)
+    share /= (share.reshape(-1, WINDOW) @ _ONES).reshape(n, -1, 1)
+    around[:, :, -DIM:] = share @ x
+    sums = (by_step @ hidden).reshape(count, DIM)
+    size = np.abs(sums)
+    size += 1
+    h = np.ones((count, DIM + 1), np.float32)  # the last entry is for the biases
+    np.divide(sums, size, out=h[:, :DIM])
 
     symbol = windows[:, -STRIDE:].ravel()
-    of, each = classes.of[symbol], np.arange(count)
-    order = np.argsort((of // MEMBERS).astype(np.uint8), kind="stable")  # each group's predictions side by side
-    group, member = np.divmod(of[order], MEMBERS)
-    ends = np.searchsorted(group, np.arange(GROUPS + 1))
+    of = classes.of.take(symbol)
+    group = of // MEMBERS
+    order = np.argsort(group.astype(np.uint8), kind="stable")  # each group's predictions side by side
+    ends = np.append(0, np.cumsum(np.bincount(group, minlength=GROUPS)))
     runs = [(k, slice(ends[k], ends[k + 1])) for k in range(GROUPS) if ends[k] < ends[k + 1]]
     h = h.take(order, axis=0)
-    groups = h @ p["group"]
-    groups += p["group_bias"]
-    members = np.empty((count, MEMBERS), np.float32)
+    chances = np.empty((count, GROUPS + MEMBERS), np.float32)
     for k, run in runs:
-        np.matmul(h[run], p["member"][k], out=members[run])
-        members[run] += p["member_bias"][k]
-    np.exp(groups, out=groups)
-    np.exp(members, out=members)
-    sums = groups @ np.stack([np.ones(GROUPS), classes.opening], axis=1).astype(np.float32)
-    total, within = sums[:, 0], members @ np.ones(MEMBERS, np.float32)
+        np.matmul(h[run], output[k], out=chances[run])
+    np.exp(chances, out=chances)
+    opens = chances[:, :GROUPS // 2] @ _ONES[:GROUPS // 2]
+    total = chances[:, GROUPS // 2:GROUPS] @ _ONES[:GROUPS // 2] + opens
+    within = chances[:, GROUPS:] @ _ONES[:MEMBERS]
+    row = np.arange(0, chances.size, GROUPS + MEMBERS)
+    member = row + (of - (MEMBERS * group - GROUPS)).take(order)
+    group = row + group.take(order)
+    each = chances.reshape(-1)
     logs, opening = np.empty(count, np.float32), np.empty(count, np.float32)
-    logs[order] = np.log(groups[each, group] / total * (members[each, member] / within))
-    logs += classes.share[symbol]
-    opening[order] = np.log(sums[:, 1] / total)
+    logs[order] = np.log(each.take(group) / total * (each.take(member) / within))
+    logs += classes.share.take(symbol)
+    opening[order] = np.log(opens / total)
     if gradient is not None:
-        g, part = views(gradient), (counted.ravel()[order] / max(1, counted.sum())).astype(np.float32)
-        groups *= (part / total)[:, None]
-        groups[each, group] -= part
-        members *= (part / within)[:, None]
-        members[each, member] -= part
-        g["group"] += h.T @ groups
-        g["group_bias"] += np.ones(count, np.float32) @ groups
-        back = groups @ p["group"].T
+        g, part = views(gradient), counted.ravel().take(order) * np.float32(1 / max(1, np.count_nonzero(counted)))
+        chances[:, :GROUPS] *= (part / total)[:, None]
+        chances[:, GROUPS:] *= (part / within)[:, None]
+        each[group] -= part
+        each[member] -= part
+        back, of_output = np.empty_like(h), np.zeros_like(output)
         for k, run in runs:
-            g["member"][k] += h[run].T @ members[run]
-            g["member_bias"][k] += np.ones(run.stop - run.start, np.float32) @ members[run]
-            back[run] += members[run] @ p["member"][k].T
-        back *= np.square(1 - np.abs(h))
-        slope = np.empty_like(back)
-        slope[order] = back
-        by_step = slope.reshape(-1, STEP * DIM)
-        g["own"] += late.T @ slope
-        g["before"] += before.T @ slope
-        g["seen"] += (gathered.T @ by_step).reshape(DIM, STEP, DIM).sum(axis=1)
-        of_gathered = (by_step @ np.tile(p["seen"], STEP).T).reshape(n, -1, DIM)
-        of_share = of_gathered @ x.transpose(0, 2, 1)
-        of_share -= (of_share * share) @ _ONES
+            np.matmul(h[run].T, chances[run], out=of_output[k])
+            np.matmul(chances[run], output[k].T, out=back[run])
+        of_group = of_output[:, :, :GROUPS].sum(axis=0)
+        g["group"] += of_group[:DIM]
+        g["group_bias"] += of_group[DIM]
+        g["member"] += of_output[:, :DIM, GROUPS:]
+        g["member_bias"] += of_output[:, DIM, GROUPS:]
+        slope = np.empty_like(sums)
+        slope[order] = back[:, :DIM]
+        slope /= size
+        slope /= size
+        slope = slope.reshape(-1, STEP * DIM)
+        of_hidden = (slope.T @ by_step).reshape(STEP, DIM, STEP + 2, DIM)
+        for k in range(STEP):
+            g["before"] += of_hidden[k, :, k].T
+            g["own"] += of_hidden[k, :, k + 1].T
+            g["seen"] += of_hidden[k, :, -1].T
+        of_around = slope @ hidden.T
+        of_gathered = of_around[:, -DIM:].reshape(n, -1, DIM)
+        of_share = of_gathered @ turned
+        of_share -= ((of_share * share).reshape(-1, WINDOW) @ _ONES).reshape(n, -1, 1)
         of_share *= share
-        of_query = flatly(of_share @ x)
+        of_query = (of_share @ x).reshape(-1, DIM)
         g["look"] += asking.T @ of_query
+        of_around[:, DIM:2 * DIM] += of_query @ p["look"].T
+        of_around = of_around.reshape(n, -1, (STEP + 2) * DIM)
         of_x = np.concatenate([share, of_share], axis=1).transpose(0, 2, 1) @ np.concatenate([of_gathered, query], axis=1)
-        of_x[:, -STRIDE:] += (slope @ p["own"].T).reshape(n, STRIDE, DIM)
-        of_x[:, -STRIDE - 1:-1] += (slope @ p["before"].T).reshape(n, STRIDE, DIM)
-        of_x[:, -STRIDE::STEP] += (of_query @ p["look"].T).reshape(n, -1, DIM)
-        g["place"] += (np.ones(n, np.float32) @ of_x.reshape(n, -1)).reshape(WINDOW, DIM)
-        seen = windows[:, :-1].ravel().astype(np.uint16)
-        order = np.argsort(seen, kind="stable")
-        seen = seen[order]
-        first = np.flatnonzero(np.append(True, seen[1:] != seen[:-1]))
-        g["symbol"][seen[first]] += np.add.reduceat(flatly(of_x).take(order, axis=0), first, axis=0)
+        late = of_x[:, -STRIDE:].reshape(n, -1, STEP * DIM)  # a view
+        late += of_around[:, :, DIM:-DIM]
+        of_x[:, -STRIDE - 1:-1:STEP] += of_around[:, :, :DIM]
+        g["place"] += of_x.sum(axis=0)
+        seen = windows[:, :-1].ravel()
+        often = np.bincount(seen, minlength=SYMBOLS)
+        found = np.flatnonzero(often)
+        order = np.argsort(seen.astype(np.uint16), kind="stable")
+        g["symbol"][found] += np.add.reduceat(of_x.reshape(-1, DIM).take(order, axis=0), (np.cumsum(often) - often)[found], axis=0)
     return logs.reshape(-1, STRIDE), opening.reshape(-1, STRIDE)
 
 

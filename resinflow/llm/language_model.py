@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import base64
 import os
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -36,9 +35,11 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 PARTS = ((1 / 256, 0.03), (1 / 32, 0.03), (1 / 4, 0.02), (1, 0.02))  # where each part of the corpus ends, and its learning rate
 PART_WORDS = 1 << 14
 PART_BYTES = 1 << 20
+COUNTED_BYTES = 1 << 24  # of text in which each word is split into subwords once
 WORD_SHARE = 0.5
 FREQUENT = 1 << 20
-KEPT_WORDS = 500_000
+SLOTS = 1 << 20  # of the table of words met lately
+KEPT_SYMBOLS = 1 << 22
 TEXTS = -1  # stands for the end mark among subword ids
 
 
@@ -61,38 +62,50 @@ class Symbols:
         return {"ranks": self.ranks, "frequent": self.frequent, "classes": self.classes}
 
 
-class WordSymbols(dict):
-    """Each lower-cased word's symbols as 16-bit integers in a byte string."""
+class WordSymbols:
+    """The symbols of words, in lower case. Those of words met lately are kept in a table by the word's code."""
 
     def __init__(self, symbols: Symbols) -> None:
-        super().__init__()
         self.coder = tiktoken.Encoding("subwords", pat_str=PIECES, mergeable_ranks=symbols.ranks, special_tokens={})
         place = {number: 257 + k for k, number in enumerate(symbols.frequent)}
-        self.opens = _opens(symbols.ranks)
         self.code = [np.array([place[number]] if number in place else [1 + byte for byte in word], "<u2").tobytes()
                      for word, number in sorted(symbols.ranks.items(), key=lambda item: item[1])]
+        self.opens = symbols.classes.opening[symbols.classes.of // attention.MEMBERS]
+        self.forget()
 
-    def __missing__(self, word: bytes) -> bytes:
-        code = b"".join(map(self.code.__getitem__, self.coder.encode_ordinary(" " + word.decode())))
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = code
-        return code
-
-    def learn(self, words: Iterable[bytes]) -> None:
-        """Look up all new words at once, which is faster than one by one."""
-        new = [word for word in {*words} if word not in self and len(word) <= 64]
-        if len(self) + len(new) > KEPT_WORDS:
-            self.clear()
-        if new:
-            numbers = self.coder.encode_ordinary(" " + b" ".join(new).decode())
-            first = [*np.flatnonzero(self.opens[numbers]).tolist(), len(numbers)]
-            codes = [*map(self.code.__getitem__, numbers)]
-            self.update(zip(new, (b"".join(codes[low:high]) for low, high in zip(first, first[1:]))))
+    def forget(self) -> None:
+        self.words, self.kept = np.zeros(SLOTS, np.uint64), np.zeros(1, "<u2")
+        self.first, self.size = np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64)
 
     def spell(self, words: list[bytes]) -> bytes:
-        return b"".join(map(self.__getitem__, words)) + b"\0\0"
+        """All words' symbols and the end mark, as 16-bit integers."""
+        return b"".join(map(self.code.__getitem__, self.coder.encode_ordinary(" " + b" ".join(words).decode()) if words else ())) + b"\0\0"
+
+    def spell_texts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray,
+                    codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of all texts, each with the end mark after its last word, and where every word and end mark begins in them.
+
+        Takes what ``word_spans`` and ``span_codes`` say about the texts; the last bound is the number of symbols.
+        """
+        if len(self.kept) > KEPT_SYMBOLS:
+            self.forget()
+        slots = (codes % np.uint64(SLOTS)).view(np.int64)
+        at, size = self.first[slots], self.size[slots]
+        missed = np.flatnonzero(self.words[slots] != codes)
+        if len(missed):
+            new, one, which = np.unique(codes[missed], return_index=True, return_inverse=True)
+            content, one = data.tobytes().lower(), missed[one]
+            spelt = np.frombuffer(self.spell([content[a:b] for a, b in zip(starts[one].tolist(), ends[one].tolist())]), "<u2")
+            opens = np.flatnonzero(self.opens[spelt])  # only the first symbol of a word opens one, and so does the end mark
+            begins, sizes, slots = opens[:-1] + len(self.kept), np.diff(opens), slots[one]
+            self.kept = np.concatenate([self.kept, spelt[:-1]])
+            self.words[slots], self.first[slots], self.size[slots] = new, begins, sizes
+            at[missed], size[missed] = begins[which], sizes[which]
+        place = np.arange(len(codes)) + np.repeat(np.arange(len(first) - 1), np.diff(first))
+        froms, sizes = np.zeros(len(codes) + len(first) - 1, np.int64), np.ones(len(codes) + len(first) - 1, np.int64)
+        froms[place], sizes[place] = at, size  # the others are end marks, which stand first among the kept symbols
+        bounds = np.append(0, np.cumsum(sizes))
+        return self.kept[np.arange(bounds[-1]) + np.repeat(froms - bounds[:-1], sizes)], bounds
 
 
 def _opens(ranks: dict[bytes, int]) -> np.ndarray:
@@ -102,10 +115,6 @@ def _opens(ranks: dict[bytes, int]) -> np.ndarray:
     return opens
 
 
-def _words(text: pa.Scalar) -> list[bytes]:
-    return text.as_buffer().to_pybytes().lower().split() if text.is_valid else []
-
-
 def choose_symbols(docs: DataFrame, path: str) -> Symbols:
     """Reduce the subwords of a tiktoken rank file by their frequency in all of ``docs``."""
     with open(path, "rb") as file:
@@ -117,13 +126,14 @@ def choose_symbols(docs: DataFrame, path: str) -> Symbols:
         opens, texts = _opens(shared.value), 0
         seen = np.zeros(len(opens), np.int64)
         for batch in batches:
-            words: Counter[bytes] = Counter()
-            for text in batch.column(0):
-                words.update(_words(text))
-            if words:
-                numbers = np.array(coder.encode_ordinary(" " + b" ".join(words).decode()))
-                often = np.fromiter(words.values(), np.int64, len(words))
-                np.add.at(seen, numbers, often[np.cumsum(opens[numbers]) - 1])
+            for _, _, data, bounds in text_blocks(batch.column(0), COUNTED_BYTES):
+                starts, ends, _ = word_spans(data, bounds)
+                _, one, often = np.unique(span_codes(data, starts, ends), return_index=True, return_counts=True)
+                if len(one):
+                    content = data.tobytes().lower()
+                    words = b" ".join([content[a:b] for a, b in zip(starts[one].tolist(), ends[one].tolist())])
+                    numbers = np.array(coder.encode_ordinary(" " + words.decode()))
+                    seen += np.bincount(numbers, often[np.cumsum(opens[numbers]) - 1], len(seen)).astype(np.int64)
             texts += batch.num_rows
         found = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(found, TEXTS)), pa.array(np.append(seen[found], texts))], names=["number", "n"])
@@ -143,30 +153,28 @@ def choose_symbols(docs: DataFrame, path: str) -> Symbols:
     return Symbols(ranks, frequent, attention.sort_into_classes(counts, opens))
 
 
-def spelt_parts(texts: Iterable[pa.Scalar], known: WordSymbols) -> Iterator[list[bytes]]:
+def spelt_parts(columns: Iterable[pa.Array] | pa.ChunkedArray, known: WordSymbols) -> Iterator[list[np.ndarray]]:
     """The symbols of all words of all texts, in lists of about ``PART_BYTES``; the end mark stands after a text's last word.
 
     A text of more than ``PART_WORDS`` words is learned from in parts of that length.
     """
     held, size = [], 0
-    for text in texts:
-        words = _words(text)
-        known.learn(words)
-        for low in range(0, max(1, len(words)), PART_WORDS):
-            some = known.spell(words[low:low + PART_WORDS])
-            held.append(some if low + PART_WORDS >= len(words) else some[:-2])
-            size += len(some)
-            if size >= PART_BYTES:
-                yield held
-                held, size = [], 0
+    for column in columns.iterchunks() if isinstance(columns, pa.ChunkedArray) else columns:
+        for _, _, data, bounds in text_blocks(column):
+            starts, ends, first = word_spans(data, bounds)
+            symbols, begins = known.spell_texts(data, starts, ends, first, span_codes(data, starts, ends))
+            first = (first + np.arange(len(first))).tolist()  # with an end mark after each text before
+            cuts = begins[[*chain.from_iterable(range(low, max(low + 1, high - 1), PART_WORDS) for low, high in zip(first, first[1:])), -1]]
+            for low, high in zip(cuts.tolist(), cuts[1:].tolist()):
+                held.append(symbols[low:high])
+                size += held[-1].nbytes
+                if size >= PART_BYTES:
+                    yield held
+                    held, size = [], 0
     if held:
         yield held
 
 
-def windows_of(spelt: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return attention.cut_windows(np.frombuffer(b"".join(spelt), "<u2"), np.cumsum([0, *(len(s) // 2 for s in spelt)]))
-
-
 def fit(docs: DataFrame, path: str) -> tuple[Symbols, np.ndarray]:
     """Train all weights of the attention model on all of ``docs`` (``doc_id``, ``text``), each document once."""
     symbols = choose_symbols(docs, path)
@@ -178,8 +186,8 @@ def fit(docs: DataFrame, path: str) -> tuple[Symbols, np.ndarray]:
 
         def train_on(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
             symbols, flat, seen = shared_symbols.value, shared.value, 0
-            for spelt in spelt_parts((text for batch in batches for text in batch.column(0)), symbols.known):
-                windows, counted = windows_of(spelt)
+            for spelt in spelt_parts((batch.column(0) for batch in batches), symbols.known):
+                windows, counted = attention.cut_windows(np.concatenate(spelt), np.cumsum([0, *map(len, spelt)]))
                 flat = attention.train(flat, symbols.classes, windows, counted, rate)
                 seen += len(windows)
             if seen:
@@ -232,22 +240,17 @@ def language_scores(docs: DataFrame, training: DataFrame, path: str) -> DataFram
         for batch in batches:
             for low, high, data, bounds in text_blocks(batch.column("text")):
                 starts, ends_, first = word_spans(data, bounds)
-                codes = span_codes(data, starts, ends_).view(np.int64)
+                codes = span_codes(data, starts, ends_)
+                spelt, begins = symbols.known.spell_texts(data, starts, ends_, first, codes)
+                codes = codes.view(np.int64)
                 at = np.searchsorted(usual[:-1], codes)
                 found = (usual[at] == codes) & (at < len(usual) - 1)
                 row = np.repeat(np.arange(high - low), np.diff(first))
                 base = np.bincount(row, np.where(found, worth[at], -1.0) - scale, high - low) + end_score
-                content = data.tobytes().lower()
-                texts = [content[a:b].split() for a, b in zip(bounds[:-1], bounds[1:])]
-                symbols.known.learn(chain.from_iterable(texts))
-                spelt = [[*map(symbols.known.__getitem__, words), b"\0\0"] for words in texts]
-                spelt_words = [word for words in spelt for word in words]
-                word_ends = np.cumsum(np.fromiter(map(len, spelt_words), np.int64, len(spelt_words))) // 2
-                text_ends = np.cumsum([0, *map(len, spelt)])
-                logs, opening = attention.score_symbols(flat, symbols.classes, np.frombuffer(b"".join(spelt_words), "<u2"),
-                                                        np.append(0, word_ends)[text_ends])
-                by_word = np.diff(np.append(0.0, np.cumsum(logs, dtype=np.float64)[word_ends - 1]))
-                opening = opening[np.append(0, word_ends[:-1])].astype(np.float64)
+                text_begins = first + np.arange(len(first))
+                logs, opening = attention.score_symbols(flat, symbols.classes, spelt, begins[text_begins])
+                by_word = np.add.reduceat(logs, begins[:-1], dtype=np.float64)
+                opening = opening[begins[:-1]].astype(np.float64)
                 place = np.arange(len(codes)) + row
                 by_word -= opening  # a word or the end is bound to open here,
                 by_word[place] += opening[place + 1]  # and a word ends where the next one or the end opens
@@ -257,7 +260,7 @@ def language_scores(docs: DataFrame, training: DataFrame, path: str) -> DataFram
                 share = np.full(len(by_word), np.log((ends + 0.1) / (tokens + 0.1)))
                 share[place] = np.where(found, np.log(np.append(often, 1)[at] / (tokens + 0.1)), -np.inf)
                 by_word = np.logaddexp(by_word + np.log(1 - WORD_SHARE), share + np.log(WORD_SHARE))
-                scores = np.add.reduceat(by_word, text_ends[:-1]) / np.log(10)
+                scores = np.add.reduceat(by_word, text_begins[:-1]) / np.log(10)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(low, high - low), batch.column("row").slice(low, high - low),
                      pa.array(np.diff(first) + 1), pa.array(np.bincount(row, found, high - low).astype(np.int64) + (ends > 0)),

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -262,6 +263,16 @@ def test_the_language_model_learns_from_every_word(spark, monkeypatch):
     assert len(parts) > 4 and b"".join(map(b"".join, parts)) == b"".join(symbols.known.spell(t.encode().split()) for _, t in rows)
 
 
+def test_the_language_model_splits_a_repeated_word_into_subwords_once(docs, monkeypatch):
+    symbols = language_model.choose_symbols(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    known, spell, split = symbols.known, symbols.known.spell, []
+    monkeypatch.setattr(known, "spell", lambda words: split.extend(words) or spell(words))
+    column = pa.array(["Zebras eat  zebras", None, "", "ZEBRAS \u00e9t\u00e9"])
+    spelt = b"".join(map(b"".join, language_model.spelt_parts([column, column], known)))
+    assert sorted(split) == [b"eat", b"zebras", "\u00e9t\u00e9".encode()]
+    assert spelt == 2 * b"".join(spell((text or "").lower().encode().split()) for text in column.to_pylist())
+
+
 def test_all_weights_of_the_language_model_learn_from_every_document(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     long = "zebra " * 4000  # more than any sample of short texts would hold
