@@ -17,7 +17,7 @@ import numpy as np
 
 SYMBOLS = 4096
 GROUPS = 16
-MEMBERS = 16  # classes of a group
+MEMBERS = GROUPS  # classes of a group
 SHARED = 32  # classes of rarer symbols, for those that open a word and for the others
 DIM = 16
 WINDOW = 32
@@ -148,8 +148,8 @@ def log_chances(flat: np.ndarray, classes: Classes, windows: np.ndarray, counted
     opening[order] = np.log(opens / total)
     if gradient is not None:
         g, part = views(gradient), counted.ravel().take(order) * np.float32(1 / max(1, np.count_nonzero(counted)))
-        chances[:, :GROUPS] *= (part / total)[:, None]
-        chances[:, GROUPS:] *= (part / within)[:, None]
+        halves = chances.reshape(count, 2, MEMBERS)  # a view: the groups, as many as a group has members, and the members
+        halves *= np.stack([part / total, part / within], axis=1)[:, :, None]
         each[group] -= part
         each[member] -= part
         back, of_output = np.empty_like(h), np.zeros_like(output)
@@ -197,15 +197,21 @@ def train(flat: np.ndarray, classes: Classes, windows: np.ndarray, counted: np.n
           seed: int = 1) -> np.ndarray:
     """One pass of Adam steps over the windows in random order, for all weights."""
     flat = flat.copy()
-    mean, square = np.zeros_like(flat), np.zeros_like(flat)
+    mean, square, gradient, change = (np.zeros_like(flat) for _ in range(4))
     steps = max(1, len(windows) // size)
     for step, rows in enumerate(np.array_split(np.random.default_rng(seed).permutation(len(windows)), steps)):
-        gradient = np.zeros_like(flat)
+        gradient[:] = 0
         log_chances(flat, classes, windows[rows], counted[rows], gradient)
-        mean += np.float32(0.1) * (gradient - mean)
-        square += np.float32(0.01) * (gradient * gradient - square)
+        mean *= 0.9
+        mean += np.multiply(gradient, 0.1, out=change)
+        square *= 0.99
+        square += np.multiply(np.multiply(gradient, 0.01, out=change), gradient, out=change)
         now = rate * (1 - step / steps) / (1 - 0.9 ** (step + 1)) * (1 - 0.99 ** (step + 1)) ** 0.5
-        flat -= np.float32(now) * mean / (np.sqrt(square) + np.float32(1e-8))
+        np.sqrt(square, out=change)
+        change += 1e-8
+        np.divide(mean, change, out=change)
+        change *= now
+        flat -= change
     return flat
 
 
