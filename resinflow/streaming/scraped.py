Scraped price stream: count each batch once and read only its landed months

Symptom: scraped_price_stream_landing read a micro-batch three times when quotes were already landed, and every month of the landed table twice, so each load cost more as the history grew.
Evidence: 36.8 million rows read for 5.7 million quotes; the join that should have picked the batch's months was applied after the whole landed table had been scanned.
Fix: The rows of the batch's months are counted once and kept; the months select the landed partitions to read, and those are counted without reading a column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2031 -> 1984 s, shuffle 4.49 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 4.42 GB, longest task 47 -> 39 s, peak JVM execution memory of a task 1208 -> 3106 MB; at 6 GB of input CPU 12059 -> 9294 s, shuffle 27.79 -> 27.79 GB, spill 13.24 -> 13.04 GB, read 31.98 -> 29.74 GB, longest task 78 -> 59 s, peak JVM execution memory of a task 2727 -> 3106 MB; with hot keys, at 1 GB of input CPU 1928 -> 1906 s, shuffle 4.41 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 4.42 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 1208 -> 3106 MB.

@@ -9,34 +9,46 @@ both by month. Replaying a batch appends nothing twice.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resinflow.plans.scraped import SCRAPED_COLUMNS, deal_by_month, read_landed_quotes, write_landed
+from resinflow.plans.scraped import SCRAPED_COLUMNS, deal_by_month, month_rows, read_landed_quotes, write_landed
 from resinflow.streaming.runner import MAX_FILES, file_stream, run_available
 
 
-def _landed(spark: SparkSession, path: str) -> DataFrame | None:
+def landed_in(spark: SparkSession, out_dir: str, months: list[date | None]) -> DataFrame | None:
+    """The landed quotes of the given months (only their partitions are read),
+    None standing for quotes without a day, or None when nothing is landed yet."""
     try:
-        return spark.read.parquet(path)
+        landed = spark.read.parquet(out_dir)
     except AnalysisException:
         return None
+    wanted = F.col("month").isin([m for m in months if m is not None])
+    return landed.where(wanted | F.col("month").isNull() if None in months else wanted)
 
 
 def land_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
     """Append the quotes of ``batch`` that are not landed yet, each once.
 
     They meet the landed ones in one shuffle by month, which also serves the write.
+    The batch is read twice: to count the rows of its months, and to land it. The counts
+    (one row per calendar month at most) are kept until then; landed quotes are counted
+    by their partitions alone.
     """
-    quotes = batch.select(*SCRAPED_COLUMNS, F.lit(0).alias("landed"))
-    seen = _landed(spark, out_dir)
+    batch_rows = month_rows(batch).coalesce(1).cache()
+    rows, quotes = batch_rows, batch.select(*SCRAPED_COLUMNS, F.lit(0).alias("landed"))
+    seen = landed_in(spark, out_dir, [r.month for r in batch_rows.collect()])
     if seen is not None:
-        months = F.broadcast(batch.select(F.trunc("dt", "MM").alias("_month")).distinct())
-        seen = seen.join(months, F.col("month").eqNullSafe(F.col("_month")), "left_semi")
+        seen_rows = seen.groupBy(F.col("month").cast("date").alias("month")).agg(F.count(F.lit(1)).alias("rows"))
+        rows = rows.unionByName(seen_rows).groupBy("month").agg(F.sum("rows").alias("rows"))
         quotes = quotes.unionByName(seen.select(*SCRAPED_COLUMNS, F.lit(1).alias("landed")))
-    new = deal_by_month(quotes).groupBy(*SCRAPED_COLUMNS, "month", "share").agg(F.max("landed").alias("landed")).where("landed = 0")
+    new = deal_by_month(quotes, rows).groupBy(*SCRAPED_COLUMNS, "month", "share").agg(F.max("landed").alias("landed")) \
+        .where("landed = 0")
     write_landed(new, out_dir, "append")
+    batch_rows.unpersist()
 
 
 def land_scraped_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,

@@ -100,6 +100,28 @@ def test_scraped_stream_lands_a_repeated_quote_without_a_day_once(spark):
     assert scraped.read_landed_quotes(spark, f"{root}/landed").groupBy("dt").count().where("count = 1").count() == 3
 
 
+def test_scraped_stream_lands_undated_quotes_alone_and_again(spark):
+    root = _folder("scraped-undated")
+    undated = (None, *_quote(1, "8500")[1:])
+    for wave in ([undated], [undated, _quote(2, "8600")], [undated, undated]):
+        spark.createDataFrame(wave, SCRAPED_SCHEMA).write.mode("append").parquet(f"{root}/source")
+        scraped.land_scraped_stream(spark, f"{root}/source", f"{root}/landed", f"{root}/cp")
+    days = [r.dt for r in scraped.read_landed_quotes(spark, f"{root}/landed").collect()]
+    assert sorted(days, key=str) == [dt.date(2026, 3, 2), None]
+
+
+def test_scraped_stream_reads_only_the_landed_months_of_its_batch(spark):
+    root = _folder("scraped-months")
+    march, may = _quote(1, "8500"), (dt.date(2026, 5, 1), *_quote(1, "8600")[1:])
+    scraped.land_batch(spark, spark.createDataFrame([march, may], SCRAPED_SCHEMA), f"{root}/landed")
+    # damaged for the test: whoever reads this file of May fails
+    with open(f"{root}/landed/landing=quotes/month=2026-05-01/part-damaged.parquet", "wb") as f:
+        f.write(b"not a table")
+    scraped.land_batch(spark, spark.createDataFrame([march, _quote(2, "8700")], SCRAPED_SCHEMA), f"{root}/landed")
+    landed = spark.read.parquet(f"{root}/landed/landing=quotes/month=2026-03-01")
+    assert sorted(r.low_price for r in landed.collect()) == [8500.0, 8700.0]
+
+
 ARTICLE_SCHEMA = ("doc_id string, article_seq bigint, report_type string, link string, title string, "
                   "upload_time string, pub_time string, data_list array<map<string,string>>")
 
