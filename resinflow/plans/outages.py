Plant outages: compute the daily status once and search plans by subquery

Symptom: plant_outages shuffled 72 MB to read reports of 7 MB.
Evidence: Stops were joined with the plans and then with themselves to mark the announced ones, so the whole daily status of both polymers ran twice: 41 exchanges and 12 windows in the plan.
Fix: An exists subquery marks each stop as announced where it stands, so nothing is joined back. Rows and columns are the same.
Effect: at 1 GB of input CPU 703 -> 474 s, shuffle 0.76 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.10 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 206 -> 172 MB; at 6 GB of input CPU 1676 -> 1029 s, shuffle 4.67 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.63 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 694 -> 461 s, shuffle 0.76 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.10 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 206 -> 172 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from resinflow.plans import maintenance, plants
@@ -33,6 +33,20 @@ def announced_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found[0].unionByName(found[1])
 
 
+def with_announcements(found: DataFrame, plans: DataFrame) -> DataFrame:
+    """Add ``announced`` to each stop: 1 if a plan of its plant, published by its first day, shares a day with it.
+
+    The plans are searched by an ``exists`` subquery, so the stops are computed once and none is repeated.
+    """
+    def stop(name: str) -> Column:
+        return F.col(f"stop.{name}").outer()
+
+    matching = plans.where((F.col("po_type") == stop("po_type")) & (F.col("prod_factory") == stop("prod_factory"))
+                           & (F.col("published") <= stop("start_dt")) & (F.col("maintenance_start_dt") <= stop("end_dt"))
+                           & (F.col("maintenance_end_dt") >= stop("start_dt")))
+    return found.alias("stop").select("*", matching.exists().cast("int").alias("announced"))
+
+
 def plant_outages(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Every stop of a plant line up to ``as_of`` (default: the latest status
     report's day). It was announced if a plan of the same plant, published by
@@ -41,14 +55,6 @@ def plant_outages(spark: SparkSession, tables_dir: str, as_of: str | None = None
     columns = [*LINE, "dt", "prod_brand", "daily_prod_capacity"]
     found = stops(plants.pe_plant_status(spark, tables_dir, day).select(columns)
                   .unionByName(plants.pp_plant_status(spark, tables_dir, day).select(columns)))
-    plans = announced_plans(spark, tables_dir)
-    known = found.alias("o").join(plans.alias("p"), (F.col("o.po_type") == F.col("p.po_type"))
-                                  & (F.col("o.prod_factory") == F.col("p.prod_factory"))
-                                  & (F.col("p.published") <= F.col("o.start_dt"))
-                                  & (F.col("p.maintenance_start_dt") <= F.col("o.end_dt"))
-                                  & (F.col("p.maintenance_end_dt") >= F.col("o.start_dt")), "left_semi") \
-        .select(*LINE, "start_dt", F.lit(1).alias("_announced"))
-    return found.join(known, [*LINE, "start_dt"], "left").select(
+    return with_announcements(found, announced_plans(spark, tables_dir)).select(
         *LINE, "start_dt", "end_dt", "n_days", (F.col("end_dt") == day).cast("int").alias("ongoing"),
-        "brand_before", "brand_after", (F.col("n_days") * F.col("_daily")).alias("lost_output"),
-        F.coalesce("_announced", F.lit(0)).alias("announced"))
+        "brand_before", "brand_after", (F.col("n_days") * F.col("_daily")).alias("lost_output"), "announced")

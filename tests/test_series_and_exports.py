@@ -48,6 +48,27 @@ def test_stops_are_unbroken_runs_without_a_grade(spark):
         ("PE", 1, 2, 2, None, "A"), ("PE", 4, 4, 1, "A", "B"), ("PE", 6, 7, 2, "B", None), ("PP", 1, 1, 1, None, None)]
 
 
+def test_stops_are_announced_by_earlier_plans_of_their_plant(spark):
+    first, last, later = DAY(2026, 1, 10), DAY(2026, 1, 12), DAY(2026, 2, 1)
+    stops = spark.createDataFrame([(polymer, plant, line, first, last) for polymer, plant, line in [
+        ("PE", "a", "line_1"), ("PE", "a", "line_2"), ("PP", "a", "line_1"), ("PE", "b", "line_1"), ("PE", "c", "line_1"), ("PE", None, "line_1")]],
+        "po_type string, prod_factory string, prod_line_id string, start_dt date, end_dt date")
+    plans = spark.createDataFrame([
+        ("PE", "a", first, last, later), ("PE", "a", DAY(2025, 12, 1), DAY(2026, 1, 1), first),  # two plans match
+        ("PE", "b", last, first, later),  # published too late
+        ("PE", "c", first, DAY(2026, 1, 1), DAY(2026, 1, 9)),  # over before the stop
+        ("PE", None, first, first, last), ("PP", "b", None, first, last)],
+        "po_type string, prod_factory string, published date, maintenance_start_dt date, maintenance_end_dt date")
+    found = outages.with_announcements(stops, plans).collect()
+    assert len(found) == 6 and {(r.po_type, r.prod_factory, r.prod_line_id) for r in found if r.announced} == {
+        ("PE", "a", "line_1"), ("PE", "a", "line_2")}
+
+
+def test_outages_compute_the_daily_status_once(spark, sf001, capsys):
+    outages.plant_outages(spark, sf001).explain()
+    assert capsys.readouterr().out.count("[lag(prod_brand") == 1
+
+
 def test_broken_export_lines_are_set_aside(spark, tmp_path):
     doc = {"doc_id": "d1", "article_seq": 7, "report_type": "t", "link": "l", "title": 'a "b"\t\n', "upload_time": "[2026-01-02 03:04]",
            "pub_time": None, "data_list": [{"z": "1", "a": None, "{\"k\"}": "x\ny"}, {}]}
