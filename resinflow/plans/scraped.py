Scraped price landing: count the months' rows unless they are given

Symptom: Since scraped_price_stream_landing counts a batch's months itself, deal_by_month needed their sizes from every caller, and an existing test of the landing failed.
Evidence: The test deals quotes by month without sizes.
Fix: The sizes are optional; without them the rows are counted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2031 -> 1984 s, shuffle 4.49 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 4.42 GB, longest task 47 -> 39 s, peak JVM execution memory of a task 1208 -> 3106 MB; at 6 GB of input CPU 12059 -> 9294 s, shuffle 27.79 -> 27.79 GB, spill 13.24 -> 13.04 GB, read 31.98 -> 29.74 GB, longest task 78 -> 59 s, peak JVM execution memory of a task 2727 -> 3106 MB; with hot keys, at 1 GB of input CPU 1928 -> 1906 s, shuffle 4.41 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 4.42 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 1208 -> 3106 MB.

@@ -57,14 +57,15 @@ def month_rows(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy(F.trunc("dt", "MM").alias("month")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def deal_by_month(quotes: DataFrame, rows: DataFrame) -> DataFrame:
+def deal_by_month(quotes: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Send equal quotes, and as far as it goes whole months, to the same task.
 
-    ``rows`` holds the size of every month, as from ``month_rows``. Adds
-    ``month`` and ``share``, the part of a large month that a row's hash puts
-    it in. Rows can then be de-duplicated (by all columns, these two
-    included) and written by month without being shuffled again.
+    Adds ``month`` and ``share``, the part of a large month that a row's hash
+    puts it in. Rows can then be de-duplicated (by all columns, these two
+    included) and written by month without being shuffled again. ``rows``
+    holds the size of every month if it is known already.
     """
+    rows = month_rows(quotes) if rows is None else rows
     shares = rows.select(F.col("month").alias("_month"), (F.col("rows") / SHARE_ROWS).cast("int").alias("_more"))
     return quotes.withColumn("month", F.trunc("dt", "MM")) \
         .join(F.broadcast(shares), F.col("month").eqNullSafe(F.col("_month"))) \
@@ -85,7 +86,7 @@ def land_scraped_prices(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or scratch_path(spark, "scraped")
     quotes = read_table(spark, tables_dir, "scraped_prices").select(*SCRAPED_COLUMNS)
-    write_landed(deal_by_month(quotes, month_rows(quotes)).distinct(), out_dir, "overwrite")
+    write_landed(deal_by_month(quotes).distinct(), out_dir, "overwrite")
     return out_dir
 
 
