Scraped price summary: find repeated quotes in one sort instead of hash tables

Symptom: scraped_price_daily_summary spilled in three stages once its tasks were short of memory.
Evidence: In a local run of 5.7 million quotes with 1.2 GB for 4 tasks, 735 MB were spilled to disk. Nearly all quotes differ, so each hash table held about every row of its task: for repeats before and after the first shuffle, and for factories after the second.
Fix: Quotes are shuffled by day, product and factory and sorted once; one window finds the repeats and each factory's first valid quote. Only sums are shuffled again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 861 -> 709 s, shuffle 5.24 -> 3.96 GB, spill 2.77 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 38 -> 16 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 4512 -> 3416 s, shuffle 31.58 -> 23.39 GB, spill 17.52 -> 0.00 GB, read 5.08 -> 5.08 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 1040 -> 436 MB; with hot keys, at 1 GB of input CPU 867 -> 652 s, shuffle 5.02 -> 3.91 GB, spill 2.72 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 906 -> 235 MB.

@@ -3,7 +3,7 @@ scraped price panel of the margin job."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from resinflow.functions.numbers import range_high_text, range_low_text, strip_ws, to_number
@@ -33,10 +33,26 @@ def clean_quotes(quotes: DataFrame) -> DataFrame:
         "valid": F.col("_ok").cast("int")}).drop("_pt", "_lo", "_hi", "_ok")
 
 
+FACTORY_DAY = ["dt", "prod_name", "prod_factory"]
+# The other columns, crawl time (the last) first: it seldom leaves texts to compare.
+DETAILS = [name for name in reversed(SCRAPED_COLUMNS) if name not in FACTORY_DAY]
+
+
 def distinct_clean_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct scraped quote with numeric low and high prices."""
-    quotes = read_table(spark, tables_dir, "scraped_prices").select(*SCRAPED_COLUMNS).distinct()
-    return clean_quotes(quotes)
+    """Every distinct scraped quote with numeric low and high prices, and
+    ``valid_so_far``: how many quotes of its factory, product and day are valid
+    up to this one. The first valid one has 1.
+
+    Nearly all quotes differ, so hashing them to find repeats would hold the
+    whole input of a task, before the shuffle and again after it. Quotes are
+    sorted instead, where repeats share the rank of the first.
+    """
+    quotes = read_table(spark, tables_dir, "scraped_prices").select(*SCRAPED_COLUMNS)
+    order = Window.partitionBy(*FACTORY_DAY).orderBy(*DETAILS)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quotes = clean_quotes(quotes.repartition(*FACTORY_DAY)).withColumns({
+        "valid_so_far": F.sum("valid").over(so_far), "_row": F.row_number().over(order), "_rank": F.rank().over(order)})
+    return quotes.where("_row = _rank").drop("_row", "_rank")
 
 
 LANDED_COLUMNS = SCRAPED_COLUMNS + ["low_price", "high_price", "valid"]
@@ -111,16 +127,16 @@ def scraped_price_daily_summary(spark: SparkSession, tables_dir: str) -> DataFra
     """Per day and product: lowest and highest valid price, quoting factories
     and quotes. Aggregated partially before the shuffle on (dt, prod_name).
 
-    Invalid quotes carry NULL prices, which the aggregates skip; counting
-    only valid rows (instead of filtering first) keeps the price cleaning
-    from being inlined into a pushed-down filter.
+    A factory counts at its first valid quote. Invalid quotes carry NULL
+    prices, which the aggregates skip; counting only valid rows (instead of
+    filtering first) keeps the price cleaning from being inlined into a
+    pushed-down filter.
     """
     quotes = distinct_clean_quotes(spark, tables_dir)
-    valid = F.col("valid") == 1
+    first_valid = (F.col("valid") == 1) & (F.col("valid_so_far") == 1)
     summary = quotes.groupBy("dt", "prod_name").agg(
         F.min("low_price").alias("min_low"), F.max("high_price").alias("max_high"),
-        F.countDistinct(F.when(valid, F.col("prod_factory"))).alias("n_factories"),
-        F.count(F.when(valid, F.lit(1))).alias("n_quotes"))
+        F.count(F.when(first_valid, F.col("prod_factory"))).alias("n_factories"), F.sum("valid").alias("n_quotes"))
     return summary.where(F.col("n_quotes") > 0)
 
 

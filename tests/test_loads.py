@@ -58,6 +58,30 @@ def test_quotes_are_shuffled_once_to_be_landed(spark, monkeypatch, share_rows):
     assert plan.count("Exchange hashpartitioning") == 2  # one of them only counts the months' rows
 
 
+def test_daily_summary_counts_each_quote_and_factory_once(spark):
+    import datetime as dt
+    from resinflow.plans import scraped
+    day, noon = dt.date(2026, 3, 1), dt.datetime(2026, 3, 1, 12)
+
+    def quote(price, factory="厂A", market="华东", date=day, name="地膜", at=noon):  # made-up quotes
+        return (date, None, name, market, " ", factory, None, price, "来源A", at)
+
+    rows = [quote("8500-8600"), quote("8500-8600"), quote("8500-8600", market=None), quote("--"), quote("8400", at=None), quote("8400", at=None),
+            quote("9000-8000", "厂B"), quote(None, "厂B"), quote("8700", "厂C"), quote("8800", None), quote("8800", None),
+            quote("8100", date=None), quote("8100", date=None), quote("8200", name=None), quote("--", name="无价")]
+    types = {"dt": "date", "crawl_time": "timestamp"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in scraped.SCRAPED_COLUMNS)
+    folder = scratch_path(spark, "summary")
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/scraped_prices.parquet")
+    summary = scraped.scraped_price_daily_summary(spark, folder)
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("- Sort [") == 1  # single quotes are shuffled and sorted once
+    assert sorted(map(tuple, summary.collect()), key=repr) == sorted([
+        (day, "地膜", 8400.0, 8800.0, 2, 5), (None, "地膜", 8100.0, 8100.0, 1, 1), (day, None, 8200.0, 8200.0, 1, 1)], key=repr)
+    spark.createDataFrame([], schema).write.parquet(f"{folder}/none/scraped_prices.parquet")
+    assert scraped.scraped_price_daily_summary(spark, f"{folder}/none").isEmpty()
+
+
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_article_landing_splits_valid_and_quarantine_in_one_layout(spark, sf001, data_root, which):
     import os
